@@ -1,0 +1,45 @@
+"""Read JSON documents and CSV records that sit in a text column."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
+_CSV_CELL = r'("(?:[^"]++|"")*+"|[^,]*+),'
+
+
+def parse_json_document(text: Column, value_type: str) -> Column:
+    """Parse `text` for `is_json_document` and `json_document_value`.
+
+    Spark's parser stops after the first value and ignores what follows. The text is therefore
+    parsed between two keys made of its own hash, which it cannot imitate: the second key is only
+    reached, as the second one, if the text is exactly one value.
+    """
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit('{"entries":{"'), seal, F.lit('":'), text, F.lit(',"/'), seal, F.lit('":null}}'))
+    return F.from_json(sealed, f"entries map<string,{value_type}>, corrupt string", _STRICT_JSON)
+
+
+def is_json_document(text: Column, parsed: Column) -> Column:
+    """Whether `text` is exactly one strict JSON value of the type it was parsed as."""
+    seal = F.xxhash64(text).cast("string")
+    intact = F.map_keys(parsed["entries"]).eqNullSafe(F.array(seal, F.concat(F.lit("/"), seal)))
+    return intact & parsed["corrupt"].isNull()
+
+
+def json_document_value(parsed: Column) -> Column:
+    return F.get(F.map_values(parsed["entries"]), 0)
+
+
+def split_csv_record(line: Column) -> Column:
+    """The cells of a comma-separated record of any width, still in their quotes."""
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_CELL))
+
+
+def unquote_csv_cell(cell: Column) -> Column:
+    quoted = cell.startswith('"') & cell.endswith('"')
+    inner = F.substring(cell, 2, F.length(cell) - 2)
+    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
