@@ -10,8 +10,8 @@ _WHITE_SPACE_CODES = [
 WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
 
 # Stricter than a cast, which also takes `nan`, `1d`, `2f` and hexadecimal floats.
-_NUMBER = r"[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|(?i:inf(?:inity)?))"
-_PADDED_NUMBER = rf"\A\p{{IsWhite_Space}}*+({_NUMBER})\p{{IsWhite_Space}}*+\z"
+NUMBER_PATTERN = r"[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|(?i:inf(?:inity)?))"
+_PADDED_NUMBER = rf"\A\p{{IsWhite_Space}}*+({NUMBER_PATTERN})\p{{IsWhite_Space}}*+\z"
 
 
 def strip(text: Column) -> Column:
@@ -27,9 +27,11 @@ def or_zero(number: Column | str) -> Column:
     return F.coalesce(number, F.lit(0))
 
 
-def parse_number(text: Column | str) -> Column:
+def parse_number(text: Column) -> Column:
     """The double written in `text` as a decimal or as `inf`/`infinity`; null for anything else."""
-    return F.regexp_extract(text, _PADDED_NUMBER, 1).try_cast("double")
+    # Nearly all cells are digits and a point, and skip the far slower pattern.
+    is_plain = F.ltrim(text, F.lit("0123456789.")) == ""
+    return F.when(is_plain, text).otherwise(F.regexp_extract(text, _PADDED_NUMBER, 1)).try_cast("double")
 
 
 def is_infinite(number: Column | str) -> Column:

@@ -1,7 +1,8 @@
 """Running totals and row numbers over groups of any size.
 
 A window sends a whole group to one task. Here rows are cut into blocks by range, so that a large
-group spans many blocks. Each block is summed on its own and starts from the sum of those before it.
+group spans many blocks. Each block is summed in a task of its own, after an opening row that
+carries the sum of the blocks before it.
 """
 
 from collections.abc import Sequence
@@ -22,23 +23,28 @@ def with_running_totals(
     """
     # Range bounds come from a sample, so the blocks are fixed before anything relies on them.
     blocks = materialize(rows.repartitionByRange(*groups, *order).withColumn("_block", F.spark_partition_id()))
-    block_key = [*groups, "_block"]
 
     group = Window.partitionBy(*groups)
     earlier_blocks = group.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        blocks.groupBy(*block_key)
+    openings = (
+        blocks.groupBy(*groups, "_block")
         .agg(*(F.sum(value).alias(value) for value in values))
-        .select(
-            *block_key,
-            *(or_zero(F.sum(value).over(earlier_blocks)).alias(f"{value}_before") for value in values),
-            *(F.sum(value).over(group).alias(f"{value}_total") for value in values),
-        )
+        .withColumns({f"{value}_total": F.sum(value).over(group) for value in values})
+        .withColumns({value: or_zero(F.sum(value).over(earlier_blocks)) for value in values})
+        .withColumn("_opens_block", F.lit(True))
     )
 
-    earlier_rows = Window.partitionBy(*block_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    running = {f"{value}_before": F.col(f"{value}_before") + or_zero(F.sum(value).over(earlier_rows)) for value in values}
-    return blocks.join(offsets, block_key).withColumns(running).drop("_block")
+    block = Window.partitionBy(*groups, "_block").orderBy(F.desc_nulls_last("_opens_block"), *order)
+    earlier_rows = block.rowsBetween(Window.unboundedPreceding, -1)
+    running = {f"{value}_before": F.sum(value).over(earlier_rows) for value in values}
+    totals = {f"{value}_total": F.max(f"{value}_total").over(earlier_rows) for value in values}
+    return (
+        blocks.unionByName(openings, allowMissingColumns=True)
+        .repartitionById(max(blocks.rdd.getNumPartitions(), 1), "_block")
+        .withColumns(running | totals)
+        .where(F.col("_opens_block").isNull())
+        .select(*rows.columns, *running, *totals)
+    )
 
 
 def with_place(rows: DataFrame, groups: Sequence[str], order: Sequence[str | Column]) -> DataFrame:

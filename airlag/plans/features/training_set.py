@@ -12,7 +12,7 @@ from airlag.functions.model_inputs import sample_weight
 from airlag.operators.quantiles import quantile, value_ranks
 from airlag.plans.features.splits import FIRST_TRAINING_YEAR, SplitFractions, observed_periods, plain_split
 from airlag.plans.medallion.gold_ml import gold_features
-from airlag.plans.medallion.silver import read_silver
+from airlag.plans.medallion.silver import monthly_rates, read_silver
 from airlag.schema import CALENDAR_FEATURES, LAG_FEATURES, ORIGIN_MONTH, VOLUME_FEATURES, refuse_leakage
 from airlag.sources import files
 from airlag.sources.workspace import materialize, scratch_folder
@@ -86,7 +86,7 @@ def impute_lags(rows: DataFrame, medians_file: str) -> DataFrame:
 
 def training_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training set, weighted by the square root of each month's arrivals."""
-    return training_rows(read_silver(spark, data_dir))
+    return training_rows(monthly_rates(read_silver(spark, data_dir)))
 
 
 def median_imputation(spark: SparkSession, data_dir: str) -> DataFrame:

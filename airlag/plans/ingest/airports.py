@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from airlag.functions.coercion import finite, or_empty, parse_number
 from airlag.operators.lookup import join_lookup
 from airlag.operators.ranking import top
-from airlag.schema import require_columns
 from airlag.sources.csv_files import read_csv
 from airlag.sources.datasets import read_table
 from airlag.sources.tables import VersionedTable
@@ -36,7 +35,7 @@ def refused_files(cells: DataFrame) -> DataFrame:
     """One row per `source_file` that has an unreadable coordinate, with one such cell as evidence."""
     return (
         cells.unpivot("source_file", COORDINATES, "bad_column", "bad_value")
-        .where(finite(parse_number("bad_value")).isNull())
+        .where(finite(parse_number(F.col("bad_value"))).isNull())
         .groupBy("source_file")
         .agg(F.count("*").alias("bad_cells"), F.max(F.struct("bad_value", "bad_column")).alias("example"))
         .select("source_file", "bad_cells", "example.bad_column", "example.bad_value")
@@ -49,16 +48,15 @@ def accepted_airports(cells: DataFrame, refused: DataFrame | None = None) -> Dat
     accepted = join_lookup(cells, refused.select("source_file"), ["source_file"], "airport_code", how="left_anti")
     return accepted.select(
         *(or_empty(name).alias(name) for name in TEXT_COLUMNS),
-        *(parse_number(name).alias(name) for name in COORDINATES),
+        *(parse_number(F.col(name)).alias(name) for name in COORDINATES),
         "source_file",
     )
 
 
 def load_airports(spark: SparkSession, source: str, target: str) -> AirportLoad:
     """Replace the airport table by the content of the acceptable CSV files at `source`."""
-    cells = read_csv(spark, source)
-    require_columns(cells.columns, [*TEXT_COLUMNS, *COORDINATES], source)
-    refusals = VersionedTable(spark, f"{target}/_refused")
+    cells = read_csv(spark, source, [*TEXT_COLUMNS, *COORDINATES])
+    refusals = VersionedTable(spark, f"{target}/refused")
     refused = refusals.replace(refused_files(cells))
     airports = VersionedTable(spark, target).replace(accepted_airports(cells, refused))
     outcome = AirportLoad(airports.count(), _preview(airports), refused.count(), _preview(refused), refusals.path)

@@ -7,9 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from airlag.functions.coercion import or_empty, strip
+from airlag.functions.coercion import or_empty, parse_number, strip
+from airlag.operators.projection import with_columns_once
 from airlag.plans.ingest.landing import as_landed, extent, landing_table, report_id, type_numbers
-from airlag.schema import REPORT_FIELDS, TEXT_FIELDS, TRAINING_COLUMNS, require_columns
+from airlag.schema import NUMERIC_FIELDS, REPORT_FIELDS, TEXT_FIELDS, TRAINING_COLUMNS
 from airlag.sources.csv_files import read_csv
 
 log = logging.getLogger(__name__)
@@ -32,7 +33,8 @@ def coerce_history(cells: DataFrame, counts: Observation | None = None) -> DataF
     A column that the delivery lacks counts as empty. `counts` receives `processed` and `skipped`.
     """
     absent = {name: F.lit("") for name in REPORT_FIELDS if name not in cells.columns}
-    typed = type_numbers(cells.withColumns(absent).select(*REPORT_FIELDS))
+    numbers = {name: parse_number(F.col(name)) for name in NUMERIC_FIELDS}
+    typed = type_numbers(with_columns_once(cells.withColumns(absent).select(*REPORT_FIELDS), numbers))
     if counts is not None:
         typed = typed.observe(counts, F.count("*").alias("processed"), F.count_if("infinite").alias("skipped"))
     return (
@@ -57,10 +59,8 @@ def load_history(
         log.warning("delivery %s is already loaded", delivery or source)
         return HistoryLoad(0, 0, 0, before, before)
 
-    cells = read_csv(spark, source, multiline)
-    require_columns(cells.columns, TRAINING_COLUMNS, source)
     counts = Observation()
-    reports = coerce_history(cells, counts)
+    reports = coerce_history(read_csv(spark, source, TRAINING_COLUMNS, multiline), counts)
     landing.add_partition(as_landed(reports, F.monotonically_increasing_id(), F.current_timestamp()), load)
 
     processed, skipped = counts.get["processed"], counts.get["skipped"]

@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlag.functions.coercion import is_infinite, non_negative, parse_number, saturated
-from airlag.operators.projection import with_columns_once
-from airlag.schema import CAUSE_COUNTS, MEASURES, NUMERIC_FIELDS, REPORT_FIELDS, REPORT_TYPES
+from airlag.functions.coercion import is_infinite, non_negative, saturated
+from airlag.schema import CAUSE_COUNTS, MEASURES, REPORT_FIELDS, REPORT_TYPES
 from airlag.sources.tables import AppendTable
 
 # The greatest value of each whole-number field.
@@ -25,13 +24,12 @@ def report_id() -> Column:
     return F.concat(F.col("year").cast("string"), padding, F.col("month").cast("string"), "carrier", "airport")
 
 
-def type_numbers(cells: DataFrame) -> DataFrame:
-    """Convert the numeric report fields from text, and flag rows that can't be kept as `infinite`.
+def type_numbers(numbers: DataFrame) -> DataFrame:
+    """Convert the numeric report fields from doubles, and flag rows that can't be kept as `infinite`.
 
-    Unreadable and negative values count as 0. Whole-number fields are truncated and capped, but
+    Null and negative values count as 0. Whole-number fields are truncated and capped, but
     have no value that could stand for infinity.
     """
-    numbers = with_columns_once(cells, {name: parse_number(name) for name in NUMERIC_FIELDS})
     return numbers.withColumns(
         {
             **{name: non_negative(name) for name in CAUSE_COUNTS},

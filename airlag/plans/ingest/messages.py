@@ -1,112 +1,28 @@
-"""Turn message payloads into typed reports, or into the reason why they can't be.
+"""Turn messages into typed reports, or into the reason why they can't be.
 
-A payload is a JSON object, or that object mangled by a pretty-printer upstream into an array with
-one printed line per element: `[{"{": "\\"year\\" : 2024"}, ...]`. Parsing is stateless, so it
-serves batches and streams alike.
+Parsing is stateless, so it serves batches and streams alike.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlag.functions.coercion import or_empty, strip
-from airlag.functions.filters import first_that_applies
-from airlag.functions.formats import is_json_document, json_document_value, parse_json_document
-from airlag.operators.projection import with_columns_once
+from airlag.functions.coercion import or_empty
+from airlag.functions.payloads import decode_record, repair_array
 from airlag.operators.ranking import newest_per_key
 from airlag.plans.ingest.landing import report_id, type_numbers
-from airlag.schema import NUMERIC_FIELDS, REPORT_FIELDS, TEXT_FIELDS
+from airlag.schema import REPORT_FIELDS, TEXT_FIELDS
 from airlag.sources.datasets import read_table
 
 MESSAGE_KEY = ["shard", "shard_offset"]
 ENVELOPE = [*MESSAGE_KEY, "sent_at"]
 PAYLOAD_FIELDS = ["id", *REPORT_FIELDS]
 
-_RECORD_TYPE = f"struct<{', '.join(f'{name}: string' for name in PAYLOAD_FIELDS)}>"
-# Spark hands over any JSON value as text. A mark put at the start of each string tells the
-# strings of an array apart from its nested objects and numbers.
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
-_STRING_MARK = "s"
-# How the parser prints a JSON number that is too large for a double.
-_OVERFLOWS = ['"Infinity"', '"-Infinity"']
-
-
-def _with_text(messages: DataFrame) -> DataFrame:
-    """Add `text` (null unless the payload is UTF-8) and `opening`, its first character that isn't blank."""
-    decoded = with_columns_once(messages, {"text": F.try_validate_utf8(F.col("payload").cast("string"))})
-    return decoded.withColumn("opening", F.substring(F.ltrim("text", F.lit(" \t\r\n")), 1, 1))
-
-
-def _unmarked(text: Column) -> Column:
-    return F.when(text.startswith(_STRING_MARK), F.substr(text, F.lit(2)))
-
-
-def _printed_lines(entries: Column) -> Column:
-    """The strings that one element keeps under a brace. Of a repeated key, the last value counts."""
-    keys, values = F.map_keys(entries), F.map_values(entries)
-    braces = F.filter(F.array_distinct(keys), lambda key: strip(_unmarked(key)).isin("{", "}"))
-    return F.transform(
-        braces, lambda key: _unmarked(F.element_at(values, -F.array_position(F.reverse(keys), key).cast("int")))
-    )
-
-
-def _line_to_field(line: Column) -> Column:
-    name, value = F.substring_index(line, ":", 1), F.substr(line, F.instr(line, ":") + 1)
-    name, value = (strip(F.btrim(strip(part), F.lit('"'))) for part in (name, value))
-    return F.when(line.contains(":"), F.struct(name.alias("field_name"), value.alias("field_value")))
-
-
-def _with_repair(texts: DataFrame) -> DataFrame:
-    """Add the `elements` of payloads that are JSON arrays and the fields `recovered` from them, in order."""
-    mark_strings = F.regexp_replace("text", _JSON_STRING, f'"{_STRING_MARK}$1')
-    texts = with_columns_once(texts, {"marked": F.when(F.col("opening") == "[", mark_strings)})
-    marked, parsed = F.col("marked"), F.col("parsed_array")
-    texts = with_columns_once(texts, {"parsed_array": parse_json_document(marked, "array<string>")})
-
-    elements = F.when(is_json_document(marked, parsed), json_document_value(parsed))
-    objects = F.filter(elements, lambda element: element.startswith("{"))
-    entries = F.transform(objects, lambda element: F.from_json(element, "map<string,string>"))
-    fields = F.transform(F.flatten(F.transform(entries, _printed_lines)), _line_to_field)
-    recovered = F.filter(fields, lambda field: field["field_name"] != "")
-    return with_columns_once(texts, {"elements": elements, "recovered": recovered})
-
-
-def _cells(repaired: DataFrame) -> DataFrame:
-    """The envelope, each payload field as text, and the `reason` if the payload holds no record."""
-    text, opening = F.col("text"), F.col("opening")
-    parsed = with_columns_once(
-        repaired,
-        {
-            "parsed_object": F.when(opening == "{", parse_json_document(text, _RECORD_TYPE)),
-            "parsed_scalar": F.when(~opening.isin("{", "["), parse_json_document(text, "string")),
-            "names": F.reverse("recovered.field_name"),
-            "values": F.reverse("recovered.field_value"),
-        },
-    )
-    reason = first_that_applies(
-        {
-            "no_payload": F.col("payload").isNull(),
-            "bad_encoding": text.isNull(),
-            "not_a_record": F.col("parsed_scalar").isNotNull() & is_json_document(text, F.col("parsed_scalar")),
-            "bad_json": F.col("elements").isNull() & ~is_json_document(text, F.col("parsed_object")),
-            "empty_array": F.array_size("elements") == 0,
-            "no_fields": F.array_size("names") == 0,
-        }
-    )
-    last_values = (
-        F.get("values", F.array_position("names", name).cast("int") - 1).alias(name) for name in PAYLOAD_FIELDS
-    )
-    record = F.coalesce(json_document_value(F.col("parsed_object")), F.struct(*last_values))
-    return parsed.select(*ENVELOPE, "payload", reason.alias("reason"), F.inline(F.array(record)))
-
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """One row per delivery, with its typed report. A rejected one has a `reason` and keeps its `payload`."""
-    overflows = {
-        name: F.when(F.col(name).isin(_OVERFLOWS), F.btrim(name, F.lit('"'))).otherwise(F.col(name))
-        for name in NUMERIC_FIELDS
-    }
-    cells = _cells(_with_repair(_with_text(messages)))
-    typed = type_numbers(cells.withColumns({**overflows, **{name: or_empty(name) for name in TEXT_FIELDS}}))
+    # Behind a generator the payload is decoded once, whatever filters follow.
+    decoded = messages.select(*ENVELOPE, "payload", F.inline(F.array(decode_record("payload"))))
+    typed = type_numbers(decoded.withColumns({name: or_empty(name) for name in TEXT_FIELDS}))
     reason = F.coalesce("reason", F.when(F.col("infinite"), "infinite_number"))
     return typed.select(
         *ENVELOPE,
@@ -134,12 +50,9 @@ def rejected(parsed: DataFrame) -> DataFrame:
 
 def repaired_fields(messages: DataFrame) -> DataFrame:
     """One row per mangled message and field name, with the last value printed for it."""
-    return (
-        _with_repair(_with_text(messages))
-        .select(*MESSAGE_KEY, F.posexplode("recovered").alias("line", "field"))
-        .groupBy(*MESSAGE_KEY, "field.field_name")
-        .agg(F.max_by("field.field_value", "line").alias("field_value"))
-    )
+    opens_array = F.ltrim(F.col("payload").cast("string"), F.lit(" \t\r\n")).startswith("[")
+    fields = F.explode(repair_array("payload")).alias("field_name", "field_value")
+    return once_per_message(messages.where(opens_array)).select(*MESSAGE_KEY, fields)
 
 
 def array_message_repair(spark: SparkSession, data_dir: str) -> DataFrame:

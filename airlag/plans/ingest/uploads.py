@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airlag.functions.arithmetic import floored_ratio
 from airlag.functions.coercion import exact_int, finite, or_empty, parse_number
-from airlag.functions.formats import split_csv_record, unquote_csv_cell
+from airlag.functions.csv_records import split_csv_record, unquote_csv_cell
 from airlag.operators.lookup import join_lookup
 from airlag.operators.projection import with_columns_once
 from airlag.schema import OUTCOME_MEASURES, ROUTE, TRAINING_COLUMNS, YEAR_MONTH
@@ -69,12 +69,12 @@ def typed_rows(lines: DataFrame, headers: DataFrame) -> DataFrame:
     positions = F.array(*(F.array_position("column_names", name).cast("int") - 1 for name in TRAINING_COLUMNS))
     layouts = headers.where("accepted").select("upload_id", positions.alias("positions"))
     records = join_lookup(lines.where(_is_data_line()), layouts, ["upload_id"], spread_by="line_no", how="inner")
-    records = with_columns_once(records, {"cells": split_csv_record(F.col("line_text"))})
+    records = records.withColumn("cells", split_csv_record(F.col("line_text")))
 
     cells = {name: unquote_csv_cell(F.get("cells", F.col("positions")[i])) for i, name in enumerate(TRAINING_COLUMNS)}
-    values = {name: cell if name in ROUTE else parse_number(cell) for name, cell in cells.items()}
+    numbers = {name: parse_number(F.col(name)) for name in TRAINING_COLUMNS if name not in ROUTE}
     flights, delayed = finite(F.col("arr_flights")), finite(F.col("arr_del15"))
-    return with_columns_once(records, values).select(
+    return records.withColumns(cells).withColumns(numbers).select(
         "upload_id",
         "line_no",
         *(exact_int(F.col(name)).alias(name) for name in YEAR_MONTH),
@@ -88,13 +88,13 @@ def typed_rows(lines: DataFrame, headers: DataFrame) -> DataFrame:
 def load_uploads(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Store the typed rows of all acceptable uploads.
 
-    The other uploads and the columns they lack are listed in the table `<target>/_refused`.
+    The other uploads and the columns they lack are listed in the table `<target>/refused`.
     """
     lines = read_path(spark, source)
-    headers = VersionedTable(spark, f"{target}/_headers").replace(check_headers(lines))
+    headers = VersionedTable(spark, f"{target}/headers").replace(check_headers(lines))
     refused = headers.where(~F.col("accepted")).select("upload_id", "missing_columns")
-    if count := VersionedTable(spark, f"{target}/_refused").replace(refused).count():
-        log.warning("%d uploads lack required columns; they are listed in %s/_refused", count, target)
+    if count := VersionedTable(spark, f"{target}/refused").replace(refused).count():
+        log.warning("%d uploads lack required columns; they are listed in %s/refused", count, target)
     return VersionedTable(spark, target).replace(typed_rows(lines, headers))
 
 

@@ -8,9 +8,9 @@ from airlag.functions.coercion import or_empty, or_zero
 from airlag.functions.filters import all_of, first_that_applies
 from airlag.operators.ranking import newest_per_key
 from airlag.schema import CAUSE_COUNTS, ROUTE_MONTH, YEAR_MONTH
-from airlag.sources.datasets import read_table
+from airlag.sources.datasets import read_path, read_table
 from airlag.sources.tables import VersionedTable
-from airlag.sources.workspace import scratch_folder
+from airlag.sources.workspace import materialize, scratch_folder
 
 DETAIL_MEASURES = [*CAUSE_COUNTS, "arr_cancelled", "arr_diverted", "arr_delay"]
 
@@ -60,6 +60,11 @@ def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_reports(read_table(spark, data_dir, "flights"))
 
 
+def monthly_rates(silver: DataFrame) -> DataFrame:
+    """Each route-month's counts and rate, materialized for jobs that pass over them several times."""
+    return materialize(silver.select(*ROUTE_MONTH, "arr_flights", "arr_del15")).select("*", delay_rate())
+
+
 def yearly_table(spark: SparkSession, path: str) -> VersionedTable:
     """Silver and the tables after it are stored by year."""
     return VersionedTable(spark, path, partition_by="year")
@@ -86,6 +91,11 @@ def merge_into_silver(landed: DataFrame, silver: VersionedTable) -> DataFrame:
     )
 
 
+def merge_landed(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Merge a table of landed reports into a stored silver table, and count the outcomes."""
+    return merge_into_silver(read_path(spark, source), yearly_table(spark, target)).groupBy("outcome").count()
+
+
 def account_for_rows(landed: DataFrame) -> DataFrame:
     """How many landed rows are kept, superseded by a later report, or rejected by each rule."""
     rules = _rules()

@@ -18,7 +18,7 @@ from airlag.plans.features.encoding import fit_encoding, with_encoded_codes
 from airlag.plans.features.series import upcoming_month, with_lag_features
 from airlag.plans.features.splits import FIRST_TRAINING_YEAR, guarded_split, observed_periods
 from airlag.plans.ingest.history import coerce_history
-from airlag.plans.medallion.silver import delay_rate, valid_reports
+from airlag.plans.medallion.silver import monthly_rates, valid_reports
 from airlag.plans.models.classifier import CutoffPolicy, TrainedClassifier, train_classifier
 from airlag.plans.models.learners import TrainingData, TreeSettings, prepare
 from airlag.plans.models.runs import SavedRun, load_or_train, load_run, session_runs
@@ -72,21 +72,15 @@ class AlertTraining:
         return train_classifier(self.data, runs, policy, trees, backend, run_id, notes, encoding=self.encoding)
 
 
-def within_years(route_months: DataFrame, first_year: int, last_year: int) -> DataFrame:
-    """The rates and volumes of the given years, materialized for the several passes that follow."""
-    in_range = route_months.where(F.col("year").between(first_year, last_year))
-    return materialize(in_range.select(*ROUTE_MONTH, "arr_flights", "delay_rate"))
-
-
 def read_history(spark: SparkSession, source: str, first_year: int, last_year: int) -> DataFrame:
     """One row per route-month from CSV history, or from a `.parquet` table of its text cells.
 
     A file has no times to tell repeats apart by, so the fullest report counts.
     """
-    cells = read_path(spark, source) if source.endswith(".parquet") else read_csv(spark, source)
+    cells = read_path(spark, source) if source.endswith(".parquet") else read_csv(spark, source, TRAINING_COLUMNS)
     require_columns(cells.columns, TRAINING_COLUMNS, source)
     fullest = newest_per_key(valid_reports(coerce_history(cells)), ROUTE_MONTH, ["arr_flights", "arr_del15"])
-    return within_years(fullest.select("*", delay_rate()), first_year, last_year)
+    return monthly_rates(fullest.where(F.col("year").between(first_year, last_year)))
 
 
 def _with_row_features(lagged: DataFrame, encoding: DataFrame) -> DataFrame:

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from airlag.functions.arithmetic import clamp, row_mean
 from airlag.functions.calendar import MONTHS
-from airlag.plans.medallion.silver import read_silver
-from airlag.schema import FORECAST_YEAR, ROUTE, ROUTE_MONTH, YEAR_MONTH
+from airlag.plans.evaluation.errors import regression_errors
+from airlag.plans.features.series import with_lag_features
+from airlag.plans.medallion.silver import monthly_rates, read_silver
+from airlag.schema import FORECAST_YEAR, ROUTE, YEAR_MONTH
 from airlag.sources.workspace import materialize
 
 # The weights of the route's last rate, the carrier's recent mean and the airport's long-run mean.
@@ -60,7 +62,7 @@ def roll_forward(silver: DataFrame, year: int) -> DataFrame:
     Each month's forecasts count as observed in the next. Only one row per route is carried along,
     and it is checkpointed every month so that the plan doesn't grow.
     """
-    history = materialize(silver.where(F.col("year") < year).select(*ROUTE_MONTH, "delay_rate"))
+    history = monthly_rates(silver.where(F.col("year") < year))
     state = materialize(_december_state(history, year - 1))
     forecasts = []
     for month in MONTHS:
@@ -70,6 +72,23 @@ def roll_forward(silver: DataFrame, year: int) -> DataFrame:
     return reduce(DataFrame.unionByName, forecasts)
 
 
+def errors_by_year(silver: DataFrame) -> DataFrame:
+    """How the baseline would have done one month ahead, on every route-month that has a history."""
+    forecast = baseline_rate(F.col("pair_lag1"), F.col("carrier_lag3_mean"), F.col("airport_expanding_mean"))
+    return (
+        with_lag_features(silver)
+        .where(F.col("pair_lag1").isNotNull())
+        .withColumn("predicted_delay_rate", forecast)
+        .groupBy("year")
+        .agg(F.count("*").alias("forecasts"), *regression_errors())
+    )
+
+
+def baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly errors that a learned forecaster has to beat."""
+    return errors_by_year(read_silver(spark, data_dir))
+
+
 def baseline_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline's forecast for all twelve months of the forecast year."""
     return roll_forward(read_silver(spark, data_dir), FORECAST_YEAR)

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,7 +49,9 @@ def compare_backends(
 ) -> DataFrame:
     """Save one run per backend and write their comparison as CSV. A failure only marks its own row."""
     training = prepare_alert_training(read_history(spark, source, settings.first_year, settings.last_year), settings)
-    results = [_try_backend(training, backend, runs, trees) for backend in dict.fromkeys(backends)]
+    # Boosting runs many small jobs in sequence, which leaves room for the other backends beside it.
+    with ThreadPoolExecutor() as pool:
+        results = list(pool.map(lambda name: _try_backend(training, name, runs, trees), dict.fromkeys(backends)))
     comparison = spark.createDataFrame(results, _COMPARISON_SCHEMA)
     write_csv(comparison.orderBy("backend"), target)
     return comparison

@@ -9,15 +9,8 @@ from pyspark.sql import functions as F
 
 from airlag.functions.risk import alert_level, percent_risk_score
 from airlag.plans.evaluation.curves import HELD_OUT_AREAS
-from airlag.plans.medallion.silver import clean_reports
-from airlag.plans.models.alerting import (
-    TARGET_MONTH,
-    TARGET_YEAR,
-    AlertSettings,
-    prepare_alert_training,
-    score_routes,
-    within_years,
-)
+from airlag.plans.medallion.silver import clean_reports, monthly_rates
+from airlag.plans.models.alerting import TARGET_MONTH, TARGET_YEAR, AlertSettings, prepare_alert_training, score_routes
 from airlag.plans.models.classifier import split_figure
 from airlag.plans.models.learners import TreeSettings
 from airlag.plans.models.runs import SavedRun, load_or_train, new_run_id
@@ -69,7 +62,8 @@ def retrain_and_score(
     run_id = run_id or new_run_id("boosted_trees")
     if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", run_id):
         raise ValueError(f"a run id may only hold letters, digits, '_', '.' and '-', not {run_id!r}")
-    history = within_years(clean_reports(read_path(spark, source)), settings.first_year, settings.last_year)
+    landed = read_path(spark, source).where(F.col("year").between(settings.first_year, settings.last_year))
+    history = monthly_rates(clean_reports(landed))
     run = load_or_train(
         spark,
         f"{target}/runs/{run_id}",

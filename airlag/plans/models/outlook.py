@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlag.plans.features.rate_features import YearSplit
+from airlag.plans.medallion.silver import monthly_rates
 from airlag.plans.models.attributions import with_contributions, with_top_features
 from airlag.plans.models.intervals import CONFIDENCE_LEVEL, backtest, with_intervals
 from airlag.plans.models.learners import TreeSettings
@@ -11,7 +12,6 @@ from airlag.plans.models.rate_forecast import (
     RATE_TREES,
     forecast_key,
     forecast_rates,
-    rate_history,
     store_forecasts,
     train_rate_model,
     with_risk,
@@ -45,6 +45,6 @@ def publish_outlook(
     years: YearSplit = YearSplit(),
 ) -> DataFrame:
     """Train the rate forecaster on a silver table and upsert a year's explained, bounded forecasts."""
-    history = rate_history(read_path(spark, source))
+    history = monthly_rates(read_path(spark, source))
     run = train_rate_model(history, runs, settings, years)
     return store_forecasts(complete_forecasts(history, run, year, level), target)

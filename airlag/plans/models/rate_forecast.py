@@ -18,12 +18,12 @@ from airlag.plans.features.rate_features import (
     rate_training_rows,
 )
 from airlag.plans.features.series import upcoming_month
-from airlag.plans.medallion.silver import read_silver, yearly_table
+from airlag.plans.medallion.silver import monthly_rates, read_silver, yearly_table
 from airlag.plans.models.learners import Predictor, TreeSettings, fit, prepare
 from airlag.plans.models.runs import SavedRun, load_or_train, new_run_id, save_run, session_runs
 from airlag.schema import FORECAST_YEAR, ORIGIN_MONTH, ROUTE, ROUTE_MONTH, YEAR_MONTH
 from airlag.sources.datasets import table_path
-from airlag.sources.workspace import materialize, scratch_folder
+from airlag.sources.workspace import scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -31,11 +31,6 @@ RATE_TREES = TreeSettings(trees=200, depth=6, learning_rate=0.1, subsample=0.8,
 _BACKEND = "boosted_regression"
 
 
-def rate_history(silver: DataFrame) -> DataFrame:
-    """The part of silver that forecasting needs, materialized for its several passes."""
-    return materialize(silver.select(*ROUTE_MONTH, "arr_flights", "delay_rate"))
-
-
 def with_predicted_rate(inputs: DataFrame, predictor: Predictor) -> DataFrame:
     scored = predictor.score(inputs, "predicted_delay_rate")
     return scored.withColumn("predicted_delay_rate", clamp(F.col("predicted_delay_rate"), 0.0, 1.0))
@@ -102,13 +97,13 @@ def _runs_folder(spark: SparkSession, data_dir: str) -> str:
 
 def history_and_rate_run(spark: SparkSession, data_dir: str) -> tuple[DataFrame, SavedRun]:
     """A data folder's history and this application's saved forecaster, trained now if there is none."""
-    history, runs = rate_history(read_silver(spark, data_dir)), _runs_folder(spark, data_dir)
+    history, runs = monthly_rates(read_silver(spark, data_dir)), _runs_folder(spark, data_dir)
     return history, load_or_train(spark, runs, lambda: train_rate_model(history, runs))
 
 
 def delay_rate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a forecaster, and store its forecasts for the twelve months of the forecast year."""
-    history = rate_history(read_silver(spark, data_dir))
+    history = monthly_rates(read_silver(spark, data_dir))
     run = train_rate_model(history, _runs_folder(spark, data_dir))
     forecasts = with_risk(forecast_rates(history, run, FORECAST_YEAR), run).select(
         *forecast_key(), "predicted_delay_rate", "risk_score", "risk_category", "arr_flights", "confidence", "test_mae"

@@ -22,12 +22,14 @@ _GOLD_VARIABLES = [*YEAR_MONTH, *CALENDAR_FEATURES, *VOLUME_FEATURES, *LAG_FEATU
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's coefficient for each ordered pair of non-null columns; null if either is constant."""
-    values = F.array(*(F.col(name).cast("double") for name in columns))
-    varies = np.array(rows.agg(*(F.min(name) < F.max(name) for name in columns)).first(), dtype=bool)
+    ranges = rows.agg(*(F.array(F.min(name), F.max(name)).cast("array<double>") for name in columns)).first()
+    varying = [index for index, (low, high) in enumerate(ranges) if low != high]
     matrix = np.full((len(columns), len(columns)), np.nan)
-    if varies.any():
-        found = Correlation.corr(rows.select(array_to_vector(values).alias("values")), "values").first()[0]
-        matrix = np.where(np.outer(varies, varies), found.toArray(), np.nan)
+    if varying:
+        # Spark takes a tiny variance for none at all, so each column is first stretched to 0..1.
+        scaled = [(F.col(name) - low) / (high - low) for name, (low, high) in zip(columns, ranges) if low != high]
+        vectors = rows.select(array_to_vector(F.array(*scaled)).alias("values"))
+        matrix[np.ix_(varying, varying)] = Correlation.corr(vectors, "values").first()[0].toArray()
     pairs = [
         (columns[a], columns[b], None if np.isnan(value) else float(value)) for (a, b), value in np.ndenumerate(matrix)
     ]

@@ -5,7 +5,10 @@ WITH variables AS (
         dense_rank() OVER (ORDER BY origin_airport) - 1 AS airport_encoded
     FROM ${gold_ml_features}
 ),
-cells AS MATERIALIZED (UNPIVOT variables ON COLUMNS(* EXCLUDE (example)) INTO NAME feature VALUE value)
+cells AS MATERIALIZED (
+    FROM (FROM variables UNION ALL BY NAME SELECT 0 AS example)
+    UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (example))))
+)
 SELECT a.feature AS feature_a, b.feature AS feature_b,
     CASE WHEN min(a.value) < max(a.value) AND min(b.value) < max(b.value) THEN corr(a.value, b.value) END AS correlation
 FROM cells AS a JOIN cells AS b USING (example)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlag.functions.risk import ALERT_CUTOFF, alert_level, percent_risk_score
+from airlag.operators.ranking import top_per_group
 from airlag.operators.running import with_place
 from airlag.plans.reports.forecasts import current_forecasts, read_forecasts
 from airlag.schema import FORECAST_YEAR, ORIGIN_MONTH, YEAR_MONTH
@@ -25,16 +26,21 @@ def assess(forecasts: DataFrame, cutoff: float = ALERT_CUTOFF) -> DataFrame:
     )
 
 
+def _report_order() -> list:
+    """Alerts come first, as they have the highest probabilities."""
+    return [F.desc("probability"), "carrier", "origin_airport"]
+
+
 def in_report_order(assessed: DataFrame) -> DataFrame:
-    """Add each row's `place` in its month. Alerts come first, as they have the highest probabilities."""
-    return with_place(assessed, YEAR_MONTH, [F.desc("probability"), "carrier", "origin_airport"]).drop("group_size")
+    """Add each row's `place` in its month."""
+    return with_place(assessed, YEAR_MONTH, _report_order()).drop("group_size")
 
 
 def write_alert_reports(
     spark: SparkSession, source: str, target: str, year: int, cutoff: float = ALERT_CUTOFF
 ) -> DataFrame:
     """Write a year's forecasts as one CSV report per month, and store those that raise an alert."""
-    forecasts = current_forecasts(read_path(spark, source)).where(F.col("year") == year)
+    forecasts = current_forecasts(read_path(spark, source), through="predicted_delay_rate").where(F.col("year") == year)
     report = materialize(in_report_order(assess(forecasts, cutoff)))
     filed = report.withColumn("report_month", F.format_string("%d-%02d", *YEAR_MONTH))
     write_csv(filed.orderBy("report_month", "place"), f"{target}/reports", partition_by=["report_month"])
@@ -50,6 +56,18 @@ def levels_by_month(assessed: DataFrame) -> DataFrame:
     )
 
 
+def monthly_digests(assessed: DataFrame, count: int = 10) -> DataFrame:
+    """Per month: how many `routes` were forecast, how many raise `alerts`, and the `riskiest` of them."""
+    sizes = assessed.groupBy(*YEAR_MONTH).agg(F.count("*").alias("routes"), F.sum("prediction").alias("alerts"))
+    line = F.struct("place", "carrier", "origin_airport", "probability", "risk_score", "alert_level")
+    leaders = top_per_group(assessed, YEAR_MONTH, _report_order(), count).groupBy(*YEAR_MONTH)
+    return sizes.join(leaders.agg(F.sort_array(F.collect_list(line)).alias("riskiest")), YEAR_MONTH)
+
+
+def _assessed_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return assess(read_forecasts(spark, data_dir, through="predicted_delay_rate", year=FORECAST_YEAR))
+
+
 def alert_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly alert reports of the forecast year."""
     source = table_path(data_dir, "ml_predictions")
@@ -58,4 +76,9 @@ def alert_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_level_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the forecast year's route-months divide over the alert levels."""
-    return levels_by_month(assess(read_forecasts(spark, data_dir, FORECAST_YEAR)))
+    return levels_by_month(_assessed_year(spark, data_dir))
+
+
+def alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a notification about each month of the forecast year would say."""
+    return monthly_digests(_assessed_year(spark, data_dir))

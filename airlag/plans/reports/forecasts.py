@@ -1,6 +1,6 @@
 """Views of the stored forecasts. Of a route-month's versions only the newest counts."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airlag.functions.arithmetic import ratio, rounded_percent
@@ -21,22 +21,24 @@ CLASSIFICATION_CUTOFF = 0.47
 SEARCH_LIMIT = 5000
 
 
-def current_forecasts(predictions: DataFrame) -> DataFrame:
+def current_forecasts(predictions: DataFrame, through: str = FORECAST_VALUES[-1]) -> DataFrame:
     """The newest row of each route-month, with the number of its stored `versions`.
 
-    Rows of the same age are told apart by their values, so the choice is repeatable.
+    Rows of the same age are told apart by their values in table order, so the choice is repeatable.
+    Later columns can't affect earlier ones, so those after `through` are left out and never read.
     """
-    values = [name for name in FORECAST_VALUES if name != "created_at"]
+    values = FORECAST_VALUES[: FORECAST_VALUES.index(through) + 1]
+    newest = F.max(F.struct(*dict.fromkeys(["created_at", *values])))
     return (
         predictions.groupBy("origin_airport", "carrier", *YEAR_MONTH)
-        .agg(F.max(F.struct("created_at", *values)).alias("newest"), F.count("*").alias("versions"))
-        .select(*ORIGIN_MONTH, *(f"newest.{name}" for name in FORECAST_VALUES), "versions")
+        .agg(newest.alias("newest"), F.count("*").alias("versions"))
+        .select(*ORIGIN_MONTH, *(f"newest.{name}" for name in values), "versions")
     )
 
 
-def read_forecasts(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
+def read_forecasts(spark: SparkSession, data_dir: str, through: str, year: int | None = None) -> DataFrame:
     """A data folder's current forecasts, of one year or of all."""
-    return current_forecasts(read_table(spark, data_dir, "ml_predictions")).where(matching(year=year))
+    return current_forecasts(read_table(spark, data_dir, "ml_predictions"), through).where(matching(year=year))
 
 
 def compact_forecasts(spark: SparkSession, source: str, target: str) -> DataFrame:
@@ -110,13 +112,12 @@ def search(
     return found.select("place", *ORIGIN_MONTH, *shown)
 
 
-def explain_route(forecasts: DataFrame, carrier: str, origin_airport: str) -> DataFrame:
-    """One route's forecasts in time order, each with the three features behind it."""
+def explain_routes(forecasts: DataFrame, carrier: str | None = None, origin_airport: str | None = None) -> DataFrame:
+    """The forecasts of one route or of all, each with its `place` in time and the three features behind it."""
+    place = F.row_number().over(Window.partitionBy("origin_airport", "carrier").orderBy(*YEAR_MONTH))
     reasons = [name for name in FORECAST_VALUES if name.startswith("top_feature")]
-    return (
-        forecasts.where(matching(carrier=carrier, origin_airport=origin_airport))
-        .select(*ORIGIN_MONTH, "predicted_delay_rate", "risk_score", "risk_category", *reasons)
-        .orderBy(*YEAR_MONTH)
+    return forecasts.where(matching(carrier=carrier, origin_airport=origin_airport)).select(
+        *ORIGIN_MONTH, place.alias("place"), "predicted_delay_rate", "risk_score", "risk_category", *reasons
     )
 
 
@@ -143,22 +144,22 @@ def forecast_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitoring summary of all current forecasts."""
-    return monitoring_summary(read_forecasts(spark, data_dir))
+    return monitoring_summary(read_forecasts(spark, data_dir, through="risk_category"))
 
 
 def forecast_monthly_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast year by month, with a heat map of its risk categories."""
-    return risk_by_month(read_forecasts(spark, data_dir, FORECAST_YEAR))
+    return risk_by_month(read_forecasts(spark, data_dir, through="arr_flights", year=FORECAST_YEAR))
 
 
 def forecast_classification_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast year by risk category, with the share of forecasts above the cutoff."""
-    return risk_by_category(read_forecasts(spark, data_dir, FORECAST_YEAR))
+    return risk_by_category(read_forecasts(spark, data_dir, through="risk_category", year=FORECAST_YEAR))
 
 
 def forecast_search(spark: SparkSession, data_dir: str, carrier: str = "Q7X", month: int = 7) -> DataFrame:
     """One carrier's forecasts for one month of every year."""
-    return search(read_forecasts(spark, data_dir), carrier=carrier, month=month)
+    return search(read_forecasts(spark, data_dir, through="confidence"), carrier=carrier, month=month)
 
 
 def forecast_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,11 +167,16 @@ def forecast_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return sorted_codes(read_table(spark, data_dir, "ml_predictions").withColumnRenamed("origin_airport", "airport"))
 
 
+def route_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every route's current forecasts in time order, with the features behind each."""
+    return explain_routes(read_forecasts(spark, data_dir, through="top_feature_3_importance"))
+
+
 def global_explainability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features explain the current forecasts; place 1 is the headline."""
-    return common_explanations(read_forecasts(spark, data_dir))
+    return common_explanations(read_forecasts(spark, data_dir, through="top_feature_3_importance"))
 
 
 def top_risk_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty riskiest routes of every forecast month."""
-    return riskiest_routes(read_forecasts(spark, data_dir))
+    return riskiest_routes(read_forecasts(spark, data_dir, through="risk_category"))

@@ -19,15 +19,20 @@ def status_calls(calls: DataFrame) -> DataFrame:
     return relevant.withColumnRenamed("target_id", "id")
 
 
-def called_status() -> Column:
-    """Aggregate over an alert's `status_calls`: the status that the latest one sets."""
-    latest = F.max(F.struct("called_at", "call_id", "call_type"))
-    return F.when(latest["call_type"] == ACKNOWLEDGE, "acknowledged").otherwise("resolved").alias("called_status")
+def latest_call() -> Column:
+    """Aggregate over an alert's `status_calls`: the one that counts."""
+    return F.max(F.struct("called_at", "call_id", "call_type"))
+
+
+def status_after(call: Column) -> Column:
+    """The status that a `latest_call` sets; without one, the alert's own."""
+    kind = call["call_type"]
+    return F.when(kind == ACKNOWLEDGE, "acknowledged").when(kind == RESOLVE, "resolved").otherwise(F.col("status"))
 
 
 def with_current_status(alerts: DataFrame, calls: DataFrame) -> DataFrame:
-    changed = alerts.join(status_calls(calls).groupBy("id").agg(called_status()), "id", "left")
-    return changed.withColumn("status", F.coalesce("called_status", "status")).drop("called_status")
+    latest = status_calls(calls).groupBy("id").agg(latest_call().alias("call"))
+    return alerts.join(latest, "id", "left").withColumn("status", status_after(F.col("call"))).drop("call")
 
 
 def _newest_first() -> list:

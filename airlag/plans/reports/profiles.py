@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlag.functions.coercion import finite
+from airlag.functions.coercion import finite, or_zero
 from airlag.operators.projection import stacked
 from airlag.operators.quantiles import QUARTILES, quartiles, value_ranks
 from airlag.schema import MEASURES, NUMERIC_FIELDS
@@ -21,22 +21,29 @@ def _finite_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def describe_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: missing values, mean, spread and exact quartiles. Non-finite values count as missing."""
-    values = _finite_values(rows, columns)
-    moments = {
-        name: {
-            "present": F.count(name),
-            "missing": F.count("*") - F.count(name),
-            "mean": F.avg(name),
-            "std": F.stddev_samp(name),
-            "min_value": F.min(name),
-            "max_value": F.max(name),
-        }
-        for name in columns
-    }
-    ranks = value_ranks(values.unpivot([], list(columns), "column_name", "value"), ["column_name"], "value")
+    values = _finite_values(rows, columns).select(F.posexplode(F.array(*columns)).alias("column", "value"))
+    ranks = value_ranks(values, ["column"], "value")
+
+    value, count = F.col("value"), F.col("rows")
+    one_mean_per_column = ranks.groupBy("column").agg((F.sum(value * count) / F.sum(count)).alias("mean"))
+    figures = (
+        ranks.join(F.broadcast(one_mean_per_column), "column")
+        .groupBy("column", "mean")
+        .agg(
+            F.sum(count).alias("present"),
+            F.sqrt(F.try_divide(F.sum(count * (value - F.col("mean")) ** 2), F.sum(count) - 1)).alias("std"),
+            F.min(value).alias("min_value"),
+            *quartiles("value"),
+            F.max(value).alias("max_value"),
+        )
+    )
+    names = F.posexplode(F.lit(list(columns))).alias("column", "column_name")
+    present = or_zero("present")
     return (
-        values.agg(stacked("column_name", moments))
-        .join(ranks.groupBy("column_name").agg(*quartiles("value")), "column_name", "left")
+        rows.agg(F.count("*").alias("size"))
+        .select("size", names)
+        .join(figures, "column", "left")
+        .withColumns({"present": present, "missing": F.col("size") - present})
         .select("column_name", "present", "missing", "mean", "std", "min_value", *QUARTILES, "max_value")
     )
 

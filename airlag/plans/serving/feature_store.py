@@ -110,3 +110,8 @@ def feature_store_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def carrier_feature_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each carrier's stored history, up to the limit of one history request."""
     return earliest_documents(read_feature_documents(spark, data_dir))
+
+
+def airport_feature_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each airport's stored history, up to the limit of one history request."""
+    return earliest_documents(read_feature_documents(spark, data_dir), per="airport")

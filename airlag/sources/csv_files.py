@@ -1,10 +1,15 @@
 """UTF-8 CSV files with a header, read and written without altering any cell."""
 
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airlag.schema import require_columns
+from airlag.sources import files
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -14,16 +19,44 @@ _DIALECT = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def _files_by_header(spark: SparkSession, path: str, column: str) -> list[list[str]]:
+    """The files at `path`, grouped by their header; those whose header lacks `column` form one group.
+
+    Spark lays one file's header over all files of a read, so each layout needs a read of its own.
+    """
+    lines = spark.read.text(path).where(F.col("_metadata.file_block_start") == 0)
+    layouts = (
+        lines.select(
+            F.col("_metadata.file_path").alias("file"),
+            F.when(F.col("value").contains(column), F.col("value")).alias("header"),
+            F.monotonically_increasing_id().alias("line"),
+        )
+        .groupBy("file", "header")
+        .agg(F.min("line").alias("line"))
+        .groupBy("file")
+        .agg(F.min_by("header", "line").alias("header"))
+    )
+    groups = {}
+    for file, header in layouts.collect():
+        groups.setdefault(header, []).append(files.literal_pattern(unquote(file)))
+    return list(groups.values()) if len(groups) > 1 else [[path]]
+
+
+def read_csv(spark: SparkSession, path: str, required: Sequence[str], multiline: bool = True) -> DataFrame:
     """Read every column as text under its header name, and add `source_file` if there is none.
 
-    The files of one call must share a header. With `multiline`, quoted cells may hold line breaks
-    and each file is one task; without it Spark also splits large files.
+    Files may order their columns differently, but each must have the `required` ones. With
+    `multiline`, quoted cells may hold line breaks and each file is one task; without it Spark also
+    splits large files.
     """
-    cells = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False).csv(path)
-    if "source_file" in cells.columns:
-        return cells
-    return cells.withColumn("source_file", F.col("_metadata.file_path"))
+    layouts = []
+    for paths in _files_by_header(spark, path, max(required, key=len)):
+        header = spark.read.options(**_DIALECT).csv(paths[0]).schema
+        require_columns(header.names, required, paths[0])
+        cells = spark.read.schema(header).options(**_DIALECT, multiLine=multiline).csv(paths)
+        origin = {} if "source_file" in cells.columns else {"source_file": F.col("_metadata.file_path")}
+        layouts.append(cells.withColumns(origin))
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), layouts)
 
 
 def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:

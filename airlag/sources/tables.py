@@ -1,5 +1,6 @@
 """Stored Parquet tables that stay readable when a write fails. Nothing here deletes a file."""
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 from uuid import uuid4
@@ -66,11 +67,19 @@ class VersionedTable:
     path: str
     partition_by: str | None = None
 
-    def versions(self) -> list[str]:
-        return files.list_names(self.spark, f"{self.path}/_versions")
+    def version(self) -> int:
+        """The number of changes so far. A stream makes many, so they are bisected rather than listed."""
+
+        def is_absent(number: int) -> bool:
+            return not files.exists(self.spark, self._version_file(number))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_absent)
 
     def exists(self) -> bool:
-        return bool(self.versions())
+        return files.exists(self.spark, self._version_file(1))
 
     def read(self) -> DataFrame:
         """The table as it is now; later changes don't alter the returned frame."""
@@ -115,14 +124,17 @@ class VersionedTable:
 
     def obsolete_folders(self) -> list[str]:
         """Folders that the current version doesn't use, for a retention job to clear when idle."""
-        stored = {folder for write in files.list_names(self.spark, self.path) for folder in self._folders_of(write)}
+        writes = (name for name in files.list_names(self.spark, self.path) if name.startswith("write="))
+        stored = {folder for write in writes for folder in self._folders_of(write)}
         return [f"{self.path}/{folder}" for folder in sorted(stored - set(self._folders()))]
 
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/_versions/{number}.json"
+
     def _current(self) -> dict:
-        versions = self.versions()
-        if not versions:
+        if not self.exists():
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        return files.read_json(self.spark, f"{self.path}/_versions/{versions[-1]}")
+        return files.read_json(self.spark, self._version_file(self.version()))
 
     def _folders(self) -> list[str]:
         return self._current()["folders"] if self.exists() else []
@@ -133,11 +145,11 @@ class VersionedTable:
         return [f"{write}/{name}" for name in files.list_names(self.spark, f"{self.path}/{write}")]
 
     def _commit(self, rows: DataFrame, kept: list[str]) -> None:
-        number = 1 + max((int(name.removesuffix(".json")) for name in self.versions()), default=0)
+        number = self.version() + 1
         write = f"write=v{number}-{uuid4().hex[:8]}"
         _write_parquet(rows, f"{self.path}/{write}", self.partition_by)
         version = {"schema": rows.schema.jsonValue(), "folders": kept + self._folders_of(write)}
-        files.write_json(self.spark, f"{self.path}/_versions/{number:010d}.json", version)
+        files.write_json(self.spark, self._version_file(number), version)
 
 
 def not_yet_stored(

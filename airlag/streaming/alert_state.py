@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airlag.functions.calendar import utc_day
-from airlag.plans.reports.operator_alerts import ACKNOWLEDGE, RESOLVE, called_status, status_calls
+from airlag.plans.reports.operator_alerts import ACKNOWLEDGE, RESOLVE, latest_call, status_after, status_calls
 from airlag.sources.datasets import read_path, stream_path, table_path
-from airlag.sources.tables import VersionedTable
-from airlag.sources.workspace import computed_once, scratch_folder
+from airlag.sources.tables import AppendTable, VersionedTable, not_yet_stored
+from airlag.sources.workspace import scratch_folder
 from airlag.streaming.runner import start_stream
 
+_CALL_TYPE = "struct<called_at: timestamp, call_id: bigint, call_type: string>"
+_LEDGER_SCHEMA = "call_id bigint, call_type string, id string, called_at timestamp, batch bigint"
+
 
 def _before_any_call(alerts: DataFrame) -> DataFrame:
     """An acknowledgement from before the stream is remembered apart, as no call may move it."""
@@ -19,44 +22,53 @@ def _before_any_call(alerts: DataFrame) -> DataFrame:
             "acknowledged_before": F.col("acknowledged_at"),
             "resolved_at": F.lit(None).cast("timestamp"),
             "calls": F.lit(0).cast("bigint"),
+            "last_call": F.lit(None).cast(_CALL_TYPE),
+            "last_batch": F.lit(-1).cast("bigint"),
             "day": utc_day("created_at"),
         }
     )
 
 
-def calls_per_alert(calls: DataFrame) -> DataFrame:
-    """What all calls so far say about each alert. Being totals, they can be applied any number of times."""
+def _new_calls(batch: DataFrame, number: int, ledger: AppendTable) -> DataFrame:
+    """The calls that first came in this batch. The ledger gives the same answer if it is replayed."""
+    if not ledger.has_partition(str(number)):
+        fresh = not_yet_stored(status_calls(batch).distinct(), ledger, ["call_id"], prune_by=["call_id"])
+        ledger.add_partition(fresh, str(number))
+    return ledger.read().where(F.col("batch") == number)
 
-    def earliest(call_type: str) -> Column:
-        return F.min(F.when(F.col("call_type") == call_type, F.col("called_at")))
 
-    return (
-        status_calls(calls)
-        .dropDuplicates(["call_id"])
-        .groupBy("id")
-        .agg(
-            called_status(),
-            earliest(ACKNOWLEDGE).alias("first_acknowledged"),
-            earliest(RESOLVE).alias("first_resolved"),
-            F.count("*").alias("call_count"),
-        )
-    )
+def _earliest(call_type: str) -> Column:
+    return F.min(F.when(F.col("call_type") == call_type, F.col("called_at")))
 
 
-def apply_calls(changes: DataFrame, table: VersionedTable) -> None:
-    """Rewrite the days that hold an alert named in `changes`, which are rows of `calls_per_alert`."""
-    with computed_once(changes):
-        days = table.partitions_of(table.read().join(changes, "id", "left_semi"))
-        stored = table.read_partitions(days)
-        updated = stored.join(changes, "id", "left").withColumns(
-            {
-                "status": F.coalesce("called_status", "status"),
-                "acknowledged_at": F.coalesce("acknowledged_before", "first_acknowledged", "acknowledged_at"),
-                "resolved_at": F.coalesce("first_resolved", "resolved_at"),
-                "calls": F.coalesce("call_count", "calls"),
-            }
-        )
-        table.replace_partitions(updated.select(*stored.columns), days)
+def apply_calls(calls: DataFrame, number: int, table: VersionedTable) -> None:
+    """Merge the new calls of batch `number` into the alerts, rewriting only the days that hold one.
+
+    Times merge by minimum and maximum, so their order of arrival doesn't matter. The count of calls
+    is the one thing that would double in a replay; `last_batch` prevents that.
+    """
+    changes = calls.groupBy("id").agg(
+        latest_call().alias("new_call"),
+        _earliest(ACKNOWLEDGE).alias("new_acknowledged"),
+        _earliest(RESOLVE).alias("new_resolved"),
+        F.count("*").alias("new_calls"),
+    )
+    days = table.partitions_of(table.read().join(changes, "id", "left_semi"))
+    stored = table.read_partitions(days)
+
+    last_call = F.greatest("last_call", "new_call")
+    uncounted = F.col("new_calls").isNotNull() & (F.col("last_batch") < number)
+    updated = stored.join(changes, "id", "left").withColumns(
+        {
+            "status": status_after(last_call),
+            "acknowledged_at": F.coalesce("acknowledged_before", F.least("acknowledged_at", "new_acknowledged")),
+            "resolved_at": F.least("resolved_at", "new_resolved"),
+            "calls": F.col("calls") + F.when(uncounted, F.col("new_calls")).otherwise(0),
+            "last_call": last_call,
+            "last_batch": F.when(uncounted, number).otherwise(F.col("last_batch")),
+        }
+    )
+    table.replace_partitions(updated.select(*stored.columns), days)
 
 
 def maintain_alerts(
@@ -66,8 +78,13 @@ def maintain_alerts(
     table = VersionedTable(spark, target, partition_by="day")
     if not table.exists():
         table.replace(_before_any_call(read_path(spark, alerts)))
-    changes = calls_per_alert(stream_path(spark, source))
-    return start_stream(changes, lambda batch: apply_calls(batch, table), target, interval, mode="update")
+    ledger = AppendTable(spark, f"{target}/calls", _LEDGER_SCHEMA, partition_by="batch")
+    return start_stream(
+        stream_path(spark, source),
+        lambda batch, number: apply_calls(_new_calls(batch, number, ledger), number, table),
+        target,
+        interval,
+    )
 
 
 def alert_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:

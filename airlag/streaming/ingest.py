@@ -52,7 +52,8 @@ def ingest_messages(
 ) -> StreamingQuery:
     """Stream the message log, from its earliest position, into a landing table and a quarantine table."""
     tables = landing_table(spark, target), quarantine_table(spark, quarantine)
-    return start_stream(stream_messages(spark, source), lambda batch: store_messages(batch, *tables), target, interval)
+    messages = stream_messages(spark, source)
+    return start_stream(messages, lambda batch, _: store_messages(batch, *tables), target, interval)
 
 
 def _drain(spark: SparkSession, data_dir: str) -> tuple[AppendTable, AppendTable]:

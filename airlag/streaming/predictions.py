@@ -4,24 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airlag.plans.serving.predict import open_service, service_for
+from airlag.plans.serving.predict import PredictionService, open_service, service_for
 from airlag.schema import MODEL_FEATURES, ROUTE_MONTH
 from airlag.sources.datasets import stream_path, stream_table
 from airlag.streaming.runner import start_stream
 
 
+def start_serving(requests: DataFrame, service: PredictionService, interval: float | None = None) -> StreamingQuery:
+    return start_stream(requests, lambda batch, _: service.serve(batch), service.target, interval)
+
+
 def serve_requests(
     spark: SparkSession, source: str, run: str, store: str, target: str, interval: float | None = None
 ) -> StreamingQuery:
     """Answer and log a stream of requests, with the model and the store as they are at the start."""
-    return start_stream(stream_path(spark, source), open_service(spark, run, store, target).serve, target, interval)
+    return start_serving(stream_path(spark, source), open_service(spark, run, store, target), interval)
 
 
 def stream_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prediction log once all requests are answered, with each answer's features by name."""
     service = service_for(spark, data_dir)
-    requests = stream_table(spark, data_dir, "prediction_requests")
-    start_stream(requests, service.serve, service.target, interval=None).awaitTermination()
+    start_serving(stream_table(spark, data_dir, "prediction_requests"), service).awaitTermination()
     by_name = F.map_from_arrays(F.lit(MODEL_FEATURES), F.array("features_used.*")).alias("features_used")
     entries = service.log.read()
     return entries.select("request_id", *ROUTE_MONTH, "lookup_method", "prediction", "risk_category", by_name)

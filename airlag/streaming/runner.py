@@ -11,16 +11,16 @@ from airlag.sources.workspace import scratch_folder
 
 
 def start_stream(
-    rows: DataFrame, sink: Callable[[DataFrame], object], target: str, interval: float | None, mode: str = "append"
+    rows: DataFrame, sink: Callable[[DataFrame, int], object], target: str, interval: float | None, mode: str = "append"
 ) -> StreamingQuery:
-    """Feed `sink` one micro-batch every `interval` seconds; without one, until the source is drained.
+    """Feed `sink` a numbered micro-batch every `interval` seconds; without one, until the source is drained.
 
     Progress is kept in `<target>/_checkpoint`, so it stays with the output it describes. A batch is
-    replayed if the job stops before `sink` returns.
+    replayed, under the same number, if the job stops before `sink` returns.
     """
     trigger = {"availableNow": True} if interval is None else {"processingTime": f"{interval} seconds"}
     writer = rows.writeStream.outputMode(mode).option("checkpointLocation", f"{target}/_checkpoint")
-    return writer.foreachBatch(lambda batch, _: sink(batch)).trigger(**trigger).start()
+    return writer.foreachBatch(sink).trigger(**trigger).start()
 
 
 @dataclass(frozen=True)
@@ -38,7 +38,7 @@ class LiveView:
         """Replace the table at `target` by the current figures after every micro-batch."""
         table = VersionedTable(stream.sparkSession, target)
         return start_stream(
-            self.aggregate(stream), lambda state: table.replace(self.present(state)), target, interval, "complete"
+            self.aggregate(stream), lambda state, _: table.replace(self.present(state)), target, interval, "complete"
         )
 
     def drain(self, stream: DataFrame) -> DataFrame:

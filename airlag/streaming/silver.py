@@ -3,33 +3,36 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from airlag.functions.calendar import period
 from airlag.plans.ingest.messages import accepted, parse_messages
-from airlag.plans.medallion.silver import DETAIL_MEASURES, delay_rate, valid_reports, yearly_table
+from airlag.plans.medallion.silver import DETAIL_MEASURES, delay_rate, valid_reports
 from airlag.schema import ROUTE_MONTH
 from airlag.sources.datasets import read_path, table_path
 from airlag.sources.message_log import stream_messages
+from airlag.sources.tables import VersionedTable
 from airlag.sources.workspace import scratch_folder
 from airlag.streaming.runner import start_stream
 
 # Of two messages for a route-month, the greater in these columns is the newer.
-MESSAGE_ORDER = ["sent_at", "shard", "shard_offset"]
+LOG_ORDER = ["sent_at", "shard", "shard_offset"]
 
 
 def silver_candidates(messages: DataFrame) -> DataFrame:
     """The valid reports among the messages, each with its place in the log."""
     values = ["carrier_name", "airport_name", "arr_flights", "arr_del15", delay_rate(), *DETAIL_MEASURES]
-    return valid_reports(accepted(parse_messages(messages))).select(*ROUTE_MONTH, *values, *MESSAGE_ORDER)
+    return valid_reports(accepted(parse_messages(messages))).select(*ROUTE_MONTH, *values, *LOG_ORDER)
 
 
 def maintain_silver(spark: SparkSession, source: str, target: str, interval: float | None = None) -> StreamingQuery:
     """Upsert the newest report per route and month from the message log into a silver table.
 
-    Stored rows keep their place in the log, so a late message never displaces a newer one.
+    Stored rows keep their place in the log, so a late message never displaces a newer one. The
+    table is stored by month, and a batch rewrites only the months it has reports for.
     """
-    table = yearly_table(spark, target)
+    table = VersionedTable(spark, target, partition_by="period")
     return start_stream(
         stream_messages(spark, source),
-        lambda batch: table.upsert(silver_candidates(batch), ROUTE_MONTH, MESSAGE_ORDER),
+        lambda batch, _: table.upsert(silver_candidates(batch).withColumn("period", period()), ROUTE_MONTH, LOG_ORDER),
         target,
         interval,
     )
@@ -39,4 +42,4 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table once the whole message log is consumed."""
     target = scratch_folder(spark, "streamed-silver")
     maintain_silver(spark, table_path(data_dir, "delay_messages"), target).awaitTermination()
-    return read_path(spark, target)
+    return read_path(spark, target).drop("period")
