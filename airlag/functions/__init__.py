@@ -1 +1 @@
-"""Column expressions: coercion, arithmetic, calendar features, risk bands and text formats."""
+"""Column expressions: coercion, arithmetic, calendar features, risk bands and record formats."""

@@ -67,7 +67,8 @@ def runs_side_by_side(scores: DataFrame) -> DataFrame:
     """
     held_out = usable_scores(scores).where(F.col("split").isin("val", "test"))
     per_split = (
-        F.max(F.when(F.col("split") == split, F.col(area))).alias(name) for name, (split, area) in HELD_OUT_AREAS.items()
+        F.max(F.when(F.col("split") == split, F.col(area))).alias(name)
+        for name, (split, area) in HELD_OUT_AREAS.items()
     )
     areas = ranking_quality(held_out).groupBy("run_id").agg(*per_split)
     runs = scores.select("run_id").distinct()

@@ -84,7 +84,11 @@ def confusion_by_cutoff(scores: DataFrame, grid: range, strict: bool) -> DataFra
 def _held_out_candidates(scores: DataFrame, grid: range, strict: bool) -> DataFrame:
     """Per validated run and `cutoff`, the `val_` and the `test_` confusion counts."""
     splits = ["val", "test"]
-    cells = (total(F.when(F.col("split") == split, F.col(cell))).alias(f"{split}_{cell}") for split in splits for cell in CELLS)
+    cells = (
+        total(F.when(F.col("split") == split, F.col(cell))).alias(f"{split}_{cell}")
+        for split in splits
+        for cell in CELLS
+    )
     return (
         confusion_by_cutoff(scores.where(F.col("split").isin(splits)), grid, strict)
         .groupBy("run_id", (F.col("cutoff_pct") / 100).alias("cutoff"))

@@ -7,7 +7,8 @@ written AS (
 ),
 origin_renamed AS (
     SELECT * REPLACE (
-        [if(name = 'origin_airport' AND NOT list_contains(names, 'airport'), 'airport', name) FOR name IN names] AS names
+        [if(name = 'origin_airport' AND NOT list_contains(names, 'airport'), 'airport', name) FOR name IN names]
+            AS names
     )
     FROM written
 ),

@@ -29,14 +29,16 @@ def _is_data_line() -> Column:
 
 def apply_aliases(names: Column) -> Column:
     """Rename the aliases in an array of column names, each only if nothing else provides its target."""
-    claimants = {target: [target] for target in ALIASES.values()}
-    renames = []
-    for alias, target in ALIASES.items():
-        renames.append((alias, target, ~F.arrays_overlap(names, F.lit(claimants[target]))))
-        claimants[target].append(alias)
-    return F.transform(
-        names, lambda name: F.coalesce(*(F.when((name == alias) & free, target) for alias, target, free in renames), name)
-    )
+
+    def renamed(name: Column) -> Column:
+        result, preferred = name, {target: [target] for target in ALIASES.values()}
+        for alias, target in ALIASES.items():
+            is_needed = ~F.arrays_overlap(names, F.lit(preferred[target]))
+            result = F.when((name == alias) & is_needed, target).otherwise(result)
+            preferred[target].append(alias)
+        return result
+
+    return F.transform(names, renamed)
 
 
 def check_headers(lines: DataFrame) -> DataFrame:

@@ -64,13 +64,11 @@ def route_ranks(silver: DataFrame) -> DataFrame:
     """Every route-month with the monthly rate and rank of its carrier and of its airport."""
     rows = monthly_rates(silver)
     ranks = monthly_ranks(rows)
-    columns = list(ROUTE_MONTH)
-    for kind in ROUTE:
-        added = [f"{kind}_delay_rate", f"{kind}_rank_by_delay"]
+    added = {kind: [f"{kind}_delay_rate", f"{kind}_rank_by_delay"] for kind in ("airport", "carrier")}
+    for kind, names in added.items():
         own = ranks.where(F.col("kind") == kind).select("code", *YEAR_MONTH, "rate", "rank")
-        rows = rows.join(own.toDF(kind, *YEAR_MONTH, *added), [kind, *YEAR_MONTH], "left")
-        columns += added
-    return rows.select(*columns)
+        rows = rows.join(own.toDF(kind, *YEAR_MONTH, *names), [kind, *YEAR_MONTH], "left")
+    return rows.select(*ROUTE_MONTH, *added["carrier"], *added["airport"])
 
 
 def gold_bi_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,15 +76,12 @@ def merge_into_silver(landed: DataFrame, silver: VersionedTable) -> DataFrame:
     The result is the table that a rebuild from all reports would give, so merging a report twice
     changes nothing. Only years with new reports are rewritten.
     """
+    version, previous = F.struct("ingestion_timestamp", "bronze_id"), F.col("previous")
     before = silver.read().select(
-        *ROUTE_MONTH, F.col("bronze_id").alias("previous_id"), F.col("delay_rate").alias("previous_delay_rate")
-    )
-    silver.upsert(clean_reports(landed), ROUTE_MONTH, version=["ingestion_timestamp", "bronze_id"])
-    outcome = (
-        F.when(F.col("previous_id").isNull(), "inserted")
-        .when(F.col("previous_id") != F.col("bronze_id"), "updated")
-        .otherwise("unchanged")
+        *ROUTE_MONTH, version.alias("previous"), F.col("delay_rate").alias("previous_delay_rate")
     )
+    silver.upsert(clean_reports(landed), ROUTE_MONTH, [version])
+    outcome = F.when(previous.isNull(), "inserted").when(previous != version, "updated").otherwise("unchanged")
     merged = silver.read().join(before, ROUTE_MONTH, "left").withColumn("outcome", outcome)
     return merged.select(
         *ROUTE_MONTH, "arr_flights", "arr_del15", "delay_rate", "bronze_id", "outcome", "previous_delay_rate"

@@ -39,6 +39,8 @@ class TreeSettings:
 
     Spark's trees have no penalty on leaf values. Instead a leaf needs `min_leaf_rows`, and a split
     must gain `split_evidence` times what one picked at random would gain on the training set.
+    With `stop_early`, boosting ends at the first tree that doesn't help on a tenth of the training
+    rows, which it holds back for that.
     """
 
     trees: int = 600
@@ -49,6 +51,7 @@ class TreeSettings:
     seed: int = 42
     min_leaf_rows: int = 20
     split_evidence: float = 8.0
+    stop_early: bool = False
 
     def shared_params(self) -> dict:
         return {
@@ -65,6 +68,7 @@ class TreeSettings:
             "stepSize": self.learning_rate,
             "featureSubsetStrategy": str(float(self.feature_share)),
             "minInfoGain": self.split_evidence * chance_gain,
+            **({"validationIndicatorCol": "held_back", "validationTol": 1e-5} if self.stop_early else {}),
         }
 
 
@@ -150,7 +154,8 @@ def fit(data: TrainingData, backend: str, settings: TreeSettings) -> Predictor:
     # Subsampling goes by position, so a fixed order makes a rerun or a retried task draw the same rows.
     ordered = train.repartition(tasks, *ROUTE_MONTH).sortWithinPartitions(*ROUTE_MONTH)
     features = array_to_vector(feature_values(data.medians)).alias("features")
-    vectors = materialize(ordered.select("label", "weight", features))
+    held_back = (F.xxhash64(*ROUTE_MONTH) % 10 == 0).alias("held_back")
+    vectors = materialize(ordered.select("label", "weight", features, held_back))
 
     started = time.monotonic()
     model = BACKENDS[backend].estimator(settings, variance / size).setWeightCol("weight").fit(vectors)

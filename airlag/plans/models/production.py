@@ -42,18 +42,16 @@ def _runs_folder(spark: SparkSession, data_dir: str) -> str:
     return session_runs(spark, "production", table_path(data_dir, "flights"))
 
 
-def _train(spark: SparkSession, data_dir: str) -> TrainedClassifier:
-    return train_on_gold(gold_ml_features(spark, data_dir), _runs_folder(spark, data_dir))
-
-
 def production_run(spark: SparkSession, data_dir: str) -> SavedRun:
     """This application's saved production model for a data folder, trained now if there is none."""
-    return load_or_train(spark, _runs_folder(spark, data_dir), lambda: _train(spark, data_dir).run)
+    runs = _runs_folder(spark, data_dir)
+    return load_or_train(spark, runs, lambda: train_on_gold(gold_ml_features(spark, data_dir), runs).run)
 
 
 def train_production_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a production model; returns every example with its split and its score."""
-    return _train(spark, data_dir).scored.withColumnsRenamed({"airport": "origin_airport", "label": "is_delayed"})
+    trained = train_on_gold(gold_ml_features(spark, data_dir), _runs_folder(spark, data_dir))
+    return trained.scored.withColumnsRenamed({"airport": "origin_airport", "label": "is_delayed"})
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

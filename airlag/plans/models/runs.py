@@ -6,9 +6,11 @@ from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airlag.plans.models.learners import BACKENDS, Predictor
 from airlag.sources import files
+from airlag.sources.datasets import read_path
 from airlag.sources.workspace import shared_folder
 
 METRICS_FILE = "metrics.json"
@@ -79,8 +81,12 @@ def load_run(spark: SparkSession, path: str) -> SavedRun:
 
 
 def session_runs(spark: SparkSession, model: str, source: str) -> str:
-    """Where the named queries of this Spark application keep the runs of `model` trained on `source`."""
-    return f"{shared_folder(spark)}/{model}-runs-{files.fingerprint(spark, source)}"
+    """Where the named queries of this Spark application keep the runs of `model` trained on `source`.
+
+    The folder is named after a checksum of the table, so a model is never used with changed data.
+    """
+    checksum = read_path(spark, source).agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0]
+    return f"{shared_folder(spark)}/{model}-runs_{checksum}"
 
 
 def load_or_train(spark: SparkSession, runs: str, train: Callable[[], SavedRun]) -> SavedRun:

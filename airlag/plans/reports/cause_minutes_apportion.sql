@@ -1,6 +1,7 @@
 WITH reported AS (
     SELECT row_id, coalesce(arr_delay, 0) AS arr_delay,
-        [coalesce(m, 0) FOR m IN [carrier_delay, weather_delay, nas_delay, security_delay, late_aircraft_delay]] AS causes
+        [coalesce(m, 0) FOR m IN [carrier_delay, weather_delay, nas_delay, security_delay, late_aircraft_delay]]
+            AS causes
     FROM flights
 ),
 rounded AS (

@@ -1,5 +1,8 @@
 WITH cells AS (
-    FROM (SELECT COLUMNS('^(year|month|arr_.*|.*_ct|.*_delay)$')::DOUBLE AS "\0" FROM flights RIGHT JOIN range(1) ON true)
+    FROM (
+        SELECT COLUMNS('^(year|month|arr_.*|.*_ct|.*_delay)$')::DOUBLE AS "\0" FROM flights
+        UNION ALL BY NAME SELECT NULL AS year
+    )
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 ),
 usable AS (SELECT column_name, CASE WHEN isfinite(cell) THEN cell END AS value FROM cells)

@@ -4,7 +4,8 @@ parties AS (
         sum(arr_delay) AS minutes, sum(arr_del15) AS late, sum(arr_flights) AS arrivals
     FROM delayed GROUP BY ALL
     UNION ALL
-    SELECT 'airport', coalesce(airport, ''), coalesce(airport_name, ''), sum(arr_delay), sum(arr_del15), sum(arr_flights)
+    SELECT 'airport', coalesce(airport, ''), coalesce(airport_name, ''),
+        sum(arr_delay), sum(arr_del15), sum(arr_flights)
     FROM delayed GROUP BY ALL
     UNION ALL
     SELECT 'all', '', '', sum(arr_delay), sum(arr_del15), sum(arr_flights) FROM delayed

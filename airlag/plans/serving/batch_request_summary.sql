@@ -9,7 +9,8 @@ WITH judged AS (
 SELECT batch_id, count(*) AS total, count(*) - count(reason) AS successful, count(reason) AS failed,
     count(*) FILTER (reason = 'invalid') AS invalid, count(*) FILTER (reason = 'no_features') AS unresolved,
     coalesce(
-        list(struct_pack(item_index, request_id, reason) ORDER BY item_index, request_id) FILTER (reason IS NOT NULL), []
+        list(struct_pack(item_index, request_id, reason) ORDER BY item_index, request_id) FILTER (reason IS NOT NULL),
+        []
     ) AS errors
 FROM judged
 GROUP BY batch_id

@@ -7,12 +7,14 @@ from airlag.functions.calendar import period
 from airlag.operators.lookup import join_lookup
 from airlag.operators.ranking import top_per_group
 from airlag.plans.medallion.gold_ml import read_gold_features
-from airlag.plans.medallion.silver import yearly_table
 from airlag.schema import LAG_FEATURES, MODEL_FEATURES, ORIGIN_MONTH, ROUTE_MONTH, YEAR_MONTH, require_columns
 from airlag.sources.datasets import read_path
+from airlag.sources.tables import VersionedTable
 from airlag.sources.workspace import materialize, scratch_folder
 
 STORED_FEATURES = [*MODEL_FEATURES, "delay_rate", "is_delayed"]
+# The longest list of airports that is pushed down to the store's files.
+MAX_INDEXED_AIRPORTS = 1000
 # Rates further apart than this count as different.
 RATE_TOLERANCE = 1e-6
 # The most documents that one history request returns.
@@ -38,9 +40,18 @@ def read_feature_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_store(gold: DataFrame, target: str) -> DataFrame:
-    """Replace the store's content by the documents of `gold`, stamped with the time of publication."""
+    """Replace the store's content by the documents of `gold`, stamped with the time of publication.
+
+    They are sorted by airport, which makes the statistics of the Parquet files an index on it.
+    """
     documents = feature_documents(gold).withColumn("created_at", F.current_timestamp())
-    return yearly_table(gold.sparkSession, target).replace(documents)
+    return VersionedTable(gold.sparkSession, target).replace(documents.orderBy("airport", "carrier", *YEAR_MONTH))
+
+
+def narrowed_to(store: DataFrame, requests: DataFrame) -> DataFrame:
+    """The store, limited to the requests' airports if those are few enough to skip its other files."""
+    airports = [row[0] for row in requests.select("airport").distinct().take(MAX_INDEXED_AIRPORTS + 1)]
+    return store.where(F.col("airport").isin(airports)) if len(airports) <= MAX_INDEXED_AIRPORTS else store
 
 
 def publish_features(spark: SparkSession, source: str, target: str) -> DataFrame:

@@ -10,7 +10,7 @@ from airlag.functions.risk import risk_category
 from airlag.plans.models.production import production_run
 from airlag.plans.models.runs import SavedRun, load_run
 from airlag.plans.serving.feature_lookup import hand_out, resolve_features
-from airlag.plans.serving.feature_store import feature_store_publish
+from airlag.plans.serving.feature_store import feature_store_publish, narrowed_to
 from airlag.plans.serving.prediction_log import ANSWER_COLUMNS, log_table
 from airlag.plans.serving.requests import is_valid_request, request_errors
 from airlag.schema import MODEL_FEATURES, ROUTE_MONTH, require_columns
@@ -43,7 +43,8 @@ class PredictionService:
     def answer(self, requests: DataFrame) -> DataFrame:
         """Each request with its `status` and, if it is valid, its prediction and the features behind it."""
         probability = F.col("probability")
-        scored = self.run.predictor.score(resolve_features(requests.where(is_valid_request()), self.store))
+        valid = requests.where(is_valid_request())
+        scored = self.run.predictor.score(resolve_features(valid, narrowed_to(self.store, valid)))
         answers = scored.select(
             *ROUTE_MONTH,
             "lookup_method",
@@ -66,7 +67,7 @@ class PredictionService:
             "request_id", *ROUTE_MONTH, "invalid_fields", "requested_at", "day"
         )
         for table, rows in ((self.log, entries), (self.failed, failures)):
-            table.append(not_yet_stored(rows, table, ["request_id"], prune_by=["day", "requested_at"]))
+            table.append(not_yet_stored(rows, table, ["request_id"], rising="requested_at"))
         return answered.select(*RESPONSE_COLUMNS)
 
 

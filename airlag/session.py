@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM doesn't compile longer methods, and wide rows easily generate them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streams run the same plans in every micro-batch, so their generated code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

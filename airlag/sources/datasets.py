@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from airlag.sources import files
 from airlag.sources.tables import VersionedTable
 
+BATCH_BYTES_SETTING = "spark.airlag.maxBatchBytes"
+DEFAULT_BATCH_BYTES = 1024**4
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table `name`: a Parquet file or a folder of them."""
@@ -21,11 +24,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_path(spark, table_path(data_dir, name))
 
 
-def stream_path(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files at `path`, oldest first, including those that appear later."""
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def batch_bytes(spark: SparkSession) -> int:
+    """The most input that a micro-batch takes, so that a large backlog is committed in steps."""
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
+
+
+def stream_path(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Stream the Parquet files at `path`, including later ones. Without a `schema`, one must exist already."""
+    reader = spark.readStream.schema(schema or spark.read.parquet(path).schema)
+    reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, but not the name of one file.
         path = f"{path[:-1]}[{path[-1]}]"

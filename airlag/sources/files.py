@@ -1,6 +1,5 @@
 """Small files and folder listings on any file system that Spark can reach."""
 
-import hashlib
 import json
 import re
 from typing import Any
@@ -66,11 +65,3 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
     finally:
         stream.close()
     publish(spark, draft, path)
-
-
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """A short name for the present state of a file or folder: its place, size and time of change."""
-    system, location = _locate(spark, path)
-    status = system.getFileStatus(location)
-    state = f"{status.getPath()} {system.getContentSummary(location).getLength()} {status.getModificationTime()}"
-    return hashlib.sha256(state.encode()).hexdigest()[:16]

@@ -1,11 +1,14 @@
-"""The log of delay reports: `shard`, `shard_offset`, `message_key`, `payload` and `sent_at`."""
+"""The log of delay reports, as a stream. A message is identified by its shard and its offset there."""
 
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlag.sources.datasets import stream_path
+from airlag.sources.datasets import batch_bytes, stream_path
+
+MESSAGE_SCHEMA = "shard int, shard_offset bigint, message_key string, payload binary, sent_at timestamp"
+_TYPICAL_MESSAGE_BYTES = 1024
 
 
 def kafka_options(address: str) -> dict[str, str]:
@@ -27,5 +30,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 def stream_messages(spark: SparkSession, source: str) -> DataFrame:
     """Stream the log from a Kafka topic (needs Spark's Kafka connector) or from Parquet files."""
     if source.startswith("kafka://"):
-        return from_kafka_records(spark.readStream.format("kafka").options(**kafka_options(source)).load())
-    return stream_path(spark, source)
+        batch_size = max(batch_bytes(spark) // _TYPICAL_MESSAGE_BYTES, 1)
+        reader = spark.readStream.format("kafka").options(**kafka_options(source), maxOffsetsPerTrigger=batch_size)
+        return from_kafka_records(reader.load())
+    return stream_path(spark, source, MESSAGE_SCHEMA)

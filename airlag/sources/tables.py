@@ -1,4 +1,7 @@
-"""Stored Parquet tables that stay readable when a write fails. Nothing here deletes a file."""
+"""Stored Parquet tables that stay readable when a write fails. Nothing here deletes a file.
+
+Partition values must be numbers, dates or plain words, which Spark spells unchanged in folder names.
+"""
 
 from bisect import bisect_left
 from collections.abc import Sequence
@@ -17,6 +20,16 @@ from airlag.sources.workspace import computed_once
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def _partition_folders(column: str, values: Sequence) -> tuple[str, ...]:
+    return tuple(f"{column}={_NULL_PARTITION if value is None else value}" for value in values)
+
+
+def _read_parquet(spark: SparkSession, root: str, folders: Sequence[str], schema: StructType | str) -> DataFrame:
+    """Without any `folders` this is an empty table, and `root` need not exist."""
+    options = {"basePath": root} if folders else {}
+    return spark.read.schema(schema).options(**options).parquet(*(f"{root}/{folder}" for folder in folders))
+
+
 def _write_parquet(rows: DataFrame, folder: str, partition_by: str | None, mode: str = "error") -> None:
     """Rebalancing yields few files per partition and still splits a large one over many tasks."""
     if partition_by is None:
@@ -39,15 +52,19 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """The rows so far; none if nothing has been written."""
-        return self.spark.read.schema(self.schema).parquet(*([self.path] if self.exists() else []))
+        return self.spark.read.schema(self.schema).parquet(self.path) if self.exists() else self.read_partitions([])
+
+    def read_partitions(self, values: Sequence) -> DataFrame:
+        present = [value for value in values if self.has_partition(value)]
+        return _read_parquet(self.spark, self.path, _partition_folders(self.partition_by, present), self.schema)
 
     def append(self, rows: DataFrame) -> None:
         _write_parquet(rows, self.path, self.partition_by, mode="append")
 
-    def has_partition(self, value: str) -> bool:
+    def has_partition(self, value: str | int) -> bool:
         return files.exists(self.spark, f"{self.path}/{self.partition_by}={value}")
 
-    def add_partition(self, rows: DataFrame, value: str) -> None:
+    def add_partition(self, rows: DataFrame, value: str | int) -> None:
         """Add `rows` as one new partition, which appears whole or not at all."""
         draft = f"{self.path}/_draft-{uuid4().hex}"
         rows.write.parquet(draft)
@@ -59,14 +76,16 @@ class VersionedTable:
     """A Parquet table that can be replaced or merged into while others read it.
 
     Each change goes to a new folder. A small version file, written last, then names the folders
-    that make up the table. Partition values must be numbers, dates or plain words. One writer at
-    a time may change a table.
+    that make up the table. One writer at a time may change a table.
     """
 
     spark: SparkSession
     path: str
     partition_by: str | None = None
 
+    def exists(self) -> bool:
+        return files.exists(self.spark, self._version_file(1))
+
     def version(self) -> int:
         """The number of changes so far. A stream makes many, so they are bisected rather than listed."""
 
@@ -78,15 +97,20 @@ class VersionedTable:
             beyond *= 2
         return bisect_left(range(1, beyond), True, key=is_absent)
 
-    def exists(self) -> bool:
-        return files.exists(self.spark, self._version_file(1))
-
     def read(self) -> DataFrame:
         """The table as it is now; later changes don't alter the returned frame."""
-        version = self._current()
-        schema = StructType.fromJson(version["schema"])
-        folders = [f"{self.path}/{folder}" for folder in version["folders"]]
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
+        return self.read_partitions(None)
+
+    def read_partitions(self, values: Sequence | None) -> DataFrame:
+        current = self._current()
+        schema, folders = StructType.fromJson(current["schema"]), current["folders"]
+        if values is not None:
+            folders = [folder for folder in folders if folder.endswith(_partition_folders(self.partition_by, values))]
+        return _read_parquet(self.spark, self.path, folders, schema).select(*schema.names)
+
+    def partitions_of(self, rows: DataFrame) -> list:
+        """The partition values that occur in `rows`."""
+        return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
@@ -96,20 +120,11 @@ class VersionedTable:
     def append(self, rows: DataFrame) -> None:
         self._commit(rows, kept=self._folders())
 
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The partition values that occur in `rows`."""
-        return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
-
-    def read_partitions(self, values: Sequence) -> DataFrame:
-        column = F.col(self.partition_by)
-        return self.read().where(column.isin(*values) | (column.isNull() & F.lit(None in values)))
-
     def replace_partitions(self, rows: DataFrame, values: Sequence) -> None:
         """Make `rows` the whole content of the given partitions; the others are not rewritten."""
-        if not values and self.exists():
-            return
-        names = tuple(f"/{self.partition_by}={_NULL_PARTITION if value is None else value}" for value in values)
-        self._commit(rows, kept=[folder for folder in self._folders() if not folder.endswith(names)])
+        if values or not self.exists():
+            replaced = _partition_folders(self.partition_by, values)
+            self._commit(rows, kept=[folder for folder in self._folders() if not folder.endswith(replaced)])
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], version: Sequence[str | Column] = ()) -> None:
         """Merge `rows` by key. The greatest `version` wins, and on a tie the incoming row.
@@ -148,22 +163,20 @@ class VersionedTable:
         number = self.version() + 1
         write = f"write=v{number}-{uuid4().hex[:8]}"
         _write_parquet(rows, f"{self.path}/{write}", self.partition_by)
-        version = {"schema": rows.schema.jsonValue(), "folders": kept + self._folders_of(write)}
-        files.write_json(self.spark, self._version_file(number), version)
+        content = {"schema": rows.schema.jsonValue(), "folders": kept + self._folders_of(write)}
+        files.write_json(self.spark, self._version_file(number), content)
 
 
-def not_yet_stored(
-    rows: DataFrame, table: AppendTable | VersionedTable, keys: Sequence[str], prune_by: Sequence[str]
-) -> DataFrame:
+def not_yet_stored(rows: DataFrame, table: AppendTable | VersionedTable, keys: Sequence[str], rising: str) -> DataFrame:
     """The `rows` whose key the table lacks; appending only these makes a retry harmless.
 
-    `prune_by` names non-null columns on which all copies of a row agree. Only stored rows within
-    the incoming range of these are read, so a small batch doesn't scan the whole table.
+    A small batch doesn't scan the whole table: only its own partitions are read, if it names them,
+    and in those only its range of the column `rising`. Copies of a row must agree on both, and
+    neither may be null.
     """
     if not table.exists():
         return rows
-    stored = table.read()
-    ranges = rows.agg(*(F.array(F.min(name), F.max(name)) for name in prune_by)).first()
-    for name, (low, high) in zip(prune_by, ranges):
-        stored = stored.where(F.col(name).between(low, high))
-    return rows.join(stored, list(keys), "left_anti").select(*rows.columns)
+    partitions = [F.collect_set(table.partition_by)] if table.partition_by in rows.columns else []
+    low, high, *named = rows.agg(F.min(rising), F.max(rising), *partitions).first()
+    stored = table.read_partitions(*named) if named else table.read()
+    return rows.join(stored.where(F.col(rising).between(low, high)), list(keys), "left_anti").select(*rows.columns)

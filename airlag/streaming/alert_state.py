@@ -31,10 +31,10 @@ def _before_any_call(alerts: DataFrame) -> DataFrame:
 
 def _new_calls(batch: DataFrame, number: int, ledger: AppendTable) -> DataFrame:
     """The calls that first came in this batch. The ledger gives the same answer if it is replayed."""
-    if not ledger.has_partition(str(number)):
-        fresh = not_yet_stored(status_calls(batch).distinct(), ledger, ["call_id"], prune_by=["call_id"])
-        ledger.add_partition(fresh, str(number))
-    return ledger.read().where(F.col("batch") == number)
+    if not ledger.has_partition(number):
+        fresh = not_yet_stored(status_calls(batch).distinct(), ledger, ["call_id"], rising="call_id")
+        ledger.add_partition(fresh, number)
+    return ledger.read_partitions([number])
 
 
 def _earliest(call_type: str) -> Column:

@@ -44,7 +44,7 @@ def store_messages(deliveries: DataFrame, landing: AppendTable, quarantine: Appe
     with computed_once(once_per_message(parse_messages(deliveries))) as parsed:
         reports = as_landed(accepted(parsed), row_id, landed_at=F.col("sent_at"))
         for table, rows in ((landing, reports), (quarantine, rejected(parsed))):
-            table.append(not_yet_stored(rows.withColumn("load", load), table, MESSAGE_KEY, ["load", "shard_offset"]))
+            table.append(not_yet_stored(rows.withColumn("load", load), table, MESSAGE_KEY, rising="shard_offset"))
 
 
 def ingest_messages(

@@ -114,21 +114,23 @@ class OddTables:
         for upload, header in enumerate(headers):
             texts = [header, *(",".join(self.chance.choices(cells, k=self.pick(0, 3, 8, 12))) for _ in range(60))]
             numbered = ((number, text) for number, text in enumerate(texts, 1) if text is not None)
-            lines += [{"upload_id": upload, "file_name": "a.csv", "line_no": n, "line_text": text} for n, text in numbered]
+            lines += [{"upload_id": upload, "file_name": "a", "line_no": n, "line_text": text} for n, text in numbered]
         return lines
 
     def payload(self) -> bytes | None:
         record = {**self.cells(), **self.route_month(), "id": self.pick("given", "", 17, None)}
         record["arr_delay"] = self.pick(15, 2.75, -3, 10**12, True, [1], {"a": 1})
-        printed = [{self.pick("{", " } "): f" {json.dumps(name)} : {json.dumps(value)}"} for name, value in record.items()]
+        lines = (f" {json.dumps(name)} : {json.dumps(value)}" for name, value in record.items())
+        printed = [{self.pick("{", " } "): line} for line in lines]
         text = json.dumps(record).encode()
         mangled = json.dumps([*printed, "a:b", 3, {"{": {"a": "b"}}, {"x": "a:b"}, {"{": ":b"}, printed[0]]).encode()
         broken = [None, b"", b"\xff{}", b"[]", b"{}", b'[{"{": "}"}]', b"42", b"null", text[:-9], text + b" x"]
         return self.pick(*[text] * 20, text[:-1] + b', "month": 5}', *[mangled] * 8, *broken)
 
     def delay_messages(self) -> list[dict]:
+        times = [at(1.3 * step) for step in range(70)]
         rows = [
-            {"shard": shard, "shard_offset": offset, "payload": self.payload(), "sent_at": at(self.pick(*range(70)) * 1.3)}
+            {"shard": shard, "shard_offset": offset, "payload": self.payload(), "sent_at": self.pick(*times)}
             for shard, offset in product(range(3), [*range(120), 32_767, 32_768, 32_769, 2**40])
         ]
         return rows + self.chance.choices(rows[:20], k=150)
@@ -150,9 +152,12 @@ class OddTables:
 
     def daily_flights(self) -> list[dict]:
         days = [date(2020, 1, 1), date(2020, 1, 31), date(2020, 2, 29), date(2021, 1, 31), None]
-        counts = [0, 4, None]
         return [
-            {**self.route_month(), "flight_date": self.pick(*days), "arr_flights": self.pick(*counts), "arr_del15": None}
+            {
+                **self.route_month(),
+                "flight_date": self.pick(*days),
+                **{name: self.pick(0, 4, None) for name in ("arr_flights", "arr_del15")},
+            }
             for _ in range(400)
         ]
 
@@ -182,7 +187,8 @@ class OddTables:
             return self.pick(on_grid, on_grid, math.nextafter(on_grid, 1), self.chance.random(), math.nan, -0.1, None)
 
         runs, splits = ["1_2_big"] * 3 + ["1_3_two_words", "plain", "3_4_"], ["train", "val", "val", "test"]
-        rows = [(self.pick(*runs), self.pick(*splits), self.pick(0, 0, 1, 1, 2, None), probability()) for _ in range(3000)]
+        labels = [0, 0, 1, 1, 2, None]
+        rows = [(self.pick(*runs), self.pick(*splits), self.pick(*labels), probability()) for _ in range(3000)]
         rows += [("one_class", "val", 1, 0.005), ("one_class", "val", 1, 0.005), ("unusable", "test", None, 0.5)]
         return [dict(zip(("run_id", "split", "label", "probability"), row)) for row in rows]
 

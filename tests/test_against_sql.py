@@ -1,30 +1,39 @@
 """Every named query returns what its plain-SQL statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from airlag import portable_sql
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.conftest import configured
+from tests.conftest import LARGE_TABLE_SETTINGS, configured
 from tests.made_up import OddTables, write_tables
 from tests.named_queries import queries_with_sql
 
 QUERIES = queries_with_sql()
+# The odd tables also take the plans meant for large ones, and an awkward time zone.
+SETTINGS = {"odd": {**LARGE_TABLE_SETTINGS, "spark.sql.session.timeZone": "Asia/Kathmandu"}}
 
 
-@pytest.fixture(scope="module")
-def odd_dir(tmp_path_factory, sample_dir):
-    return write_tables(tmp_path_factory.mktemp("odd"), sample_dir, OddTables(seed=1))
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def comparisons(request, spark, sample_dir, tmp_path_factory):
+    """The selected comparisons on one set of tables. They run side by side, as each leaves most cores idle."""
+    tables, data_dir = request.param, sample_dir
+    if tables != "sample":
+        rows = OddTables(seed=1) if tables == "odd" else None
+        data_dir = write_tables(tmp_path_factory.mktemp(tables), sample_dir, rows)
 
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, data_dir), portable_sql.load(name), data_dir)
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), portable_sql.load(name), sample_dir)
+    selected = {item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames}
+    with configured(spark, SETTINGS.get(tables, {})), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in sorted(selected)}
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_odd_rows_with_the_plans_for_large_tables(spark, odd_dir, as_if_large, name):
-    with configured(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
-        assert_matches_sql(QUERIES[name](spark, odd_dir), portable_sql.load(name), odd_dir)
+def test_query(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("other", [[(1, 0.5001)], [(2, 0.5)], [(1, None)], [(1.0, 0.5)], [(1, 0.5)] * 2, []])

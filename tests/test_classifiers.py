@@ -2,6 +2,7 @@
 
 import csv
 import json
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -25,7 +26,7 @@ from airlag.sources.workspace import materialize
 from airlag.streaming.predictions import serve_requests
 from tests.comparison import assert_same_rows
 from tests.made_up import REQUEST_SCHEMA, at, flights, frame, predictable_reports
-from tests.test_streaming import run_interrupted
+from tests.restarts import run_interrupted
 
 SMALL = TreeSettings(trees=8, depth=3, learning_rate=0.3)
 ODD_REPORTS = [
@@ -108,6 +109,12 @@ def test_training_is_repeatable_however_the_input_is_partitioned(production, gol
     assert_same_rows(train_on_gold(gold.repartition(5), str(tmp_path), SMALL).scored, production.scored)
 
 
+def test_boosting_can_stop_once_trees_no_longer_help(gold, tmp_path):
+    run = train_on_gold(gold, str(tmp_path), replace(SMALL, trees=600, stop_early=True)).run
+    assert run.predictor.model.getNumTrees < 60
+    assert run.details["splits"]["test"]["roc_auc"] > 0.85
+
+
 def test_importances_are_shares_led_by_a_lag_feature(spark, production):
     ranked = ranked_importances(spark, production.run).toPandas()
     assert sorted(ranked.feature) == sorted(MODEL_FEATURES) and ranked.feature[0] in LAG_FEATURES
@@ -137,7 +144,8 @@ def test_an_interrupted_stream_gives_the_answers_of_a_bulk_run(spark, production
     run_interrupted(requests_file, source, lambda: serve_requests(spark, str(source), *model, f"{tmp_path}/stream"))
     predict(spark, requests_file, *model, f"{tmp_path}/bulk")
     for table in ("log", "failed"):
-        assert_same_rows(*(read_path(spark, f"{tmp_path}/{job}/{table}").drop("logged_at") for job in ("stream", "bulk")))
+        streamed, bulk = (read_path(spark, f"{tmp_path}/{job}/{table}") for job in ("stream", "bulk"))
+        assert_same_rows(streamed.drop("logged_at"), bulk.drop("logged_at"))
 
 
 def test_serving_needs_a_production_run(spark, production, alert_model, requests_file, folder, tmp_path):

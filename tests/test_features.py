@@ -71,7 +71,8 @@ def test_a_training_set_refuses_leaks_and_unknown_weightings(history):
 
 
 def test_medians_come_from_train_rows_and_are_saved(spark, tmp_path):
-    rows = frame(spark, [("train", 1.0), ("train", 2.0), ("val", 90.0), ("test", None)], "split string, pair_lag1 double")
+    values = [("train", 1.0), ("train", 2.0), ("val", 90.0), ("test", None)]
+    rows = frame(spark, values, "split string, pair_lag1 double")
     rows = rows.withColumns({name: F.lit(None).cast("double") for name in LAG_FEATURES[1:]})
     filled = impute_lags(rows, f"{tmp_path}/medians.json").where("split = 'test'")
     assert_same_rows(filled.select("pair_lag1", "carrier_lag1", "imputed"), [(1.5, None, 1)])

@@ -33,7 +33,8 @@ def test_only_decimals_and_infinity_are_numbers(spark, ansi):
     numbers = {"92.00": 92, "\xa0-.5\t": -0.5, "5.": 5, "+2E1": 20, "1e999": math.inf, "-INFINITY": -math.inf}
     others = [None, "", ".", "1.2.3", "nan", "1,204", "1d", "2f", "0x1p3", "1_0", "1 2", "\x005", "\u0663", "infinit"]
     with configured(spark, {"spark.sql.ansi.enabled": ansi}):
-        assert evaluate(spark, parse_number, [*numbers, *others], "string") == [*numbers.values(), *[None] * len(others)]
+        assert evaluate(spark, parse_number, numbers, "string") == list(numbers.values())
+        assert evaluate(spark, parse_number, others, "string") == [None] * len(others)
         assert evaluate(spark, exact_int, [3.0, -3.0, 3.5, 2.0**31, math.inf], "double") == [3, -3, None, None, None]
 
 

@@ -45,8 +45,9 @@ def test_a_delivery_is_coerced_counted_and_loaded_once(spark, raw):
     load = load_history(spark, f"{raw}/history.csv", f"{raw}/landing")
     assert (load.processed, load.loaded, load.skipped) == (4, 3, 1)
     assert (load.before["rows"], load.after) == (0, {"rows": 3, "min_year": 2020, "max_year": 2021})
+    landed = landing_table(spark, f"{raw}/landing").read()
     assert_same_rows(
-        landing_table(spark, f"{raw}/landing").read().select("id", "airport_name", "arr_flights", "arr_del15", "nas_ct"),
+        landed.select("id", "airport_name", "arr_flights", "arr_del15", "nas_ct"),
         [
             ("202001AAHUB", 'Hub, "Old"\nField', 92, 5, math.inf),
             ("2021255AAHUB", "", 4_294_967_295, 0, 0.0),

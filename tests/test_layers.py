@@ -36,6 +36,12 @@ def test_merging_equals_rebuilding_and_can_be_repeated(spark, tmp_path):
     assert_same_rows(silver.read(), clean_reports(landed))
 
 
+def test_a_resent_delivery_updates_although_its_rows_have_the_same_ids(spark, tmp_path):
+    silver = yearly_table(spark, str(tmp_path))
+    silver.replace(clean_reports(flights(spark, [{}])))
+    assert merge_into_silver(flights(spark, [{"ingestion_timestamp": at(60)}]), silver).first().outcome == "updated"
+
+
 def test_a_refresh_can_stop_after_silver_and_be_run_again(spark, tmp_path):
     source, target = f"{tmp_path}/landing", tmp_path / "layers"
     flights(spark, [{}, {}, {"year": 2021}, {"month": 13}]).write.parquet(source)

@@ -12,10 +12,12 @@ from airlag.plans.reports.adjustments import calibrated_counts, cause_minutes_ap
 from airlag.plans.reports.cost import delay_cost_report
 from airlag.plans.reports.delay_patterns import yearly_delay_trend
 from airlag.plans.reports.forecast_alerts import alert_level_distribution
+from airlag.plans.serving.feature_store import feature_store_publish, narrowed_to
 from airlag.plans.serving.prediction_log import logged_feature_vectors
 from airlag.sources.datasets import read_table
 from airlag.streaming.silver import silver_candidates
 from tests.conftest import configured
+from tests.made_up import frame
 
 
 def final_plan(result) -> str:
@@ -56,5 +58,11 @@ def test_row_by_row_jobs_do_not_shuffle(spark, sample_dir, query):
     assert "Exchange" not in final_plan(query(spark, sample_dir))
 
 
+def test_a_few_requests_read_only_their_airports_from_the_store(spark, sample_dir):
+    requests = frame(spark, [("AAA",), ("BBB",), ("AAA",)], "airport string")
+    plan = final_plan(narrowed_to(feature_store_publish(spark, sample_dir), requests))
+    assert "PushedFilters: [In(airport, [AAA,BBB])]" in plan
+
+
 def test_a_payload_is_decoded_once(spark, sample_dir):
     assert final_plan(silver_candidates(read_table(spark, sample_dir, "delay_messages"))).count("decode_payloads") == 1

@@ -52,7 +52,7 @@ def test_partitions_and_tables_can_be_emptied(table):
 
 def test_appending_what_is_not_yet_stored_can_be_repeated(spark, table):
     for _ in range(2):
-        table.append(not_yet_stored(frame(spark, [STORED[0], ("e", 1, 2020)], SCHEMA), table, ["key"], ["year"]))
+        table.append(not_yet_stored(frame(spark, [STORED[0], ("e", 1, 2020)], SCHEMA), table, ["key"], "version"))
     assert_same_rows(table.read(), [*STORED, ("e", 1, 2020)])
 
 
@@ -82,7 +82,8 @@ def test_csv_cells_survive_a_round_trip(spark, tmp_path):
 def test_csv_columns_are_matched_by_name_in_each_file(spark, tmp_path):
     (tmp_path / "one.csv").write_text("\ufeffcode,city\r\nA,code town\r\n", newline="")
     (tmp_path / "two [b].csv").write_text("note,city,code\nnew,Bay,B\n")
-    assert_same_rows(read_csv(spark, str(tmp_path), ["code"]).select("code", "city"), [("A", "code town"), ("B", "Bay")])
+    cells = read_csv(spark, str(tmp_path), ["code"])
+    assert_same_rows(cells.select("code", "city"), [("A", "code town"), ("B", "Bay")])
     (tmp_path / "three.csv").write_text("city\nCove\n")
     with pytest.raises(SchemaError, match="three.csv lacks required columns: code"):
         read_csv(spark, str(tmp_path), ["code"])
@@ -91,7 +92,8 @@ def test_csv_columns_are_matched_by_name_in_each_file(spark, tmp_path):
 def test_kafka_records_become_messages(spark):
     options = kafka_options("kafka://one:9092,two:9092/delays")
     assert list(options.values()) == ["one:9092,two:9092", "delays", "earliest"]
-    records = frame(spark, [(b"k", b"{}", 2, 7, at())], "key binary, value binary, partition int, offset long, timestamp timestamp")
+    schema = "key binary, value binary, partition int, offset long, timestamp timestamp"
+    records = frame(spark, [(b"k", b"{}", 2, 7, at())], schema)
     assert_same_rows(from_kafka_records(records), [(2, 7, "k", b"{}", at())])
 
 

@@ -1,23 +1,27 @@
 """Streams that are fed in shuffled parts, stopped, and made to replay a batch end like one clean run."""
 
-import random
-from pathlib import Path
-
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
-from pyspark.sql.streaming import DataStreamWriter
 
 from airlag import portable_sql
 from airlag.plans.medallion.silver import clean_reports
 from airlag.schema import ROUTE_MONTH
-from airlag.sources.datasets import read_path
+from airlag.sources.datasets import BATCH_BYTES_SETTING, read_path
+from airlag.sources.tables import VersionedTable
 from airlag.streaming.alert_state import maintain_alerts
 from airlag.streaming.ingest import ingest_messages
 from airlag.streaming.silver import maintain_silver
 from airlag.streaming.views import VIEWS, publish_view
 from tests.comparison import assert_same_rows, run_sql
+from tests.conftest import configured
 from tests.made_up import OddTables, write_tables
+from tests.restarts import run_interrupted
+
+VIEW_INPUTS = {
+    **dict.fromkeys(["headline", "monthly-volume", "busiest-carriers", "yearly-coverage"], "flights"),
+    **dict.fromkeys(["throughput", "last-hour", "health"], "delay_messages"),
+    "ranking-quality": "model_scores",
+}
 
 
 @pytest.fixture(scope="module")
@@ -25,30 +29,6 @@ def odd_dir(tmp_path_factory, sample_dir):
     return write_tables(tmp_path_factory.mktemp("odd"), sample_dir, OddTables(seed=2))
 
 
-def run_interrupted(table: str, source: Path, start) -> None:
-    """Deliver `table` to `source` in two parts. The job crashes after storing the second, and is restarted."""
-    rows = pq.read_table(table)
-    order = random.Random(4).sample(range(len(rows)), len(rows))
-    source.mkdir()
-    pq.write_table(rows.take(order[::2]), source / "first.parquet")
-    start().awaitTermination()
-    pq.write_table(rows.take(order[1::2]), source / "second.parquet")
-
-    for_each_batch = DataStreamWriter.foreachBatch
-
-    def crashing(writer, sink):
-        def store_and_crash(batch, number):
-            sink(batch, number)
-            raise RuntimeError("lost before the commit")
-
-        return for_each_batch(writer, store_and_crash)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="lost before the commit"):
-        patch.setattr(DataStreamWriter, "foreachBatch", crashing)
-        start().awaitTermination()
-    start().awaitTermination()
-
-
 def assert_stored_as_stated(spark, path, name, data_dir):
     columns, expected = run_sql(portable_sql.load(name), data_dir)
     assert_same_rows(read_path(spark, path).select(*columns), expected)
@@ -65,6 +45,9 @@ def test_ingest(spark, odd_dir, tmp_path):
     _, streamed = run_sql(f"SELECT {', '.join(columns)} FROM ({portable_sql.load('stream_silver_upsert')})", odd_dir)
     assert_same_rows(clean_reports(read_path(spark, landing)).select(*columns), streamed)
 
+    publish_view(spark, "headline", landing, f"{tmp_path}/view").awaitTermination()
+    assert read_path(spark, f"{tmp_path}/view").first().records == read_path(spark, landing).count()
+
 
 def test_silver(spark, odd_dir, tmp_path):
     source, target = tmp_path / "log", f"{tmp_path}/silver"
@@ -80,12 +63,18 @@ def test_alert_state(spark, odd_dir, tmp_path):
 
 @pytest.mark.parametrize("view", VIEWS)
 def test_live_views(spark, odd_dir, tmp_path, view):
-    tables = {"ranking-quality": "model_scores", **dict.fromkeys(["throughput", "last-hour", "health"], "delay_messages")}
-    table, source, target = f"{odd_dir}/{tables.get(view, 'flights')}.parquet", tmp_path / "rows", f"{tmp_path}/view"
+    table, source, target = f"{odd_dir}/{VIEW_INPUTS[view]}.parquet", tmp_path / "rows", f"{tmp_path}/view"
     run_interrupted(table, source, lambda: publish_view(spark, view, str(source), target))
     assert_same_rows(read_path(spark, target), VIEWS[view][0].of_batch(read_path(spark, table)))
 
 
+def test_a_backlog_is_committed_in_steps(spark, odd_dir, tmp_path):
+    read_path(spark, f"{odd_dir}/flights.parquet").repartition(3).write.parquet(f"{tmp_path}/rows")
+    with configured(spark, {BATCH_BYTES_SETTING: "1"}):
+        publish_view(spark, "headline", f"{tmp_path}/rows", f"{tmp_path}/view").awaitTermination()
+    assert VersionedTable(spark, f"{tmp_path}/view").version() == 3
+
+
 def test_a_running_view_follows_new_files(spark, odd_dir, tmp_path):
     rows, source = pq.read_table(f"{odd_dir}/flights.parquet"), tmp_path / "rows"
     source.mkdir()
