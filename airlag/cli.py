@@ -16,7 +16,7 @@ from airlag.plans.ingest.airports import load_airports
 from airlag.plans.ingest.daily import export_monthly_totals
 from airlag.plans.ingest.history import load_history
 from airlag.plans.ingest.uploads import load_uploads
-from airlag.plans.medallion.bootstrap import build_platform
+from airlag.plans.medallion.bootstrap import StageFailed, build_platform
 from airlag.plans.medallion.refresh import refresh
 from airlag.plans.medallion.silver import merge_landed
 from airlag.plans.models.alerting import score_month, train_alert_model
@@ -123,4 +123,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("airlag").setLevel(logging.INFO)
     job = COMMANDS[given["command"]]
     spark = build_session(f"airlag {given['command']}")
-    _report(job(spark, **{parameter.name: _value(parameter, given) for parameter in _parameters(job)}))
+    try:
+        _report(job(spark, **{parameter.name: _value(parameter, given) for parameter in _parameters(job)}))
+    except (ValueError, FileNotFoundError, FileExistsError, StageFailed) as error:
+        raise SystemExit(f"airlag {given['command']}: error: {error}") from error

@@ -30,7 +30,7 @@ def or_zero(number: Column | str) -> Column:
 def parse_number(text: Column) -> Column:
     """The double written in `text` as a decimal or as `inf`/`infinity`; null for anything else."""
     # Nearly all cells are digits and a point, and skip the far slower pattern.
-    is_plain = F.ltrim(text, F.lit("0123456789.")) == ""
+    is_plain = F.btrim(text, F.lit("0123456789.")) == ""
     return F.when(is_plain, text).otherwise(F.regexp_extract(text, _PADDED_NUMBER, 1)).try_cast("double")
 
 

@@ -1,5 +1,6 @@
 """Exact quantiles. Spark's `percentile` holds all of a group's values in one task; these don't."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from airlag.operators.running import with_running_totals
 
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
+# A sketched quantile's rank is off by at most one part in this many.
+SKETCH_ACCURACY = 1000
 
 
 def value_ranks(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
@@ -35,3 +38,30 @@ def quantile(value: str, fraction: float) -> Column:
 def quartiles(value: str) -> list[Column]:
     """Aggregates over `value_ranks`: `q25`, `median` and `q75`."""
     return [quantile(value, fraction).alias(name) for name, fraction in QUARTILES.items()]
+
+
+def _ranked_medians(rows: DataFrame, columns: dict[str, Column]) -> dict[str, float]:
+    names, values = list(columns), rows.select(F.posexplode(F.array(*columns.values())).alias("column", "value"))
+    medians = value_ranks(values, ["column"], "value").groupBy("column").agg(quantile("value", 0.5))
+    return {names[column]: median for column, median in medians.collect()}
+
+
+def column_medians(
+    rows: DataFrame, columns: Sequence[str], bracket: Sequence[float] = (0.495, 0.505)
+) -> dict[str, float | None]:
+    """The exact median of each column; None for one without values.
+
+    A sketch first brackets each median. Values beyond the bracket need only be counted, as plus or
+    minus infinity, so few are shuffled. Should a median fall among those, all values are ranked.
+    """
+    values = {name: F.col(name).cast("double") for name in columns}
+    brackets = rows.agg(*(F.percentile_approx(value, list(bracket), SKETCH_ACCURACY) for value in values.values()))
+    narrowed = {
+        name: F.when(value < bounds[0], -math.inf).when(value > bounds[1], math.inf).otherwise(value)
+        for (name, value), bounds in zip(values.items(), brackets.first())
+        if bounds is not None
+    }
+    medians = _ranked_medians(rows, narrowed) if narrowed else {}
+    if missed := {name: values[name] for name, median in medians.items() if not math.isfinite(median)}:
+        medians |= _ranked_medians(rows, missed)
+    return dict.fromkeys(columns) | medians

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from airlag.functions.arithmetic import row_sum
 from airlag.functions.calendar import period
 from airlag.functions.model_inputs import sample_weight
-from airlag.operators.quantiles import quantile, value_ranks
+from airlag.operators.quantiles import column_medians
 from airlag.plans.features.splits import FIRST_TRAINING_YEAR, SplitFractions, observed_periods, plain_split
 from airlag.plans.medallion.gold_ml import gold_features
 from airlag.plans.medallion.silver import monthly_rates, read_silver
@@ -59,9 +59,7 @@ def null_counts(rows: DataFrame, features: Sequence[str]) -> dict[str, int]:
 
 def train_medians(rows: DataFrame, features: Sequence[str]) -> Medians:
     """Each feature's exact median over the train split; None for a feature without a value there."""
-    values = rows.where(F.col("split") == "train").select(*(F.col(name).cast("double") for name in features))
-    ranks = value_ranks(values.unpivot([], list(features), "feature", "value"), ["feature"], "value")
-    return dict.fromkeys(features) | dict(ranks.groupBy("feature").agg(quantile("value", 0.5)).collect())
+    return column_medians(rows.where(F.col("split") == "train"), features)
 
 
 def fill_with_medians(rows: DataFrame, medians: Medians) -> DataFrame:

@@ -50,7 +50,7 @@ def rejected(parsed: DataFrame) -> DataFrame:
 
 def repaired_fields(messages: DataFrame) -> DataFrame:
     """One row per mangled message and field name, with the last value printed for it."""
-    opens_array = F.ltrim(F.col("payload").cast("string"), F.lit(" \t\r\n")).startswith("[")
+    opens_array = F.btrim(F.col("payload").cast("string"), F.lit(" \t\r\n")).startswith("[")
     fields = F.explode(repair_array("payload")).alias("field_name", "field_value")
     return once_per_message(messages.where(opens_array)).select(*MESSAGE_KEY, fields)
 

@@ -9,7 +9,7 @@ from airlag.functions.coercion import or_zero
 from airlag.plans.ingest.history import coerce_history
 from airlag.plans.ingest.messages import accepted, once_per_message, parse_messages
 from airlag.plans.medallion.silver import delay_rate, valid_reports, yearly_table
-from airlag.schema import ROUTE_MONTH
+from airlag.schema import ROUTE_MONTH, YEAR_MONTH
 from airlag.sources.datasets import read_table
 from airlag.sources.workspace import scratch_folder
 
@@ -39,7 +39,7 @@ def combine_sources(landed: DataFrame, history: DataFrame, streamed: DataFrame)
     )
     return (
         reduce(DataFrame.unionByName, candidates)
-        .groupBy(*ROUTE_MONTH)
+        .groupBy("airport", "carrier", *YEAR_MONTH)
         .agg(F.max("report").alias("winner"), F.count("*").alias("versions"))
         .select(*ROUTE_MONTH, "winner.*", "versions")
         .select(*ROUTE_MONTH, "source", "arr_flights", "arr_del15", delay_rate(), "versions")

@@ -3,7 +3,7 @@ WITH candidates AS (
     FROM flights
     UNION ALL BY NAME
     SELECT *, 'history' AS source, 2 AS loaded, rank() OVER (ORDER BY arr_flights, arr_del15) AS standing
-    FROM ${history_load}
+    FROM ${coerced_history}
     UNION ALL BY NAME
     SELECT *, 'stream' AS source, 3 AS loaded, rank() OVER (ORDER BY sent_at, shard, shard_offset) AS standing
     FROM ${stream_ingest}

@@ -74,8 +74,10 @@ def stack_profiles(profiles: list[DataFrame]) -> DataFrame:
 def profile_layer(name: str, table: DataFrame) -> DataFrame:
     figures = [F.lit(name).alias("layer"), *coverage(), total("arr_flights").alias("total_flights")]
     if "delay_rate" in table.columns:
+        # Decimals add up alike in any order, so layers with the same rows get the very same mean.
+        exact_sum = F.sum(F.col("delay_rate").cast("decimal(38,20)")).cast("double")
         figures += [
-            F.avg("delay_rate").alias("avg_delay_rate"),
+            F.try_divide(exact_sum, F.count("*")).alias("avg_delay_rate"),
             F.max("delay_rate").alias("max_delay_rate"),
             total(is_delayed()).alias("delayed_rows"),
         ]

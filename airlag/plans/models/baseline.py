@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airlag.functions.arithmetic import clamp, row_mean
 from airlag.functions.calendar import MONTHS
+from airlag.operators.lookup import join_lookup
 from airlag.plans.evaluation.errors import regression_errors
 from airlag.plans.features.series import with_lag_features
 from airlag.plans.medallion.silver import monthly_rates, read_silver
@@ -23,6 +24,11 @@ def baseline_rate(route_last: Column, carrier_recent: Column, airport_overall: C
     return clamp(blend, 0.0, 1.0)
 
 
+def _with_carrier(routes: DataFrame, carriers: DataFrame) -> DataFrame:
+    """One carrier may fly a large share of all routes, whereas an airport has one route per carrier."""
+    return join_lookup(routes, carriers, ["carrier"], spread_by="airport")
+
+
 def _december_state(history: DataFrame, year: int) -> DataFrame:
     """Per route that reported in December: its `rate`, and its carrier's and airport's earlier series."""
     is_december = (F.col("year") == year) & (F.col("month") == 12)
@@ -32,23 +38,20 @@ def _december_state(history: DataFrame, year: int) -> DataFrame:
     age = F.row_number().over(Window.partitionBy("carrier").orderBy(F.desc("year"), F.desc("month")))
     recent = (F.max(F.when(F.col("age") == back, F.col("rate"))).alias(_CARRIER_RATES[back]) for back in (1, 2))
     long_run = [F.sum("rate").alias("airport_sum"), F.count("*").alias("airport_months")]
-    return (
+    routes = (
         history.where(is_december)
         .select(*ROUTE, F.col("delay_rate").alias("rate"))
         .join(airports.groupBy("airport").agg(*long_run), "airport", "left")
-        .join(carriers.withColumn("age", age).groupBy("carrier").agg(*recent), "carrier", "left")
         .fillna(0, ["airport_sum", "airport_months"])
     )
+    return _with_carrier(routes, carriers.withColumn("age", age).groupBy("carrier").agg(*recent))
 
 
 def _next_month(state: DataFrame) -> DataFrame:
     """Extend the carrier and airport series by the routes' current rates, and forecast from them."""
-    extended = (
-        state.join(state.groupBy("airport").agg(F.avg("rate").alias("airport_last")), "airport")
-        .join(state.groupBy("carrier").agg(F.avg("rate").alias("carrier_last")), "carrier")
-        .withColumns(
-            {"airport_sum": F.col("airport_sum") + F.col("airport_last"), "airport_months": F.col("airport_months") + 1}
-        )
+    means = {level: state.groupBy(level).agg(F.avg("rate").alias(f"{level}_last")) for level in ROUTE}
+    extended = _with_carrier(state.join(means["airport"], "airport"), means["carrier"]).withColumns(
+        {"airport_sum": F.col("airport_sum") + F.col("airport_last"), "airport_months": F.col("airport_months") + 1}
     )
     carrier_recent = row_mean([F.col(name) for name in _CARRIER_RATES])
     forecast = baseline_rate(F.col("rate"), carrier_recent, F.col("airport_sum") / F.col("airport_months"))

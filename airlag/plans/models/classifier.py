@@ -48,9 +48,9 @@ def train_classifier(
         raise ValueError(f"backend must be one of {', '.join(CLASSIFIERS)}, not {backend!r}")
     run_id = run_id or new_run_id(backend)
     predictor = fit(data, backend, settings)
-    scored = materialize(predictor.score(data.rows).select(*ROUTE_MONTH, "split", "label", "probability"))
+    scores = predictor.score(data.rows).select(*ROUTE_MONTH, "split", "label", "probability")
+    scores = materialize(scores.withColumn("run_id", F.lit(run_id)))
 
-    scores = scored.withColumn("run_id", F.lit(run_id))
     quality = ranking_quality(scores).drop("run_id").collect()
     choice = policy.choose(scores).drop("run_id").first()
     findings = {
@@ -60,11 +60,12 @@ def train_classifier(
         "cutoff": choice.asDict() if choice else {"cutoff": policy.fallback},
     }
     log.info("run %s: %s", run_id, findings)
-    run = save_run(scored.sparkSession, runs, run_id, predictor, findings, **tables)
+    run = save_run(scores.sparkSession, runs, run_id, predictor, findings, **tables)
 
     cutoff, probability = findings["cutoff"]["cutoff"], F.col("probability")
     predicted = probability > cutoff if policy.strict else probability >= cutoff
-    return TrainedClassifier(run, scored.withColumns({"cutoff": F.lit(cutoff), "predicted": predicted.cast("int")}))
+    decisions = {"cutoff": F.lit(cutoff), "predicted": predicted.cast("int")}
+    return TrainedClassifier(run, scores.drop("run_id").withColumns(decisions))
 
 
 def split_figure(run: SavedRun, split: str, figure: str) -> float | None:

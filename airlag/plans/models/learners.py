@@ -30,6 +30,7 @@ log = logging.getLogger(__name__)
 # Every tree level is a Spark job, so training tasks should be neither tiny nor huge.
 MIN_TASK_ROWS = 10_000
 MAX_TASK_ROWS = 1_000_000
+HELD_BACK_SHARE = 0.1
 LOGISTIC_L2 = 0.01
 
 
@@ -154,7 +155,7 @@ def fit(data: TrainingData, backend: str, settings: TreeSettings) -> Predictor:
     # Subsampling goes by position, so a fixed order makes a rerun or a retried task draw the same rows.
     ordered = train.repartition(tasks, *ROUTE_MONTH).sortWithinPartitions(*ROUTE_MONTH)
     features = array_to_vector(feature_values(data.medians)).alias("features")
-    held_back = (F.xxhash64(*ROUTE_MONTH) % 10 == 0).alias("held_back")
+    held_back = (F.rand(settings.seed) < HELD_BACK_SHARE).alias("held_back")
     vectors = materialize(ordered.select("label", "weight", features, held_back))
 
     started = time.monotonic()

@@ -38,8 +38,8 @@ class SavedRun:
 
 
 def new_run_id(backend: str) -> str:
-    """An id that sorts by time."""
-    return f"{datetime.now(UTC):%Y%m%d_%H%M%S}_{backend}"
+    """An id that sorts by time, and that runs started side by side don't share."""
+    return f"{datetime.now(UTC):%Y%m%d_%H%M%S.%f}_{backend}"
 
 
 def save_run(

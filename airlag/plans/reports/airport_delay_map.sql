@@ -1,5 +1,5 @@
 WITH positions AS (
-    SELECT DISTINCT ON (airport_code) * FROM ${airports_load} ORDER BY latitude, longitude, city, state
+    SELECT DISTINCT ON (airport_code) * FROM ${accepted_airports} ORDER BY latitude, longitude, city, state
 ),
 totals AS (
     SELECT airport, year, sum(arr_flights)::BIGINT AS total_flights, sum(arr_del15)::BIGINT AS delayed_flights

@@ -1,6 +1,7 @@
 """How the model features move with each other and with the target."""
 
 import logging
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -17,18 +18,23 @@ from airlag.sources.workspace import materialize
 log = logging.getLogger(__name__)
 
 TARGET = "is_delayed"
+# Means of equal values can differ by this much, relatively, and still count as constant.
+ROUNDING_NOISE = 1e-12
 _GOLD_VARIABLES = [*YEAR_MONTH, *CALENDAR_FEATURES, *VOLUME_FEATURES, *LAG_FEATURES, TARGET]
 
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's coefficient for each ordered pair of non-null columns; null if either is constant."""
     ranges = rows.agg(*(F.array(F.min(name), F.max(name)).cast("array<double>") for name in columns)).first()
-    varying = [index for index, (low, high) in enumerate(ranges) if low != high]
+    # Spark takes a tiny variance for none at all, so each column is first stretched to 0..1.
+    scaled = {
+        index: (F.col(columns[index]) - low) / (high - low)
+        for index, (low, high) in enumerate(ranges)
+        if low is not None and not math.isclose(low, high, rel_tol=ROUNDING_NOISE)
+    }
     matrix = np.full((len(columns), len(columns)), np.nan)
-    if varying:
-        # Spark takes a tiny variance for none at all, so each column is first stretched to 0..1.
-        scaled = [(F.col(name) - low) / (high - low) for name, (low, high) in zip(columns, ranges) if low != high]
-        vectors = rows.select(array_to_vector(F.array(*scaled)).alias("values"))
+    if varying := list(scaled):
+        vectors = rows.select(array_to_vector(F.array(*scaled.values())).alias("values"))
         matrix[np.ix_(varying, varying)] = Correlation.corr(vectors, "values").first()[0].toArray()
     pairs = [
         (columns[a], columns[b], None if np.isnan(value) else float(value)) for (a, b), value in np.ndenumerate(matrix)

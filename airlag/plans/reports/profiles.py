@@ -7,13 +7,10 @@ from pyspark.sql import functions as F
 
 from airlag.functions.coercion import finite, or_zero
 from airlag.operators.projection import stacked
-from airlag.operators.quantiles import QUARTILES, quartiles, value_ranks
+from airlag.operators.quantiles import QUARTILES, SKETCH_ACCURACY, quartiles, value_ranks
 from airlag.schema import MEASURES, NUMERIC_FIELDS
 from airlag.sources.datasets import read_table
 
-# An approximate quartile's rank is off by at most one part in this many.
-SKETCH_ACCURACY = 1000
-
 
 def _finite_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: finite(F.col(name).cast("double")) for name in columns})

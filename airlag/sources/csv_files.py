@@ -7,6 +7,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airlag.functions.coercion import or_empty
 from airlag.schema import require_columns
 from airlag.sources import files
 
@@ -14,6 +15,7 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -54,11 +56,13 @@ def read_csv(spark: SparkSession, path: str, required: Sequence[str], multiline:
         header = spark.read.options(**_DIALECT).csv(paths[0]).schema
         require_columns(header.names, required, paths[0])
         cells = spark.read.schema(header).options(**_DIALECT, multiLine=multiline).csv(paths)
-        origin = {} if "source_file" in cells.columns else {"source_file": F.col("_metadata.file_path")}
-        layouts.append(cells.withColumns(origin))
+        origin = or_empty("source_file") if "source_file" in cells.columns else F.col("_metadata.file_path")
+        layouts.append(cells.withColumn("source_file", origin))
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), layouts)
 
 
 def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Write a new folder of CSV files. Sorted rows stay sorted across the files' names."""
+    if files.exists(rows.sparkSession, folder):
+        raise FileExistsError(f"{folder} exists already; reports are never overwritten, so name a new target")
     rows.write.options(**_DIALECT).partitionBy(*partition_by).csv(folder)

@@ -66,11 +66,15 @@ def _busiest(carriers: DataFrame) -> DataFrame:
     return ranked.withColumn("band", band(F.col("delay_rate"), CARRIER_LIGHT_CUTS, TRAFFIC_LIGHTS, strict=True))
 
 
+def _distinct_estimate(key: list[str]) -> Column:
+    sketch = F.hll_sketch_agg(F.xxhash64(*key), SKETCH_BITS)
+    # An unmerged sketch's estimate depends on the order of its input; after a union it doesn't.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def _sketches_per_year(flights: DataFrame) -> DataFrame:
     keys = {"carriers": ["carrier"], "airports": ["airport"], "routes": ROUTE, "route_months": [*ROUTE, "month"]}
-    estimates = (
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*key), SKETCH_BITS)).alias(name) for name, key in keys.items()
-    )
+    estimates = (_distinct_estimate(key).alias(name) for name, key in keys.items())
     return flights.dropna(subset=ROUTE_MONTH).groupBy("year").agg(F.count("*").alias("records"), *estimates)
 
 

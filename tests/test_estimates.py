@@ -76,3 +76,11 @@ def test_sketches_hold_beyond_the_sizes_at_which_they_are_exact(spark):
     rows = spark.range(600_000).withColumns({**codes, "year": F.lit(2020), "month": F.lit(1)})
     assert YEARLY_COVERAGE.of_batch(rows).first()[2:] == pytest.approx((3, 100_000, 300_000, 300_000), rel=0.05)
     assert approximate_quartiles(rows, "year", ["id"]).first()[3:] == pytest.approx((150e3, 300e3, 450e3), abs=6000)
+
+
+@pytest.mark.parametrize("size", [300, 1540, 5000, 80_000])
+def test_distinct_estimates_ignore_repeats_and_order(spark, size):
+    fixed = {"carrier": F.lit("AA"), "year": F.lit(2020), "month": F.lit(1)}
+    rows = spark.range(0, size, 1, 1).withColumns({"airport": F.col("id").cast("string"), **fixed})
+    variants = [rows, rows.sortWithinPartitions(F.desc("id")).limit(size), rows.union(rows).repartition(7)]
+    assert len({YEARLY_COVERAGE.of_batch(variant).first()[2:] for variant in variants}) == 1

@@ -4,18 +4,20 @@ import math
 
 import pytest
 
-from airlag.plans.ingest.airports import load_airports
+from airlag import portable_sql
+from airlag.plans.ingest.airports import accepted_airports, load_airports
 from airlag.plans.ingest.daily import export_monthly_totals
-from airlag.plans.ingest.history import load_history
+from airlag.plans.ingest.history import coerce_history, load_history
 from airlag.plans.ingest.landing import landing_table
 from airlag.plans.ingest.messages import parse_messages, repaired_fields
 from airlag.plans.ingest.uploads import load_uploads
 from airlag.plans.medallion.bootstrap import StageFailed, build_platform
+from airlag.plans.models.alerting import read_history
 from airlag.schema import TRAINING_COLUMNS
 from airlag.sources.csv_files import read_csv
-from airlag.sources.datasets import read_path
-from tests.comparison import assert_same_rows
-from tests.made_up import MESSAGE_SCHEMA, at, frame
+from airlag.sources.datasets import read_path, read_table
+from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.made_up import MESSAGE_SCHEMA, OddTables, at, frame, write_tables
 
 HISTORY = """\
 arr_del15,year,month,carrier,airport,airport_name,arr_flights,nas_ct
@@ -126,3 +128,14 @@ def test_monthly_totals_are_written_as_a_training_file(spark, sample_dir, tmp_pa
     monthly = export_monthly_totals(spark, f"{sample_dir}/daily_flights.parquet", f"{tmp_path}/monthly")
     written = read_csv(spark, f"{tmp_path}/monthly", TRAINING_COLUMNS).drop("source_file")
     assert (written.columns, written.count()) == (TRAINING_COLUMNS, monthly.count())
+
+
+def test_text_cells_are_typed_as_their_sql_states(spark, sample_dir, tmp_path):
+    odd_dir = write_tables(tmp_path, sample_dir, OddTables(seed=4))
+    results = {
+        "coerced_history": coerce_history(read_table(spark, odd_dir, "history_csv")),
+        "accepted_airports": accepted_airports(read_table(spark, odd_dir, "airports_csv")),
+        "alert_history": read_history(spark, f"{odd_dir}/history_csv.parquet", 2003, 2025),
+    }
+    for name, result in results.items():
+        assert_matches_sql(result, portable_sql.load(name), odd_dir)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from airlag.operators.asof import join_as_of
 from airlag.operators.histogram import histogram
 from airlag.operators.lookup import BROADCAST_LIMIT_SETTING, fits_broadcast, join_lookup
-from airlag.operators.quantiles import quartiles, value_ranks
+from airlag.operators.quantiles import column_medians, quartiles, value_ranks
 from airlag.operators.ranking import newest_per_key
 from airlag.operators.running import with_place, with_running_totals
 from tests.comparison import assert_same_rows
@@ -64,6 +64,12 @@ def test_quartiles_equal_numpys(rows, as_if_large):
     assert_same_rows(value_ranks(rows, ["key"], "value").groupBy("key").agg(*quartiles("value")), expected)
 
 
+@pytest.mark.parametrize("bracket", [(0.495, 0.505), (0.1, 0.2), (0.5, 0.5)])
+def test_medians_are_exact_even_if_the_bracket_misses_them(rows, as_if_large, bracket):
+    found = column_medians(rows.withColumn("nothing", F.lit(None)), ["nothing", "id", "value"], bracket)
+    assert found == {"nothing": None, "id": 1499.5, "value": np.median([value for *_, value in ROWS])}
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_anti", "left_semi"])
 def test_a_salted_lookup_equals_a_plain_join(spark, rows, as_if_large, how):
     rows = rows.union(frame(spark, [(-1, None, 0)], rows.schema))

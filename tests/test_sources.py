@@ -1,3 +1,4 @@
+from itertools import product
 from types import SimpleNamespace
 
 import pytest
@@ -74,7 +75,8 @@ def test_a_json_file_is_never_replaced(spark, tmp_path):
 
 
 def test_csv_cells_survive_a_round_trip(spark, tmp_path):
-    cells = [(text, "x") for text in (" padded\t", 'a,"b"', "two\nlines", "two\r\nlines", "back\\slash\\", "#1", "Émi")]
+    texts = ["".join(characters) for size in (1, 2, 3) for characters in product('É ,"\\#\t\r\n\0\ufeff', repeat=size)]
+    cells = [(None, None), ("text", "other"), *zip(texts, reversed(texts))]
     write_csv(frame(spark, cells, "text string, other string"), f"{tmp_path}/out")
     assert_same_rows(read_csv(spark, f"{tmp_path}/out", ["text"]).drop("source_file"), cells)
 
