@@ -44,9 +44,7 @@ def coerce_history(cells: DataFrame, counts: Observation | None = None) -> DataF
     )
 
 
-def load_history(
-    spark: SparkSession, source: str, target: str, delivery: str | None = None, multiline: bool = True
-) -> HistoryLoad:
+def load_history(spark: SparkSession, source: str, target: str, delivery: str | None = None) -> HistoryLoad:
     """Append a CSV delivery of reports to the landing table.
 
     A delivery lands whole or not at all, and only once. It is known by the name `delivery`, which
@@ -60,7 +58,7 @@ def load_history(
         return HistoryLoad(0, 0, 0, before, before)
 
     counts = Observation()
-    reports = coerce_history(read_csv(spark, source, TRAINING_COLUMNS, multiline), counts)
+    reports = coerce_history(read_csv(spark, source, TRAINING_COLUMNS), counts)
     landing.add_partition(as_landed(reports, F.monotonically_increasing_id(), F.current_timestamp()), load)
 
     processed, skipped = counts.get["processed"], counts.get["skipped"]

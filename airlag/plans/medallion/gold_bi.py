@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airlag.functions.arithmetic import ratio
 from airlag.functions.calendar import period
 from airlag.operators.quantiles import value_ranks
-from airlag.plans.medallion.silver import monthly_rates, read_silver, yearly_table
+from airlag.plans.medallion.silver import read_silver, yearly_table
 from airlag.schema import CAUSES, ROUTE, ROUTE_MONTH, TEXT_FIELDS, YEAR_MONTH
 from airlag.sources.workspace import materialize, scratch_folder
 
@@ -62,8 +62,7 @@ def monthly_ranks(silver: DataFrame) -> DataFrame:
 
 def route_ranks(silver: DataFrame) -> DataFrame:
     """Every route-month with the monthly rate and rank of its carrier and of its airport."""
-    rows = monthly_rates(silver)
-    ranks = monthly_ranks(rows)
+    rows, ranks = silver.select(*ROUTE_MONTH), monthly_ranks(silver)
     added = {kind: [f"{kind}_delay_rate", f"{kind}_rank_by_delay"] for kind in ("airport", "carrier")}
     for kind, names in added.items():
         own = ranks.where(F.col("kind") == kind).select("code", *YEAR_MONTH, "rate", "rank")

@@ -17,13 +17,13 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlag.functions.coercion import or_zero
 from airlag.plans.features.training_set import Medians, null_counts, train_medians
 from airlag.schema import ROUTE_MONTH, refuse_leakage
-from airlag.sources.workspace import materialize
+from airlag.sources.workspace import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -143,6 +143,15 @@ def prepare(examples: DataFrame, features: Sequence[str]) -> TrainingData:
     return data
 
 
+def _without_summary(model: Model, spark: SparkSession) -> Model:
+    """A training summary holds the session, which can't always be sent to tasks. A reloaded model has none."""
+    if not getattr(model, "hasSummary", False):
+        return model
+    folder = scratch_folder(spark, "model")
+    model.save(folder)
+    return type(model).load(folder)
+
+
 def fit(data: TrainingData, backend: str, settings: TreeSettings) -> Predictor:
     """Fit a model on the train split."""
     train = data.rows.where(F.col("split") == "train")
@@ -160,4 +169,5 @@ def fit(data: TrainingData, backend: str, settings: TreeSettings) -> Predictor:
 
     started = time.monotonic()
     model = BACKENDS[backend].estimator(settings, variance / size).setWeightCol("weight").fit(vectors)
-    return Predictor(backend, model, data.medians, time.monotonic() - started)
+    seconds = time.monotonic() - started
+    return Predictor(backend, _without_summary(model, train.sparkSession), data.medians, seconds)

@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from airlag.plans.ingest.history import load_history
 from airlag.plans.medallion.gold_ml import gold_features
 from airlag.plans.medallion.silver import clean_reports
 from airlag.plans.models.alerting import prepare_alert_training, read_history, score_month, train_alert_model
@@ -189,6 +190,8 @@ def test_the_month_report_ranks_routes_by_their_recent_delays(spark, alert_model
 
 
 def test_one_failing_backend_does_not_stop_the_others(spark, history_file, tmp_path):
+    # After a load the session can't be serialized, so no model may still refer to it.
+    load_history(spark, history_file, f"{tmp_path}/landing")
     backends = ["unknown", *CLASSIFIERS]
     table = compare_backends(spark, history_file, f"{tmp_path}/runs", f"{tmp_path}/table", backends, trees=SMALL)
     unknown, *trained = table.collect()

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 
 from airlag.schema import SchemaError
 from airlag.sources import files
-from airlag.sources.csv_files import read_csv, write_csv
+from airlag.sources.csv_files import LARGE_FILE_SETTING, read_csv, write_csv
 from airlag.sources.message_log import from_kafka_records, kafka_options
 from airlag.sources.tables import AppendTable, VersionedTable, not_yet_stored
 from airlag.sources.workspace import shared_folder
 from tests.comparison import assert_same_rows
+from tests.conftest import configured
 from tests.made_up import at, frame
 
 SCHEMA = "key string, version int, year int"
@@ -81,6 +82,26 @@ def test_csv_cells_survive_a_round_trip(spark, tmp_path):
     assert_same_rows(read_csv(spark, f"{tmp_path}/out", ["text"]).drop("source_file"), cells)
 
 
+# Made-up file bodies, each repeated so that records straddle the splits.
+CSV_BODIES = {
+    "plain": 'a,"b,c"\n\n,\nshort\n',
+    "line breaks": 'a,"one\n\nx,""y""\nz"\n"two\n","\nmore"\n\n"b,c",d\n,\nshort\n#a, b ,long\n',
+    "windows": 'a,"one\ntwo"\r\n\r\n"b,c",d\r\n',
+    "stray quotes": 'a,5" pipe\nb,"one\ntwo"\nc,d\n',
+}
+
+
+@pytest.mark.parametrize("body", CSV_BODIES)
+def test_a_large_csv_file_is_split_without_changing_its_rows(spark, tmp_path, as_if_large, body):
+    header = "code,city\r\n" if body == "windows" else "code,city\n"
+    (tmp_path / "large.csv").write_text(header + CSV_BODIES[body] * 200, newline="")
+    whole = read_csv(spark, str(tmp_path), ["code"]).collect()
+    with configured(spark, {LARGE_FILE_SETTING: "100", "spark.sql.files.maxPartitionBytes": "701"}):
+        split = read_csv(spark, str(tmp_path), ["code"])
+        assert_same_rows(split, whole)
+        assert (split.rdd.getNumPartitions() > 1) == (body != "stray quotes")
+
+
 def test_csv_columns_are_matched_by_name_in_each_file(spark, tmp_path):
     (tmp_path / "one.csv").write_text("\ufeffcode,city\r\nA,code town\r\n", newline="")
     (tmp_path / "two [b].csv").write_text("note,city,code\nnew,Bay,B\n")
