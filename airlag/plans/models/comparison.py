@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from airlag.plans.evaluation.curves import HELD_OUT_AREAS
@@ -51,8 +52,11 @@ def compare_backends(
     training = prepare_alert_training(read_history(spark, source, settings.first_year, settings.last_year), settings)
     # Boosting runs many small jobs in sequence, which leaves room for the other backends beside it.
     with ThreadPoolExecutor() as pool:
-        results = list(pool.map(lambda name: _try_backend(training, name, runs, trees), dict.fromkeys(backends)))
-    comparison = spark.createDataFrame(results, _COMPARISON_SCHEMA)
+        attempts = [
+            pool.submit(inheritable_thread_target(spark)(_try_backend), training, backend, runs, trees)
+            for backend in dict.fromkeys(backends)
+        ]
+    comparison = spark.createDataFrame([attempt.result() for attempt in attempts], _COMPARISON_SCHEMA)
     write_csv(comparison.orderBy("backend"), target)
     return comparison
 
