@@ -40,7 +40,7 @@ def with_running_totals(
     totals = {f"{value}_total": F.max(f"{value}_total").over(earlier_rows) for value in values}
     return (
         blocks.unionByName(openings, allowMissingColumns=True)
-        .repartitionById(max(blocks.rdd.getNumPartitions(), 1), "_block")
+        .repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_block")
         .withColumns(running | totals)
         .where(F.col("_opens_block").isNull())
         .select(*rows.columns, *running, *totals)

@@ -55,13 +55,17 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Create a JSON file that readers see either whole or not at all."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file that readers see either whole or not at all."""
     draft = f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"
     system, location = _locate(spark, draft)
     stream = system.create(location, False)
     try:
-        stream.write(json.dumps(content, indent=2, default=str).encode())
+        stream.write(content)
     finally:
         stream.close()
     publish(spark, draft, path)
+
+
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    write_bytes(spark, path, json.dumps(content, indent=2, default=str).encode())
