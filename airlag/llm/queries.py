@@ -1,13 +1,75 @@
 """The corpus operators with their production settings, as named queries over a folder of tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlag.llm import exact_dedup, mixing, simhash
+from airlag.llm import exact_dedup, language, mixing, neighbours, packing, repeats, simhash, toxicity, url_filter, warc
 from airlag.llm.relational import one_row_per_id, text_or_empty
+from airlag.llm.tokens import default_tokenizer
+from airlag.llm.url_filter import ALLOW, BLOCK, Rule
 from airlag.sources.datasets import read_table
+from airlag.sources.workspace import scratch_folder
 
+SEQUENCE_LIMITS = packing.Limits(tokens=1024, segments=128, loss_tokens=1024, min_cut=4)
 SOURCE_WEIGHTS = (5, 2, 1)
+TOXIC_FROM = 0.3
+QUERY_EVERY = 100
+URL_RULES = (
+    Rule(BLOCK, "net", "/"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
+# A WARC record must have a date, and pages come without one.
+CRAWL_DATE = "1970-01-01T00:00:00Z"
+
+
+def is_held_out() -> Column:
+    """The quarter of the documents that no model learns from, so that it can be measured on them."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4 == 2).alias("held_out")
+
+
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """Where each piece of each document lies in the 1,024-token sequences, with a checksum of its ids."""
+    pieces = packing.pack_texts(docs, default_tokenizer(), SEQUENCE_LIMITS)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "copy")
+
+
+def toxicity_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each document's score, whether that makes it toxic, and the labelled examples nearest to it."""
+    scores = toxicity.score_toxicity(docs, labels.where(~is_held_out()))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scores.select("doc_id", is_held_out(), "score", predicted, "evidence")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into training sequences with little padding."""
+    return packed_pieces(read_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, make the archives seekable, and list the records as read back through their indexes.
+
+    A response is measured by the payload that it holds, and a revisit by what its headers say.
+    """
+    folder = scratch_folder(spark, "archives")
+    warc.write_archives(read_table(spark, data_dir, "pages"), f"{folder}/whole", CRAWL_DATE)
+    report = warc.normalise_archives(spark, f"{folder}/whole", f"{folder}/seekable")
+    if damaged := report.where(F.col("error").isNotNull()).first():
+        raise OSError(f"{damaged.source}: {damaged.error}")
+    records = warc.fetch_records(warc.read_index(spark, f"{folder}/seekable"), f"{folder}/seekable")
+
+    is_response = F.col("record_type") == "response"
+    stated_bytes = F.regexp_extract("http_headers", r"Content-Length: (\d+)", 1).cast("long")
+    stated_digest = F.substring_index("payload_digest", ":", -1)
+    return records.select(
+        warc.page_of("record_id").alias("page_id"),
+        F.when(is_response, F.length("payload")).otherwise(stated_bytes).alias("payload_bytes"),
+        F.when(is_response, warc.sha1_base32(F.col("payload"))).otherwise(stated_digest).alias("payload_digest"),
+        "record_type",
+        warc.page_of("refers_to").alias("refers_to"),
+    )
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,12 +78,50 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mix_sources(docs, mixing.cycling_weights(*SOURCE_WEIGHTS)).documents
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest neighbours, among all embeddings, of each whose id is divisible by 100."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.search(neighbours.build_index(vectors), vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents for toxicity by their nearest labelled examples."""
+    return toxicity_verdicts(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 400-byte strings that also occur elsewhere."""
+    cleaned = repeats.remove_repeats(read_table(spark, data_dir, "documents"), min_bytes=400)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda so_far, span: so_far + span["end"] - span["start"])
+    return cleaned.select(
+        "doc_id",
+        (F.length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every page's URL by the rules, and else by a model trained on URLs that the rules decide."""
+    pages = read_table(spark, data_dir, "pages")
+    model = url_filter.train_url_model(url_filter.labelled_by_rules(pages, URL_RULES))
+    return url_filter.judge_urls(pages, URL_RULES, model)
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash over 3-word shingles, in hex, and its group under links of at most 3 bits."""
-    groups = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+    groups = simhash.near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=3, max_distance=3)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language with a model learned from those that are not held out."""
+    docs = read_table(spark, data_dir, "documents")
+    predictions = language.identify_languages(docs, language.train_language_model(docs.where(~is_held_out())))
+    return predictions.select("doc_id", is_held_out(), "lang_pred", "score")
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stays of those that are equal but for blanks, with the SHA-256 of each text without them."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")

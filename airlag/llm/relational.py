@@ -89,6 +89,12 @@ def without_ids(rows: DataFrame, listed: DataFrame, key: str = "doc_id") -> Data
     return others.unionByName(possible.join(listed, key, "left_anti"))
 
 
+def attach_by_id(rows: DataFrame, table: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Left-join wide `rows` to a stored `table`, shuffling only those that may have a partner."""
+    possible, others = sift(rows, table, key)
+    return possible.join(table, key, "left").unionByName(others, allowMissingColumns=True)
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: Column, how: str = "inner") -> DataFrame:
     """Join `rows` to stored `groups`, which have one row per key and its number of rows in `group_size`.
 

@@ -21,8 +21,8 @@ from xxhash import xxh64_intdigest
 
 from airlag.functions.arithmetic import total
 from airlag.llm.components import DisjointSets, smallest_reachable
-from airlag.llm.relational import join_groups, one_row_per_id, stored, text_or_empty
-from airlag.llm.tasks import map_shards, map_slices
+from airlag.llm.relational import join_groups, one_row_per_id, stored
+from airlag.llm.tasks import as_bytes, map_batches, map_shards
 from airlag.operators.lookup import join_lookup
 
 BITS = 64
@@ -51,8 +51,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
         values = [fingerprint(text, shingle_words) for text in batch["text"].to_pylist()]
         return {"doc_id": batch["doc_id"], "fingerprint": values}
 
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
-    return map_slices(texts, of_slice, "doc_id long, fingerprint long", "text")
+    return map_batches(as_bytes(docs), of_slice, "doc_id long, fingerprint long", "text")
 
 
 def popcount_point(value: Column, segments: int) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql.group import GroupedData
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from airlag.llm.relational import shuffle_partitions
+from airlag.llm.relational import shuffle_partitions, text_or_empty
 from airlag.sources import files
 from airlag.sources.workspace import scratch_folder
 
@@ -45,21 +45,35 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int) -> Iterator[pa.Re
     return (batch.slice(first, count) for first, count in zip(firsts, counts))
 
 
-def map_slices(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str, column: str, max_bytes: int = 1 << 20
+def map_batches(
+    rows: DataFrame,
+    function: Callable[[pa.RecordBatch], dict],
+    schema: str,
+    slice_by: str | None = None,
+    max_bytes: int = 1 << 20,
 ) -> DataFrame:
-    """Apply `function`, which returns the columns of `schema` by name, to `slices` of the rows."""
+    """Apply `function`, which returns the columns of `schema` by name, to each batch or to its `slices`."""
     ship_package(rows.sparkSession)
     fields = arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, column, max_bytes):
+            for part in slices(batch, slice_by, max_bytes) if slice_by else [batch]:
                 yield pa.RecordBatch.from_pydict(function(part), fields)
 
     return rows.mapInArrow(apply, schema)
 
 
+def as_bytes(docs: DataFrame, *more: str) -> DataFrame:
+    """`doc_id`, the `text` in UTF-8 with null as empty, and `more` columns."""
+    return docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"), *more)
+
+
+def decoded(texts: pa.Array | pa.ChunkedArray) -> list[str]:
+    """Bytes as strings. Spark lets invalid UTF-8 through, and that becomes U+FFFD."""
+    return [text.decode(errors="replace") for text in texts.to_pylist()]
+
+
 def shard_of(value: str | Column, shards: int) -> Column:
     return F.pmod(F.xxhash64(value), F.lit(shards)).cast("int")
 
@@ -71,7 +85,7 @@ def dealt(rows: DataFrame, column: str, count: int) -> GroupedData:
 
 
 def map_shards(
-    rows: DataFrame, function: Callable[[pa.Table], dict], schema: str, shard_by: str, shards: int
+    rows: DataFrame, function: Callable[[pa.Table], dict], schema: str, shard_by: str | Column, shards: int
 ) -> DataFrame:
     """Apply `function` to each of so many shards, made by the hash of `shard_by` and numbered in `shard`."""
     fields = arrow_schema(schema)
