@@ -171,12 +171,12 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     copies = mix.spans.groupBy("doc_id", "lap").agg(F.min("first_word").alias("first"), F.sum("words").alias("words"))
     copy = unused_name(docs, "copy")
     copies = copies.join(mix.documents.select("doc_id", "size"), "doc_id")
-    copies = copies.select("doc_id", F.struct("first", "words", "size").alias(copy))
+    copies = copies.select(F.struct("doc_id", "first", "words", "size").alias(copy))
 
     words = F.regexp_extract_all("text", F.lit(f"[^{BLANKS}]+[{BLANKS}]*"), 0)
     part = F.array_join(F.slice(words, (F.col(copy)["first"] + 1).cast("int"), F.col(copy)["words"].cast("int")), "")
     cut = {"text": part} | ({"n_chars": F.length(part)} if "n_chars" in docs.columns else {})
     is_whole = F.col(copy)["words"] == F.col(copy)["size"]
-    rows = one_row_per_id(docs).join(copies, "doc_id")
+    rows = one_row_per_id(docs).join(copies, F.col("doc_id") == F.col(copy)["doc_id"])
     rows = rows.withColumns({name: F.when(is_whole, F.col(name)).otherwise(value) for name, value in cut.items()})
-    return rows.select(*(rows[rows.columns.index(name)] for name in docs.columns))
+    return rows.drop(copy)

@@ -63,8 +63,7 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     if named.groupBy(key).count().where(F.col("count") > 1).isEmpty():
         return named
     place = unused_name(rows, "place")
-    whole_row = F.to_json(F.struct(*(named[index] for index in range(len(named.columns)))))
-    return top_per_group(named, [key], [F.desc(content), whole_row], 1, place).drop(place)
+    return top_per_group(named, [key], [F.desc(content), F.to_json(F.struct("*"))], 1, place).drop(place)
 
 
 def sift(rows: DataFrame, listed: DataFrame, key: str = "doc_id") -> tuple[DataFrame, DataFrame]:
