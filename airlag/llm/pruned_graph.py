@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-ENTRY_NODES = 32
+ENTRY_NODES = 128
 _BATCH = 256
 _EXPANDED_AT_ONCE = 4
 
