@@ -10,7 +10,7 @@ import numpy as np
 
 from airlag.llm.arrays import SpanHashes
 
-STEM_LETTERS = (4, 5)
+STEM_LETTERS = (4, 5, 6, 7)
 FAMILY_WORDS = 5
 _PART_CHARACTERS = 1 << 18
 _BLANK = re.compile(r"\s|$")

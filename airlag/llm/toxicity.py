@@ -36,7 +36,7 @@ class ToxicitySettings:
 
     neighbours: int = 15
     evidence: int = 3
-    min_lift: float = 4.0
+    min_lift: float = 10.0
     max_examples: int = 50_000
     max_terms: int = 20_000
     max_postings: int = 2_000_000
