@@ -35,8 +35,8 @@ def test_the_block_max_search_equals_a_full_scan():
 
 def test_terms_ignore_case_and_share_stems():
     vocabulary = Vocabulary(text_terms("Éclairs").tolist())
-    assert sorted(vocabulary.count("ÉCLAIRS, éclairage; éclat! écl")[1]) == [1, 2, 3]
-    assert vocabulary.count("x " * 300_000 + "éclairs")[1].tolist() == [1, 1, 1]
+    assert sorted(vocabulary.count("ÉCLAIRS, éclairage; éclat! écl")[1]) == [1, 2, 2, 3]
+    assert vocabulary.count("x " * 300_000 + "éclairs")[1].tolist() == [1, 1, 1, 1]
 
 
 def test_calibration_recovers_the_rates_behind_the_votes():
