@@ -10,8 +10,10 @@ by Manhattan distance, and those within range by their fingerprints.
 """
 
 import math
+import re
+from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import batched, combinations, repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,23 @@ from airlag.operators.lookup import join_lookup
 BITS = 64
 HASH_SEED = 42
 _SHARD_ROWS = 100_000
+# A part of this size has few enough words to count their votes in 16 bits.
+_PART_BYTES = 1 << 16
+_BLANK = re.compile(rb"\s|$")
+
+
+def _shingle_hashes(text: bytes, shingle_words: int) -> Iterator[np.ndarray]:
+    """The hashes of all shingles, for one part of the text after another."""
+    start, words, seen = 0, [], 0
+    while start < len(text):
+        end = _BLANK.search(text, start + _PART_BYTES).end()
+        fresh = text[start:end].lower().split()
+        words = words[max(len(words) - shingle_words + 1, 0) :] + fresh
+        shingles = map(b" ".join, zip(*(words[shift:] for shift in range(shingle_words))))
+        yield np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
+        start, seen = end, seen + len(fresh)
+    if 0 < seen < shingle_words:
+        yield np.array([xxh64_intdigest(b" ".join(words), HASH_SEED)], "<u8")
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -35,11 +54,9 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
     Fewer words than a shingle needs form one shingle; no words give zero.
     """
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[shift:] for shift in range(min(shingle_words, len(words))))))
     votes = np.zeros(BITS, np.int64)
-    for hashes in batched(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), 1 << 15):
-        bits = np.unpackbits(np.array(hashes, "<u8").view(np.uint8)).reshape(-1, BITS)
+    for hashes in _shingle_hashes(text, shingle_words):
+        bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS)
         votes += 2 * bits.sum(axis=0, dtype=np.uint16).astype(np.int64) - len(hashes)
     return int.from_bytes(np.packbits(votes > 0).tobytes(), "little", signed=True)
 

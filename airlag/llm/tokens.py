@@ -71,10 +71,10 @@ class Encoder:
         if not text:
             return b""
         if self._fast and not _has_long_run(text):
-            ids = self._fast.encode_ordinary(text)
+            ids = self._fast.encode_to_numpy(text, disallowed_special=())
         else:
             ids = self._general.encode(text, add_special_tokens=False).ids
-        return np.fromiter(ids, "<u4", len(ids)).tobytes()
+        return np.asarray(ids, "<u4").tobytes()
 
 
 @lru_cache(maxsize=1)

@@ -38,8 +38,9 @@ def components(values: list[int]) -> list[int]:
         ("a b\nc d", ["a b c", "b c d"]),
         ("a a a a a b", ["a a a"] * 3 + ["a a b"]),
         ("a " * 70_000 + "b", ["a a a"]),
+        ("a" + " " * 140_000 + "b c d", ["a b c", "b c d"]),
     ],
-    ids=["blank", "one word", "not ascii", "tied votes", "repeats", "long"],
+    ids=["blank", "one word", "not ascii", "tied votes", "repeats", "long", "long gap"],
 )
 def test_fingerprints(text, shingles):
     assert fingerprint(text.encode(), 3) == majority(shingles)
