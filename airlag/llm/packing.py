@@ -124,8 +124,9 @@ def pack_examples(examples: DataFrame, limits: Limits, shards: int) -> DataFrame
     """Pack the result of `tokenize`. One row per piece, with the columns of `PIECE_SCHEMA`.
 
     Every id lies in exactly one piece, and a piece's last `loss_tokens` ids bear loss. Repeated
-    rows are all packed, with `copy` numbering the rows of one `doc_id`; a null `doc_id` is carried
-    along. Null or empty `ids` give no piece, null `prompt_tokens` is 0, and no rows give no rows.
+    rows are all packed: those of one `doc_id` share a shard, where `copy` numbers them. A null
+    `doc_id` is carried along. Null or empty `ids` give no piece, null `prompt_tokens` is 0, and no
+    rows give no rows.
     """
     ids = F.coalesce("ids", F.lit(b""))
     rows = examples.select(

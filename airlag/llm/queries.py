@@ -30,10 +30,10 @@ def is_held_out() -> Column:
 
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document lies in the 1,024-token sequences, with a checksum of its ids."""
+    """Where each piece of each document lies in the 1,024-token sequences, with its ids and their checksum."""
     pieces = packing.pack_texts(docs, default_tokenizer(), SEQUENCE_LIMITS)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "copy")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "copy", "ids")
 
 
 def toxicity_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def toxicity_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into training sequences with little padding."""
-    return packed_pieces(read_table(spark, data_dir, "documents"))
+    return packed_pieces(read_table(spark, data_dir, "documents")).drop("ids")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ rows give no rows. Up to the mix, rows without a `doc_id` are left out and rows
 once. The mix then repeats documents under their own id, and packing takes every copy.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from airlag.llm.mixing import cycling_weights, mix_sources, mixed_documents
 from airlag.llm.queries import SOURCE_WEIGHTS, packed_pieces, toxicity_verdicts
 from airlag.llm.relational import one_row_per_id, stored, without_ids
 from airlag.llm.simhash import near_duplicates
+from airlag.session import build_session
 from airlag.sources.datasets import read_table
 
 
@@ -40,7 +43,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of at most 1,024 tokens, and return one row per piece."""
+    """Pack every row into sequences of at most 1,024 tokens, and return one row per piece, with its ids."""
     return packed_pieces(docs)
 
 
@@ -59,3 +62,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("target", help="a new folder for the packed pieces")
+    given = parser.parse_args()
+    run(build_session("corpus pipeline"), given.tables).write.parquet(given.target)
+
+
+if __name__ == "__main__":
+    main()
