@@ -57,14 +57,23 @@ def _fields(document: object) -> dict:
     raise _Rejected("no_fields" if document else "empty_array")
 
 
+def _json_text(value: object) -> str:
+    """Compact JSON in which numbers, at any depth, are spelled as they were sent."""
+    if isinstance(value, bytes):
+        return value.decode()
+    if isinstance(value, list):
+        return "[" + ",".join(map(_json_text, value)) + "]"
+    if isinstance(value, dict):
+        return "{" + ",".join(map(":".join, zip(map(_json_text, value), map(_json_text, value.values())))) + "}"
+    return json.dumps(value, ensure_ascii=False)
+
+
 def _text(value: object) -> str | None:
     """A string as it is, and any other value as JSON."""
     if value is None:
         return None
-    if isinstance(value, bytes):
-        return value.decode()
     if not isinstance(value, str):
-        value = json.dumps(value, ensure_ascii=False, separators=(",", ":"), default=json.loads)
+        value = _json_text(value)
     # JSON can spell half of a surrogate pair, which no UTF-8 column can hold.
     return value if value.isascii() else value.encode("utf-8", "replace").decode()
 
