@@ -7,7 +7,7 @@ from airlag.functions.arithmetic import ratio, total
 from airlag.functions.coercion import or_empty, or_zero
 from airlag.functions.filters import all_of, first_that_applies
 from airlag.operators.ranking import newest_per_key
-from airlag.schema import CAUSE_COUNTS, ROUTE_MONTH, YEAR_MONTH
+from airlag.schema import CAUSE_COUNTS, ROUTE, ROUTE_MONTH, YEAR_MONTH
 from airlag.sources.datasets import read_path, read_table
 from airlag.sources.tables import VersionedTable
 from airlag.sources.workspace import materialize, scratch_folder
@@ -66,31 +66,38 @@ def monthly_rates(silver: DataFrame) -> DataFrame:
 
 
 def yearly_table(spark: SparkSession, path: str) -> VersionedTable:
-    """Silver and the tables after it are stored by year."""
+    """The tables after silver are stored by year."""
     return VersionedTable(spark, path, partition_by="year")
 
 
+def silver_table(spark: SparkSession, path: str) -> VersionedTable:
+    """Silver is merged into, so each of its years is divided further by route."""
+    return VersionedTable(spark, path, partition_by="year", bucket_by=ROUTE)
+
+
 def merge_into_silver(landed: DataFrame, silver: VersionedTable) -> DataFrame:
     """Upsert newly landed reports, and return the merged table with each row's `outcome`.
 
     The result is the table that a rebuild from all reports would give, so merging a report twice
-    changes nothing. Only years with new reports are rewritten.
+    changes nothing. Only the buckets with new reports are rewritten and compared.
     """
     version, previous = F.struct("ingestion_timestamp", "bronze_id"), F.col("previous")
-    before = silver.read().select(
-        *ROUTE_MONTH, version.alias("previous"), F.col("delay_rate").alias("previous_delay_rate")
-    )
+    as_before = {"previous": version, "previous_delay_rate": F.col("delay_rate")}
+    touched = silver.partitions_of(valid_reports(landed))
+    before = silver.read_partitions(touched).withColumns(as_before).select(*ROUTE_MONTH, *as_before)
     silver.upsert(clean_reports(landed), ROUTE_MONTH, [version])
+
+    compared = silver.read_partitions(touched).join(before, ROUTE_MONTH, "left")
     outcome = F.when(previous.isNull(), "inserted").when(previous != version, "updated").otherwise("unchanged")
-    merged = silver.read().join(before, ROUTE_MONTH, "left").withColumn("outcome", outcome)
-    return merged.select(
+    merged = compared.unionByName(silver.read_other_partitions(touched).withColumns(as_before))
+    return merged.withColumn("outcome", outcome).select(
         *ROUTE_MONTH, "arr_flights", "arr_del15", "delay_rate", "bronze_id", "outcome", "previous_delay_rate"
     )
 
 
 def merge_landed(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Merge a table of landed reports into a stored silver table, and count the outcomes."""
-    return merge_into_silver(read_path(spark, source), yearly_table(spark, target)).groupBy("outcome").count()
+    return merge_into_silver(read_path(spark, source), silver_table(spark, target)).groupBy("outcome").count()
 
 
 def account_for_rows(landed: DataFrame) -> DataFrame:
@@ -114,10 +121,16 @@ def account_for_rows(landed: DataFrame) -> DataFrame:
     return outcomes.select("outcome", "records", ratio("records", "landed").alias("share"))
 
 
+def store_silver(spark: SparkSession, data_dir: str) -> VersionedTable:
+    """A new silver table, built from a data folder's landed reports."""
+    silver = silver_table(spark, scratch_folder(spark, "silver"))
+    silver.replace(read_silver(spark, data_dir))
+    return silver
+
+
 def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and store the silver table."""
-    silver = yearly_table(spark, scratch_folder(spark, "silver")).replace(read_silver(spark, data_dir))
-    return silver.drop("ingestion_timestamp")
+    return store_silver(spark, data_dir).read().drop("ingestion_timestamp")
 
 
 def silver_rejections(spark: SparkSession, data_dir: str) -> DataFrame:

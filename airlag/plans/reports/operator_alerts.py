@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from airlag.functions.arithmetic import total
 from airlag.functions.filters import matching
 from airlag.operators.ranking import top_per_group
+from airlag.operators.running import with_place
 from airlag.schema import ROUTE_MONTH
-from airlag.sources.datasets import read_table
+from airlag.sources.datasets import read_path, read_table
 
 ACKNOWLEDGE, RESOLVE = "acknowledge_alert", "resolve_alert"
 STATUSES = ["active", "acknowledged", "resolved"]
@@ -24,6 +25,11 @@ def latest_call() -> Column:
     return F.max(F.struct("called_at", "call_id", "call_type"))
 
 
+def earliest_call(call_type: str) -> Column:
+    """Aggregate over an alert's `status_calls`: when the first of this type was made."""
+    return F.min(F.when(F.col("call_type") == call_type, F.col("called_at")))
+
+
 def status_after(call: Column) -> Column:
     """The status that a `latest_call` sets; without one, the alert's own."""
     kind = call["call_type"]
@@ -31,8 +37,10 @@ def status_after(call: Column) -> Column:
 
 
 def with_current_status(alerts: DataFrame, calls: DataFrame) -> DataFrame:
-    latest = status_calls(calls).groupBy("id").agg(latest_call().alias("call"))
-    return alerts.join(latest, "id", "left").withColumn("status", status_after(F.col("call"))).drop("call")
+    """The alerts with the `status` and `acknowledged_at` that the calls leave them with."""
+    acted = status_calls(calls).groupBy("id").agg(latest_call().alias("call"), earliest_call(ACKNOWLEDGE).alias("seen"))
+    current = {"status": status_after(F.col("call")), "acknowledged_at": F.coalesce("acknowledged_at", "seen")}
+    return alerts.join(acted, "id", "left").withColumns(current).drop("call", "seen")
 
 
 def _newest_first() -> list:
@@ -67,6 +75,29 @@ def list_alerts(
     return alerts.where(wanted).orderBy(*_newest_first()).limit(limit)
 
 
+def show_alerts(
+    spark: SparkSession,
+    alerts: str,
+    calls: str | None = None,
+    alert_type: str | None = None,
+    severity: str | None = None,
+    status: str | None = None,
+    limit: int = 50,
+) -> DataFrame:
+    """List the newest alerts by type, severity and current status. Name the `calls` unless they are applied already."""
+    stored = read_path(spark, alerts)
+    current = with_current_status(stored, read_path(spark, calls)) if calls else stored
+    return list_alerts(current, alert_type, severity, status, limit)
+
+
+def lists_by_status(alerts: DataFrame) -> DataFrame:
+    """Every alert with its `place`, newest first, among the `matching` ones of its status."""
+    shown = ["id", "alert_type", "severity", "title", "message", *ROUTE_MONTH, "prediction"]
+    return with_place(alerts, ["status"], _newest_first()).select(
+        "status", "place", F.col("group_size").alias("matching"), *shown, "created_at", "acknowledged_at"
+    )
+
+
 def newest_active(alerts: DataFrame, calls: DataFrame, count: int = 5) -> DataFrame:
     """Per type and severity, the newest alerts that nobody has acted on, and how many are `matching`."""
     kind = ["alert_type", "severity"]
@@ -86,3 +117,9 @@ def alert_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def active_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five newest active alerts for every filter of type and severity."""
     return newest_active(read_table(spark, data_dir, "alerts"), read_table(spark, data_dir, "api_calls"))
+
+
+def alert_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole list of alerts for every current status, newest first."""
+    alerts, calls = read_table(spark, data_dir, "alerts"), read_table(spark, data_dir, "api_calls")
+    return lists_by_status(with_current_status(alerts, calls))

@@ -11,7 +11,7 @@ from airlag.plans.models.production import production_run
 from airlag.plans.models.runs import SavedRun, load_run
 from airlag.plans.serving.feature_lookup import hand_out, resolve_features
 from airlag.plans.serving.feature_store import feature_store_publish, narrowed_to
-from airlag.plans.serving.prediction_log import ANSWER_COLUMNS, log_table
+from airlag.plans.serving.prediction_log import ANSWER_COLUMNS, log_table, without_deleted
 from airlag.plans.serving.requests import is_valid_request, request_errors
 from airlag.schema import MODEL_FEATURES, ROUTE_MONTH, require_columns
 from airlag.sources.datasets import read_path, read_table
@@ -66,7 +66,7 @@ class PredictionService:
         failures = stamped.where(~is_valid_request()).select(
             "request_id", *ROUTE_MONTH, "invalid_fields", "requested_at", "day"
         )
-        for table, rows in ((self.log, entries), (self.failed, failures)):
+        for table, rows in ((self.log, without_deleted(entries, self.log)), (self.failed, failures)):
             table.append(not_yet_stored(rows, table, ["request_id"], rising="requested_at"))
         return answered.select(*RESPONSE_COLUMNS)
 

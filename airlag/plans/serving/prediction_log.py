@@ -44,8 +44,20 @@ class Deletion:
 
 
 def log_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The log is stored by `day`, so that a deletion rewrites only the days it touches."""
-    return VersionedTable(spark, path, partition_by="day")
+    """The log is stored by `day` and request, so that a deletion rewrites only the buckets it touches."""
+    return VersionedTable(spark, path, partition_by="day", bucket_by=["request_id"])
+
+
+def deleted_ids(entries: VersionedTable) -> VersionedTable:
+    """The `request_id` and `day` of every entry that was deleted from a log, which must never be logged again."""
+    return VersionedTable(entries.spark, f"{entries.path}/deleted", partition_by="day")
+
+
+def without_deleted(rows: DataFrame, entries: VersionedTable) -> DataFrame:
+    deleted = deleted_ids(entries)
+    if not deleted.exists():
+        return rows
+    return rows.join(deleted.read_partitions(deleted.partitions_of(rows)), "request_id", "left_anti")
 
 
 def _newest_first() -> list:
@@ -111,15 +123,19 @@ def answer_lookups(calls: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def delete_predictions(spark: SparkSession, calls: str, target: str) -> Deletion:
-    """Remove the entries that `delete_prediction` calls name from the stored prediction log."""
+    """Remove the entries that `delete_prediction` calls name from the stored prediction log.
+
+    Their ids are remembered first, so that answering the same requests again doesn't restore them.
+    """
     table = log_table(spark, target)
     named = _calls_of(read_path(spark, calls), "delete_prediction").select(F.col("target_id").alias("request_id"))
     located = table.read().select("request_id", "day", F.lit(True).alias("found"))
     targets = materialize(named.dropna().distinct().join(located, "request_id", "left"))
     hits, misses = targets.where("found"), targets.where(F.col("found").isNull()).select("request_id")
 
-    days = table.partitions_of(hits)
-    table.replace_partitions(table.read_partitions(days).join(hits, "request_id", "left_anti"), days)
+    deleted_ids(table).append(hits.select("request_id", "day"))
+    touched = table.partitions_of(hits)
+    table.replace_partitions(table.read_partitions(touched).join(hits, "request_id", "left_anti"), touched)
     deleted, not_found = targets.agg(F.count("found"), F.count_if(F.col("found").isNull())).first()
     log.info("deleted %d predictions; %d targets were not found", deleted, not_found)
     return Deletion(deleted, not_found, misses)

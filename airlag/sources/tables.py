@@ -3,6 +3,7 @@
 Partition values must be numbers, dates or plain words, which Spark spells unchanged in folder names.
 """
 
+import math
 from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -12,16 +13,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from airlag.functions.filters import all_of
 from airlag.operators.ranking import newest_per_key
 from airlag.sources import files
 from airlag.sources.workspace import computed_once
 
+BUCKETS_SETTING = "spark.airlag.tableBuckets"
+
 # The folder name that Spark gives the partition of null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_BUCKET = "key_bucket"
+_NOTE_FILE = "_note.json"
+# By default a table of this many partitions has about one bucket per shuffle partition.
+_USUAL_PARTITIONS = 32
 
 
-def _partition_folders(column: str, values: Sequence) -> tuple[str, ...]:
-    return tuple(f"{column}={_NULL_PARTITION if value is None else value}" for value in values)
+def _folder_names(columns: Sequence[str], value: object) -> tuple[str, ...]:
+    """The nested folders of a partition value, or of a tuple with one value per column."""
+    values = value if isinstance(value, tuple) else (value,)
+    return tuple(f"{column}={_NULL_PARTITION if part is None else part}" for column, part in zip(columns, values))
 
 
 def _read_parquet(spark: SparkSession, root: str, folders: Sequence[str], schema: StructType | str) -> DataFrame:
@@ -30,12 +40,10 @@ def _read_parquet(spark: SparkSession, root: str, folders: Sequence[str], schema
     return spark.read.schema(schema).options(**options).parquet(*(f"{root}/{folder}" for folder in folders))
 
 
-def _write_parquet(rows: DataFrame, folder: str, partition_by: str | None, mode: str = "error") -> None:
+def _write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str], mode: str = "error") -> None:
     """Rebalancing yields few files per partition and still splits a large one over many tasks."""
-    if partition_by is None:
-        rows.write.mode(mode).parquet(folder)
-    else:
-        rows.hint("rebalance", partition_by).write.mode(mode).partitionBy(partition_by).parquet(folder)
+    balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
+    balanced.write.mode(mode).partitionBy(*partition_by).parquet(folder)
 
 
 @dataclass(frozen=True)
@@ -55,21 +63,28 @@ class AppendTable:
         return self.spark.read.schema(self.schema).parquet(self.path) if self.exists() else self.read_partitions([])
 
     def read_partitions(self, values: Sequence) -> DataFrame:
-        present = [value for value in values if self.has_partition(value)]
-        return _read_parquet(self.spark, self.path, _partition_folders(self.partition_by, present), self.schema)
+        present = [f"{self.partition_by}={value}" for value in values if self.has_partition(value)]
+        return _read_parquet(self.spark, self.path, present, self.schema)
 
     def append(self, rows: DataFrame) -> None:
-        _write_parquet(rows, self.path, self.partition_by, mode="append")
+        _write_parquet(rows, self.path, [self.partition_by], mode="append")
 
     def has_partition(self, value: str | int) -> bool:
         return files.exists(self.spark, f"{self.path}/{self.partition_by}={value}")
 
-    def add_partition(self, rows: DataFrame, value: str | int) -> None:
-        """Add `rows` as one new partition, which appears whole or not at all."""
+    def add_partition(self, rows: DataFrame, value: str | int, note: dict | None = None) -> None:
+        """Add `rows` as one new partition, which appears whole, with its `note`, or not at all."""
         draft = f"{self.path}/_draft-{uuid4().hex}"
         rows.write.parquet(draft)
+        if note is not None:
+            files.write_json(self.spark, f"{draft}/{_NOTE_FILE}", note)
         files.publish(self.spark, draft, f"{self.path}/{self.partition_by}={value}")
 
+    def notes(self) -> list[dict]:
+        """The notes of the partitions that were added with one."""
+        paths = (f"{self.path}/{name}/{_NOTE_FILE}" for name in files.list_names(self.spark, self.path))
+        return [files.read_json(self.spark, path) for path in paths if files.exists(self.spark, path)]
+
 
 @dataclass(frozen=True)
 class VersionedTable:
@@ -77,11 +92,16 @@ class VersionedTable:
 
     Each change goes to a new folder. A small version file, written last, then names the folders
     that make up the table. One writer at a time may change a table.
+
+    With `bucket_by`, each partition is divided further by the hash of those columns, so that a
+    changed key rewrites one bucket. Their number is fixed whenever the whole table is written.
+    Methods that take `values` take partition values, or the tuples that `partitions_of` returns.
     """
 
     spark: SparkSession
     path: str
     partition_by: str | None = None
+    bucket_by: Sequence[str] = ()
 
     def exists(self) -> bool:
         return files.exists(self.spark, self._version_file(1))
@@ -99,49 +119,68 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The table as it is now; later changes don't alter the returned frame."""
-        return self.read_partitions(None)
+        return self._read(self._folders())
 
-    def read_partitions(self, values: Sequence | None) -> DataFrame:
-        current = self._current()
-        schema, folders = StructType.fromJson(current["schema"]), current["folders"]
-        if values is not None:
-            folders = [folder for folder in folders if folder.endswith(_partition_folders(self.partition_by, values))]
-        return _read_parquet(self.spark, self.path, folders, schema).select(*schema.names)
+    def read_partitions(self, values: Sequence) -> DataFrame:
+        return self._read(self._divide(values)[0])
+
+    def read_other_partitions(self, values: Sequence) -> DataFrame:
+        return self._read(self._divide(values)[1])
 
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The partition values that occur in `rows`."""
-        return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
+    def partitions_of(self, rows: DataFrame) -> list[tuple]:
+        """The partitions, or their buckets, that `rows` belong in."""
+        return [tuple(row) for row in rows.select(*self._layout(self._buckets()).values()).distinct().collect()]
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
-        self._commit(rows, kept=[])
+        self._commit(rows, [], self._new_buckets())
         return self.read()
 
     def append(self, rows: DataFrame) -> None:
-        self._commit(rows, kept=self._folders())
+        """Add `rows`. If there are none, the table keeps its version."""
+        if self.partition_by or not self.exists() or not rows.isEmpty():
+            self._commit(rows, self._folders(), self._buckets())
 
     def replace_partitions(self, rows: DataFrame, values: Sequence) -> None:
         """Make `rows` the whole content of the given partitions; the others are not rewritten."""
         if values or not self.exists():
-            replaced = _partition_folders(self.partition_by, values)
-            self._commit(rows, kept=[folder for folder in self._folders() if not folder.endswith(replaced)])
+            self._commit(rows, self._divide(values)[1], self._buckets())
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], version: Sequence[str | Column] = ()) -> None:
         """Merge `rows` by key. The greatest `version` wins, and on a tie the incoming row.
 
-        A key must always fall in the same partition.
+        A key must always fall in the same partition. Stored rows with other keys are only copied.
         """
-        with computed_once(rows):
-            touched = self.partitions_of(rows)
-            stored = self.read_partitions(touched) if self.exists() else rows.limit(0)
-            both = stored.withColumn("_incoming", F.lit(False)).unionByName(rows.withColumn("_incoming", F.lit(True)))
-            self.replace_partitions(newest_per_key(both, keys, [*version, "_incoming"]).drop("_incoming"), touched)
+        incoming = rows.withColumn("_incoming", F.lit(True))
+
+        def winners(candidates: DataFrame) -> DataFrame:
+            return newest_per_key(candidates, keys, [*version, "_incoming"]).drop("_incoming")
+
+        if not self.exists():
+            self.replace(winners(incoming))
+            return
+        with computed_once(incoming):
+            touched = self.partitions_of(incoming)
+            stored = self.read_partitions(touched)
+            arriving = incoming.select(*(F.col(key).alias(f"_new_{key}") for key in keys)).distinct()
+            same_key = all_of(F.col(key).eqNullSafe(F.col(f"_new_{key}")) for key in keys)
+            contested = stored.join(arriving, same_key, "left_semi").withColumn("_incoming", F.lit(False))
+            merged = stored.join(arriving, same_key, "left_anti").unionByName(winners(contested.unionByName(incoming)))
+            self.replace_partitions(merged, touched)
 
     def obsolete_folders(self) -> list[str]:
         """Folders that the current version doesn't use, for a retention job to clear when idle."""
-        writes = (name for name in files.list_names(self.spark, self.path) if name.startswith("write="))
-        stored = {folder for write in writes for folder in self._folders_of(write)}
-        return [f"{self.path}/{folder}" for folder in sorted(stored - set(self._folders()))]
+        used = {tuple(folder.split("/")) for folder in self._folders()}
+        above_used = {names[:depth] for names in used for depth in range(1, len(names))}
+        waiting = [(name,) for name in files.list_names(self.spark, self.path) if name.startswith("write=")]
+        obsolete = []
+        while waiting:
+            folder = "/".join([self.path, *(names := waiting.pop())])
+            if names in above_used:
+                waiting += [(*names, name) for name in files.list_names(self.spark, folder)]
+            elif names not in used:
+                obsolete.append(folder)
+        return sorted(obsolete)
 
     def _version_file(self, number: int) -> str:
         return f"{self.path}/_versions/{number}.json"
@@ -154,17 +193,46 @@ class VersionedTable:
     def _folders(self) -> list[str]:
         return self._current()["folders"] if self.exists() else []
 
-    def _folders_of(self, write: str) -> list[str]:
-        if self.partition_by is None:
-            return [write]
-        return [f"{write}/{name}" for name in files.list_names(self.spark, f"{self.path}/{write}")]
-
-    def _commit(self, rows: DataFrame, kept: list[str]) -> None:
-        number = self.version() + 1
-        write = f"write=v{number}-{uuid4().hex[:8]}"
-        _write_parquet(rows, f"{self.path}/{write}", self.partition_by)
-        content = {"schema": rows.schema.jsonValue(), "folders": kept + self._folders_of(write)}
-        files.write_json(self.spark, self._version_file(number), content)
+    def _new_buckets(self) -> int:
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        default = math.ceil(tasks / _USUAL_PARTITIONS) if self.partition_by else tasks
+        return int(self.spark.conf.get(BUCKETS_SETTING, str(default))) if self.bucket_by else 1
+
+    def _buckets(self) -> int:
+        return self._current().get("buckets", 1) if self.exists() else self._new_buckets()
+
+    def _layout(self, buckets: int) -> dict[str, Column]:
+        """The columns that become folders, outermost first."""
+        layout = {self.partition_by: F.col(self.partition_by)} if self.partition_by else {}
+        return layout | ({_BUCKET: F.pmod(F.xxhash64(*self.bucket_by), F.lit(buckets))} if buckets > 1 else {})
+
+    def _divide(self, values: Sequence) -> tuple[list[str], list[str]]:
+        """The current folders that lie in the given partitions, and the others."""
+        columns = [self.partition_by, _BUCKET] if self.partition_by else [_BUCKET]
+        wanted, inside, outside = {_folder_names(columns, value) for value in values}, [], []
+        for folder in self._folders():
+            names = tuple(folder.split("/")[1:])
+            (inside if names in wanted or names[:1] in wanted else outside).append(folder)
+        return inside, outside
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(self._current()["schema"])
+        return _read_parquet(self.spark, self.path, folders, schema).select(*schema.names)
+
+    def _commit(self, rows: DataFrame, kept: list[str], buckets: int) -> None:
+        number, layout = self.version() + 1, self._layout(buckets)
+        added = [f"write=v{number}-{uuid4().hex[:8]}"]
+        _write_parquet(rows.withColumns(layout), f"{self.path}/{added[0]}", list(layout))
+        for _ in layout:
+            added = [f"{top}/{name}" for top in added for name in files.list_names(self.spark, f"{self.path}/{top}")]
+        content = {"schema": rows.schema.jsonValue(), "buckets": buckets, "folders": kept + added}
+        if number == 1 or content != self._current():
+            files.write_json(self.spark, self._version_file(number), content)
+
+
+def list_obsolete(spark: SparkSession, table: str) -> dict:
+    """List the folders of a stored table that only its earlier versions use. They can be removed when no job runs."""
+    return {"obsolete_folders": VersionedTable(spark, table).obsolete_folders()}
 
 
 def not_yet_stored(rows: DataFrame, table: AppendTable | VersionedTable, keys: Sequence[str], rising: str) -> DataFrame:

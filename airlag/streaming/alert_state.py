@@ -1,11 +1,17 @@
 """Apply a stream of acknowledge and resolve calls to the stored alerts."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airlag.functions.calendar import utc_day
-from airlag.plans.reports.operator_alerts import ACKNOWLEDGE, RESOLVE, latest_call, status_after, status_calls
+from airlag.plans.reports.operator_alerts import (
+    ACKNOWLEDGE,
+    RESOLVE,
+    earliest_call,
+    latest_call,
+    status_after,
+    status_calls,
+)
 from airlag.sources.datasets import read_path, stream_path, table_path
 from airlag.sources.tables import AppendTable, VersionedTable, not_yet_stored
 from airlag.sources.workspace import scratch_folder
@@ -24,7 +30,6 @@ def _before_any_call(alerts: DataFrame) -> DataFrame:
             "calls": F.lit(0).cast("bigint"),
             "last_call": F.lit(None).cast(_CALL_TYPE),
             "last_batch": F.lit(-1).cast("bigint"),
-            "day": utc_day("created_at"),
         }
     )
 
@@ -37,24 +42,20 @@ def _new_calls(batch: DataFrame, number: int, ledger: AppendTable) -> DataFrame:
     return ledger.read_partitions([number])
 
 
-def _earliest(call_type: str) -> Column:
-    return F.min(F.when(F.col("call_type") == call_type, F.col("called_at")))
-
-
 def apply_calls(calls: DataFrame, number: int, table: VersionedTable) -> None:
-    """Merge the new calls of batch `number` into the alerts, rewriting only the days that hold one.
+    """Merge the new calls of batch `number` into the alerts, reading and rewriting only the buckets they name.
 
     Times merge by minimum and maximum, so their order of arrival doesn't matter. The count of calls
     is the one thing that would double in a replay; `last_batch` prevents that.
     """
     changes = calls.groupBy("id").agg(
         latest_call().alias("new_call"),
-        _earliest(ACKNOWLEDGE).alias("new_acknowledged"),
-        _earliest(RESOLVE).alias("new_resolved"),
+        earliest_call(ACKNOWLEDGE).alias("new_acknowledged"),
+        earliest_call(RESOLVE).alias("new_resolved"),
         F.count("*").alias("new_calls"),
     )
-    days = table.partitions_of(table.read().join(changes, "id", "left_semi"))
-    stored = table.read_partitions(days)
+    buckets = table.partitions_of(calls)
+    stored = table.read_partitions(buckets)
 
     last_call = F.greatest("last_call", "new_call")
     uncounted = F.col("new_calls").isNotNull() & (F.col("last_batch") < number)
@@ -68,14 +69,14 @@ def apply_calls(calls: DataFrame, number: int, table: VersionedTable) -> None:
             "last_batch": F.when(uncounted, number).otherwise(F.col("last_batch")),
         }
     )
-    table.replace_partitions(updated.select(*stored.columns), days)
+    table.replace_partitions(updated.select(*stored.columns), buckets)
 
 
 def maintain_alerts(
     spark: SparkSession, source: str, alerts: str, target: str, interval: float | None = None
 ) -> StreamingQuery:
     """Keep an alert table current from a stream of calls. A new table starts as a copy of `alerts`."""
-    table = VersionedTable(spark, target, partition_by="day")
+    table = VersionedTable(spark, target, bucket_by=["id"])
     if not table.exists():
         table.replace(_before_any_call(read_path(spark, alerts)))
     ledger = AppendTable(spark, f"{target}/calls", _LEDGER_SCHEMA, partition_by="batch")

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from airlag.functions.calendar import period
 from airlag.plans.ingest.messages import accepted, parse_messages
 from airlag.plans.medallion.silver import DETAIL_MEASURES, delay_rate, valid_reports
-from airlag.schema import ROUTE_MONTH
+from airlag.schema import ROUTE, ROUTE_MONTH
 from airlag.sources.datasets import read_path, table_path
 from airlag.sources.message_log import stream_messages
 from airlag.sources.tables import VersionedTable
@@ -27,9 +27,9 @@ def maintain_silver(spark: SparkSession, source: str, target: str, interval: flo
     """Upsert the newest report per route and month from the message log into a silver table.
 
     Stored rows keep their place in the log, so a late message never displaces a newer one. The
-    table is stored by month, and a batch rewrites only the months it has reports for.
+    table is stored by month and route, and a batch rewrites only the buckets it has reports for.
     """
-    table = VersionedTable(spark, target, partition_by="period")
+    table = VersionedTable(spark, target, partition_by="period", bucket_by=ROUTE)
     return start_stream(
         stream_messages(spark, source),
         lambda batch, _: table.upsert(silver_candidates(batch).withColumn("period", period()), ROUTE_MONTH, LOG_ORDER),

@@ -7,10 +7,12 @@ from pyspark.sql import SparkSession
 
 from airlag.operators.lookup import BROADCAST_LIMIT_SETTING
 from airlag.session import build_session
+from airlag.sources.tables import BUCKETS_SETTING
 
-# With these, small tables take the paths meant for large ones: no broadcasts and many blocks.
+# With these, small tables take the paths meant for large ones: no broadcasts, many blocks, and buckets.
 LARGE_TABLE_SETTINGS = {
     BROADCAST_LIMIT_SETTING: "-1",
+    BUCKETS_SETTING: "2",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
@@ -49,4 +51,6 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

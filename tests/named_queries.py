@@ -1,18 +1,19 @@
-"""Find the library's named queries: its public functions of `(spark, data_dir)`."""
+"""Find the named queries of the flight-delay jobs: their public functions of `(spark, data_dir)`."""
 
 import inspect
 from collections.abc import Callable
 from importlib import import_module
 from pkgutil import walk_packages
 
-import airlag
+from airlag import plans, streaming
 from airlag.portable_sql import PACKAGE_FOLDER
 
 
 def queries_with_sql() -> dict[str, Callable]:
     """The named queries that have a `.sql` file of their name."""
     stated = {path.stem for path in PACKAGE_FOLDER.rglob("*.sql")}
-    modules = (import_module(module.name) for module in walk_packages(airlag.__path__, "airlag."))
+    found = (walk_packages(package.__path__, f"{package.__name__}.") for package in (plans, streaming))
+    modules = (import_module(module.name) for package in found for module in package)
     return {
         name: function
         for module in modules
