@@ -53,9 +53,12 @@ def accepted_airports(cells: DataFrame, refused: DataFrame | None = None) -> Dat
     )
 
 
-def load_airports(spark: SparkSession, source: str, target: str) -> AirportLoad:
-    """Replace the airport table by the content of the acceptable CSV files at `source`."""
-    cells = read_csv(spark, source, [*TEXT_COLUMNS, *COORDINATES])
+def load_airports(spark: SparkSession, source: str, target: str, line_breaks: bool = True) -> AirportLoad:
+    """Replace the airport table by the content of the acceptable CSV files at `source`.
+
+    Turn `line_breaks` off if no cell holds one, so that large files are read in parallel.
+    """
+    cells = read_csv(spark, source, [*TEXT_COLUMNS, *COORDINATES], line_breaks)
     refusals = VersionedTable(spark, f"{target}/refused")
     refused = refusals.replace(refused_files(cells))
     airports = VersionedTable(spark, target).replace(accepted_airports(cells, refused))

@@ -1,17 +1,18 @@
 """Load a CSV delivery of monthly delay reports into the landing table."""
 
-import hashlib
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from airlag.functions.coercion import or_empty, parse_number, strip
 from airlag.operators.projection import with_columns_once
 from airlag.plans.ingest.landing import as_landed, extent, landing_table, report_id, type_numbers
 from airlag.schema import NUMERIC_FIELDS, REPORT_FIELDS, TEXT_FIELDS, TRAINING_COLUMNS
-from airlag.sources.csv_files import read_csv
+from airlag.sources import files
+from airlag.sources.csv_files import read_csv_files
+from airlag.sources.tables import AppendTable
 
 log = logging.getLogger(__name__)
 
@@ -44,22 +45,34 @@ def coerce_history(cells: DataFrame, counts: Observation | None = None) -> DataF
     )
 
 
-def load_history(spark: SparkSession, source: str, target: str, delivery: str | None = None) -> HistoryLoad:
-    """Append a CSV delivery of reports to the landing table.
+def _unused_row_id(landing: AppendTable) -> Column:
+    """Rows from files count up from the lowest number, and so never meet those from messages."""
+    from_files = landing.read().where(F.col("row_id") < 0)
+    last = from_files.agg(F.max("row_id")).first()[0] if landing.exists() else None
+    return F.monotonically_increasing_id() + ((last or -(2**63)) + 1)
 
-    A delivery lands whole or not at all, and only once. It is known by the name `delivery`, which
-    defaults to its path.
+
+def load_history(
+    spark: SparkSession, source: str, target: str, delivery: str | None = None, line_breaks: bool = True
+) -> HistoryLoad:
+    """Append those CSV files at `source` to the landing table that it doesn't hold yet.
+
+    A file is known by its full path, size and time of change; under a new `delivery` name it counts
+    as new. The files of one call land together or not at all. Turn `line_breaks` off if no cell
+    holds one, so that large files are read in parallel.
     """
     landing = landing_table(spark, target)
-    load = f"history-{hashlib.sha256((delivery or source).encode()).hexdigest()[:16]}"
     before = extent(landing)
-    if landing.has_partition(load):
-        log.warning("delivery %s is already loaded", delivery or source)
+    loaded = {tuple(file) for note in landing.notes() if note["delivery"] == delivery for file in note["files"]}
+    new = [file for file in files.data_files(spark, source) if file not in loaded]
+    if not new:
+        log.info("all files at %s are loaded already", source)
         return HistoryLoad(0, 0, 0, before, before)
 
-    counts = Observation()
-    reports = coerce_history(read_csv(spark, source, TRAINING_COLUMNS), counts)
-    landing.add_partition(as_landed(reports, F.monotonically_increasing_id(), F.current_timestamp()), load)
+    counts, note = Observation(), {"delivery": delivery, "files": new}
+    reports = coerce_history(read_csv_files(spark, [file.path for file in new], TRAINING_COLUMNS, line_breaks), counts)
+    rows = as_landed(reports, _unused_row_id(landing), F.current_timestamp())
+    landing.add_partition(rows, f"history-{files.short_digest(note)}", note)
 
     processed, skipped = counts.get["processed"], counts.get["skipped"]
     outcome = HistoryLoad(processed, processed - skipped, skipped, before, extent(landing))

@@ -26,16 +26,18 @@ def _stage(name: str) -> Iterator[None]:
         raise StageFailed(f"stage '{name}' failed: {error}") from error
 
 
-def build_platform(spark: SparkSession, history: str, airports: str, target: str) -> DataFrame:
+def build_platform(
+    spark: SparkSession, history: str, airports: str, target: str, line_breaks: bool = True
+) -> DataFrame:
     """Load the history and airport CSV files, refresh all layers and publish the feature store.
 
     Returns one row for each of the seven tables under `target`. Every stage is safe to repeat, so
     a build that stopped is finished by running it again.
     """
     with _stage("load history"):
-        load_history(spark, history, f"{target}/landing")
+        load_history(spark, history, f"{target}/landing", line_breaks=line_breaks)
     with _stage("load airports"):
-        load_airports(spark, airports, f"{target}/airports")
+        load_airports(spark, airports, f"{target}/airports", line_breaks)
     with _stage("refresh layers"):
         layers = refresh_layers(spark, f"{target}/landing", target).layers
     with _stage("publish features"):

@@ -1,24 +1,20 @@
 """UTF-8 CSV files with a header, read and written without altering any cell."""
 
-import logging
+import csv
+from collections import Counter, defaultdict
 from collections.abc import Sequence
-from functools import reduce
-from urllib.parse import unquote
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from airlag.functions.coercion import or_empty
-from airlag.operators.running import with_running_totals
 from airlag.schema import require_columns
 from airlag.sources import files
 
-log = logging.getLogger(__name__)
-
-LARGE_FILE_SETTING = "spark.airlag.largeCsvBytes"
-DEFAULT_LARGE_FILE = 1024**3
-
 _DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
@@ -26,93 +22,49 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_ENDS_IN_OPEN_CELL = r'(?:\A|,)"(?:[^"]++|"")*+\z'
-
-
-def _file_groups(spark: SparkSession, path: str, column: str) -> list[tuple[list[str], bool]]:
-    """The files at `path`, grouped by their header and by whether they are large.
-
-    Spark lays one file's header over all files of a read, so each layout needs a read of its own.
-    The header is recognised as the first line that mentions `column`.
-    """
-    limit = int(spark.conf.get(LARGE_FILE_SETTING, str(DEFAULT_LARGE_FILE)))
-    first_blocks = spark.read.text(path).where(F.col("_metadata.file_block_start") == 0)
-    listing = (
-        first_blocks.select(
-            F.col("_metadata.file_path").alias("file"),
-            (F.col("_metadata.file_size") > limit).alias("is_large"),
-            F.when(F.col("value").contains(column), F.col("value")).alias("header"),
-            F.monotonically_increasing_id().alias("line"),
-        )
-        .groupBy("file", "is_large", "header")
-        .agg(F.min("line").alias("line"))
-        .groupBy("file", "is_large")
-        .agg(F.min_by("header", "line").alias("header"))
-    )
-    groups = {}
-    # One row per file, as in the listing that Spark itself keeps for every read.
-    for file, is_large, header in listing.collect():
-        groups.setdefault((header, is_large), []).append(files.literal_pattern(unquote(file)))
-    if len(groups) > 1:
-        return [(paths, is_large) for (_, is_large), paths in groups.items()]
-    return [([path], any(is_large for _, is_large in groups))]
 
 
-def _scan(spark: SparkSession, paths: list[str], header: StructType, whole_files: bool) -> DataFrame:
-    cells = spark.read.schema(header).options(**_DIALECT, header=True, multiLine=whole_files).csv(paths)
-    return cells.withColumn("_file", F.col("_metadata.file_path"))
+def _column_names(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """The names in a file's first record. As in Spark, an empty or repeated one gets its position appended."""
+    with closing(files.read_lines(spark, path)) as lines:
+        names = next(csv.reader(filter(str.strip, (line.removeprefix("\ufeff") for line in lines))), [])
+    uses = Counter(name.lower() for name in names)
+    return tuple(name if name and uses[name.lower()] == 1 else f"{name or '_c'}{at}" for at, name in enumerate(names))
 
 
-def _scan_large(spark: SparkSession, paths: list[str], header: StructType) -> DataFrame:
-    """Read files in many tasks although their cells may hold line breaks, which Spark can't.
+def _by_header(spark: SparkSession, paths: Sequence[str]) -> dict[tuple[str, ...], list[str]]:
+    """Spark lays one header over all files of a read, so each layout needs a read of its own."""
+    layouts = defaultdict(list)
+    with ThreadPoolExecutor() as pool:
+        for path, names in zip(paths, pool.map(partial(_column_names, spark), paths)):
+            layouts[names].append(path)
+    return layouts
 
-    Lines with an odd number of quotes come in pairs: the first and last line of a broken record. A
-    running count of them therefore tells each line whether it is part of one, and of which.
-    """
-    text = F.col("value")
-    lines = spark.read.text(paths, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("_file"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
-        text,
-        ((F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2).alias("odd"),
-        F.lit(1).alias("lines"),
-    )
-    is_odd, is_inside = F.col("odd") == 1, F.col("odd_before") % 2 == 1
-    if lines.where(is_odd).isEmpty():
-        return _scan(spark, paths, header, whole_files=False)
-
-    body = with_running_totals(lines, ["_file"], ["position"], ["odd", "lines"]).where(F.col("lines_before") > 0)
-    is_stray = (is_odd & ~is_inside & ~text.rlike(_ENDS_IN_OPEN_CELL)) | (F.col("odd_total") % 2 == 1)
-    if not body.where(is_stray).isEmpty():
-        log.warning("stray quotes in %s; each file has to be read by a single task", paths)
-        return _scan(spark, paths, header, whole_files=True)
-
-    mended = (
-        body.where(is_odd | is_inside)
-        .groupBy("_file", F.floor(F.col("odd_before") / 2))
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("position", text)))["value"], "\n").alias("value"))
-    )
-    records = body.where(~is_odd & ~is_inside).select("_file", text).union(mended.select("_file", text))
-    record = F.regexp_replace(text, r"\r\z", "")
-    cells = F.from_csv(record, header.toDDL(), _DIALECT)
-    return records.where(~text.isin("", "\r")).select(F.inline(F.array(cells)), "_file")
 
-
-def read_csv(spark: SparkSession, path: str, required: Sequence[str]) -> DataFrame:
+def read_csv_files(
+    spark: SparkSession, paths: Sequence[str], required: Sequence[str], line_breaks: bool = True
+) -> DataFrame:
     """Read every column as text under its header name, and add `source_file` if there is none.
 
-    Files may order their columns differently, but each must have the `required` ones.
+    Files may order their columns differently, but each must have the `required` ones. They are
+    parsed alike at every size. If cells may hold `line_breaks`, a file can only be read from its
+    start, by one task; promise that they don't, and a large file is split over many.
     """
     layouts = []
-    for paths, is_large in _file_groups(spark, path, max(required, key=len)):
-        header = spark.read.options(**_DIALECT, header=True).csv(paths[0]).schema
-        require_columns(header.names, required, paths[0])
-        cells = _scan_large(spark, paths, header) if is_large else _scan(spark, paths, header, whole_files=True)
-        origin = or_empty("source_file" if "source_file" in header.names else "_file")
-        layouts.append(cells.withColumn("source_file", origin).drop("_file"))
+    for names, alike in _by_header(spark, paths).items():
+        require_columns(names, required, alike[0])
+        reader = spark.read.schema(StructType([StructField(name, StringType()) for name in names]))
+        cells = reader.options(**_DIALECT, header=True, multiLine=line_breaks).csv([*map(files.literal_pattern, alike)])
+        origin = or_empty("source_file") if "source_file" in names else F.col("_metadata.file_path")
+        layouts.append(cells.withColumn("source_file", origin))
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), layouts)
 
 
+def read_csv(spark: SparkSession, path: str, required: Sequence[str], line_breaks: bool = True) -> DataFrame:
+    """`read_csv_files` for a file, a folder or a pattern."""
+    return read_csv_files(spark, [file.path for file in files.data_files(spark, path)], required, line_breaks)
+
+
 def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Write a new folder of CSV files. Sorted rows stay sorted across the files' names."""
     if files.exists(rows.sparkSession, folder):

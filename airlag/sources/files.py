@@ -1,13 +1,23 @@
 """Small files and folder listings on any file system that Spark can reach."""
 
+import hashlib
 import json
 import re
-from typing import Any
+from collections.abc import Iterator
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+class DataFile(NamedTuple):
+    """A file as it is now: its full path, its size in bytes and when it was last changed, in milliseconds."""
+
+    path: str
+    size: int
+    modified: int
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -37,6 +47,32 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def data_files(spark: SparkSession, path: str) -> list[DataFile]:
+    """The non-empty files that Spark would read at `path`, sorted. None of them is opened."""
+    listing = spark.read.format("binaryFile").load(path).selectExpr("path", "length", "unix_millis(modificationTime)")
+    if found := sorted(map(DataFile._make, listing.collect())):
+        return found
+    raise FileNotFoundError(f"there is no data at {path}")
+
+
+def short_digest(content: Any) -> str:
+    """A name for anything that JSON can spell, such as a list of `data_files`."""
+    return hashlib.sha256(json.dumps(content).encode()).hexdigest()[:16]
+
+
+def read_lines(spark: SparkSession, path: str) -> Iterator[str]:
+    """The lines of a UTF-8 file, which may be compressed. Only as much is read as is asked for."""
+    system, location = _locate(spark, path)
+    java = spark._jvm
+    codec = java.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf()).getCodec(location)
+    stream = system.open(location) if codec is None else codec.createInputStream(system.open(location))
+    reader = java.java.io.BufferedReader(java.java.io.InputStreamReader(stream, "UTF-8"))
+    try:
+        yield from iter(reader.readLine, None)
+    finally:
+        reader.close()
+
+
 def publish(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished file or folder its final name. An existing `path` is never replaced."""
     system, location = _locate(spark, path)

@@ -60,6 +60,17 @@ def test_a_delivery_is_coerced_counted_and_loaded_once(spark, raw):
     assert load_history(spark, f"{raw}/history.csv", f"{raw}/landing", delivery="resent").after["rows"] == 6
 
 
+def test_a_file_added_to_a_loaded_folder_lands_once_under_a_new_row_id(spark, tmp_path):
+    (source := tmp_path / "inbox").mkdir()
+    loaded = []
+    for month in (1, 2):
+        (source / f"{month}.csv").write_text(f"{','.join(TRAINING_COLUMNS)}\n2020,{month},AA,HUB,10,1\n")
+        loaded += [load_history(spark, path, f"{tmp_path}/landing").loaded for path in (str(source), f"file:{source}/")]
+    assert loaded == [1, 0, 1, 0]
+    january, february = landing_table(spark, f"{tmp_path}/landing").read().orderBy("month").collect()
+    assert january.row_id < february.row_id
+
+
 def test_an_airport_file_is_loaded_whole_or_not_at_all(spark, raw):
     for _ in range(2):
         load = load_airports(spark, f"{raw}/airports", f"{raw}/table")
@@ -103,6 +114,11 @@ def test_message_fields_are_coerced(spark):
     assert (row.arr_flights, row.arr_del15, row.nas_ct, row.weather_ct) == (0, 0, 2.5, 0.0)
 
 
+def test_nested_numbers_keep_their_spelling(spark):
+    row = parse_messages(messages(spark, b'{"carrier_name": [1.50, 1e2, {"a": [1e999, null]}]}')).first()
+    assert row.carrier_name == '[1.50,1e2,{"a":[1e999,null]}]'
+
+
 def test_a_mangled_array_is_cut_at_the_first_colon_and_the_last_line_wins(spark):
     payload = rb' [{"{": "\"year\" : 1"}, 5, {" } ": " \"\"at\" : \" 06:00 \""}, {"{": "year:2"}, {"{": "x:"}]'
     assert_same_rows(

@@ -1,3 +1,4 @@
+import gzip
 from itertools import product
 from types import SimpleNamespace
 
@@ -6,9 +7,9 @@ from pyspark.sql import functions as F
 
 from airlag.schema import SchemaError
 from airlag.sources import files
-from airlag.sources.csv_files import LARGE_FILE_SETTING, read_csv, write_csv
+from airlag.sources.csv_files import read_csv, write_csv
 from airlag.sources.message_log import from_kafka_records, kafka_options
-from airlag.sources.tables import AppendTable, VersionedTable, not_yet_stored
+from airlag.sources.tables import BUCKETS_SETTING, AppendTable, VersionedTable, not_yet_stored
 from airlag.sources.workspace import shared_folder
 from tests.comparison import assert_same_rows
 from tests.conftest import configured
@@ -38,6 +39,19 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, table):
     assert len(table.obsolete_folders()) == 2
 
 
+def test_one_changed_key_rewrites_one_bucket(spark, tmp_path):
+    rows = [(f"k{number}", 1, 2020 + number % 2) for number in range(100)] + [(None, 1, 2020)]
+    table = VersionedTable(spark, str(tmp_path), partition_by="year", bucket_by=["key"])
+    with configured(spark, {BUCKETS_SETTING: "4"}):
+        before = set(table.replace(frame(spark, rows, SCHEMA)).inputFiles())
+    table.upsert(frame(spark, [(None, 2, 2020)], SCHEMA), ["key"], ["version"])
+    assert (len(before), len(before - set(table.read().inputFiles())), len(table.obsolete_folders())) == (8, 1, 1)
+    with pytest.raises(Exception, match="the task fails"):
+        table.upsert(failing(table.read()), ["key"], ["version"])
+    assert_same_rows(table.read(), [*rows[:-1], (None, 2, 2020)])
+    assert table.read_partitions([2021]).count() == 50
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(table):
     with pytest.raises(Exception, match="the task fails"):
         table.replace(failing(table.read()))
@@ -56,6 +70,7 @@ def test_appending_what_is_not_yet_stored_can_be_repeated(spark, table):
     for _ in range(2):
         table.append(not_yet_stored(frame(spark, [STORED[0], ("e", 1, 2020)], SCHEMA), table, ["key"], "version"))
     assert_same_rows(table.read(), [*STORED, ("e", 1, 2020)])
+    assert table.version() == 2
 
 
 def test_a_failed_partition_does_not_appear(spark, tmp_path):
@@ -82,24 +97,39 @@ def test_csv_cells_survive_a_round_trip(spark, tmp_path):
     assert_same_rows(read_csv(spark, f"{tmp_path}/out", ["text"]).drop("source_file"), cells)
 
 
-# Made-up file bodies, each repeated so that records straddle the splits.
-CSV_BODIES = {
-    "plain": 'a,"b,c"\n\n,\nshort\n',
-    "line breaks": 'a,"one\n\nx,""y""\nz"\n"two\n","\nmore"\n\n"b,c",d\n,\nshort\n#a, b ,long\n',
-    "windows": 'a,"one\ntwo"\r\n\r\n"b,c",d\r\n',
-    "stray quotes": 'a,5" pipe\nb,"one\ntwo"\nc,d\n',
+# Made-up files: what precedes the body, the body, and the rows that it holds.
+CSV_FILES = {
+    "plain": ("code,city,note\n", 'a,"b,c"\n\n,\nshort\n', [("a", "b,c", None), (None,) * 3, ("short", None, None)]),
+    "blank line first": ("\ncode,city,note\n", 'a,"one\ntwo",b\nc,d,e\n', [("a", "one\ntwo", "b"), ("c", "d", "e")]),
+    "stray quotes": ("code,city,note\n", '5" p,"one\ntwo",6" q\n', [('5" p', "one\ntwo", '6" q')]),
+    "carriage returns": ("code,city,note\r", 'a,"one\ntwo",b\rc,d,e\r', [("a", "one\ntwo", "b"), ("c", "d", "e")]),
+    "windows": ("code,city,note\r\n", 'a,"x\r\ny","""z"""\r\n\r\n', [("a", "x\ny", '"z"')]),
 }
 
 
-@pytest.mark.parametrize("body", CSV_BODIES)
-def test_a_large_csv_file_is_split_without_changing_its_rows(spark, tmp_path, as_if_large, body):
-    header = "code,city\r\n" if body == "windows" else "code,city\n"
-    (tmp_path / "large.csv").write_text(header + CSV_BODIES[body] * 200, newline="")
-    whole = read_csv(spark, str(tmp_path), ["code"]).collect()
-    with configured(spark, {LARGE_FILE_SETTING: "100", "spark.sql.files.maxPartitionBytes": "701"}):
-        split = read_csv(spark, str(tmp_path), ["code"])
-        assert_same_rows(split, whole)
-        assert (split.rdd.getNumPartitions() > 1) == (body != "stray quotes")
+@pytest.mark.parametrize("copies", [1, 200])
+@pytest.mark.parametrize("name", CSV_FILES)
+def test_a_csv_file_has_the_same_rows_at_any_file_and_split_size(spark, tmp_path, name, copies):
+    header, body, rows = CSV_FILES[name]
+    (tmp_path / "cells.csv").write_text(header + body * copies, newline="")
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "701"}):
+        assert_same_rows(read_csv(spark, str(tmp_path), ["code"]).drop("source_file"), rows * copies)
+
+
+def test_a_file_without_line_breaks_in_cells_is_split_over_tasks(spark, tmp_path):
+    header, body, rows = CSV_FILES["plain"]
+    (tmp_path / "cells.csv").write_text(header + body * 200, newline="")
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "701"}):
+        split = read_csv(spark, str(tmp_path), ["code"], line_breaks=False).drop("source_file")
+        assert_same_rows(split, rows * 200)
+        assert split.rdd.getNumPartitions() > 1
+
+
+def test_finding_a_header_reads_only_the_start_of_a_file(spark, tmp_path):
+    # The end of this file is cut off on purpose, so reading all of it would fail.
+    lines = "".join(f"{number},{number**2}\n" for number in range(500_000))
+    (tmp_path / "cells.csv.gz").write_bytes(gzip.compress(f"code,city\n{lines}".encode(), 1)[:-1000])
+    assert read_csv(spark, str(tmp_path), ["code"]).columns == ["code", "city", "source_file"]
 
 
 def test_csv_columns_are_matched_by_name_in_each_file(spark, tmp_path):
