@@ -78,9 +78,9 @@ def _sketches_per_year(flights: DataFrame) -> DataFrame:
     return flights.dropna(subset=ROUTE_MONTH).groupBy("year").agg(F.count("*").alias("records"), *estimates)
 
 
-HEADLINE = LiveView(_volume_per_code, _headline)
+HEADLINE = LiveView(_volume_per_code, _headline, keys=["kind", "code"])
 MONTHLY_VOLUME = LiveView(_volume_per_month)
-BUSIEST_CARRIERS = LiveView(_volume_per_carrier, _busiest)
+BUSIEST_CARRIERS = LiveView(_volume_per_carrier, _busiest, keys=["carrier"])
 YEARLY_COVERAGE = LiveView(_sketches_per_year)
 
 

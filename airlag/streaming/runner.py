@@ -1,6 +1,6 @@
 """Start streams, and keep a table in step with a streaming aggregate."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -25,21 +25,40 @@ def start_stream(
 
 @dataclass(frozen=True)
 class LiveView:
-    """Figures that follow a stream: `aggregate` keeps the running state and `present` reports from it."""
+    """Figures that follow a stream: `aggregate` keeps the running state, and `present`, if given, reports from it.
+
+    A state that grows with the data names its `keys`. Each batch then emits just the changed rows
+    and upserts them into a table, which is divided by the column `partition_by` or else by key.
+    """
 
     aggregate: Callable[[DataFrame], DataFrame]
-    present: Callable[[DataFrame], DataFrame] = lambda state: state
+    present: Callable[[DataFrame], DataFrame] | None = None
+    keys: Sequence[str] = ()
+    partition_by: str | None = None
+
+    def _figures(self, state: DataFrame) -> DataFrame:
+        return self.present(state) if self.present else state
 
     def of_batch(self, rows: DataFrame) -> DataFrame:
         """The same figures for a table at rest."""
-        return self.present(self.aggregate(rows))
+        return self._figures(self.aggregate(rows))
 
     def start(self, stream: DataFrame, target: str, interval: float | None = None) -> StreamingQuery:
-        """Replace the table at `target` by the current figures after every micro-batch."""
-        table = VersionedTable(stream.sparkSession, target)
-        return start_stream(
-            self.aggregate(stream), lambda state, _: table.replace(self.present(state)), target, interval, "complete"
-        )
+        """Keep the current figures in the table at `target`."""
+        figures = VersionedTable(stream.sparkSession, target)
+        path, bucket_by = f"{target}/state" if self.present else target, () if self.partition_by else self.keys
+        state = VersionedTable(stream.sparkSession, path, self.partition_by, bucket_by)
+
+        def store_whole(rows: DataFrame, _: int) -> None:
+            figures.replace(self._figures(rows))
+
+        def store_changes(rows: DataFrame, _: int) -> None:
+            state.upsert(rows, self.keys)
+            if self.present:
+                figures.replace(self.present(state.read()))
+
+        sink, mode = (store_changes, "update") if self.keys else (store_whole, "complete")
+        return start_stream(self.aggregate(stream), sink, target, interval, mode)
 
     def drain(self, stream: DataFrame) -> DataFrame:
         """Consume all that the stream holds now, from its start, and return the final figures."""

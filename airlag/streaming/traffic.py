@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airlag.functions.calendar import whole_seconds_between
+from airlag.functions.calendar import utc_day, whole_seconds_between
 from airlag.functions.coercion import or_zero
 from airlag.sources.datasets import stream_table
 from airlag.streaming.runner import LiveView
 
 RECENT_MINUTES = 60
+_RANGES_PER_PARTITION = 1024
 
 
 def _per_minute(messages: DataFrame) -> DataFrame:
     minutes = messages.groupBy(F.window("sent_at", "1 minute")).agg(F.count("*").alias("messages"))
-    return minutes.select(F.col("window.start").alias("minute_start"), "messages")
+    return minutes.select(F.col("window.start").alias("minute_start"), "messages", utc_day("window.start").alias("day"))
 
 
 def _recent_minutes(minutes: DataFrame) -> DataFrame:
@@ -43,12 +44,13 @@ def _recent_minutes(minutes: DataFrame) -> DataFrame:
 
 def _per_offset_range(messages: DataFrame) -> DataFrame:
     """A bitmap per range of 32,768 offsets counts distinct messages exactly, at one bit of state each."""
-    return messages.groupBy("shard", F.bitmap_bucket_number("shard_offset").alias("offset_range")).agg(
+    ranges = messages.groupBy("shard", F.bitmap_bucket_number("shard_offset").alias("offset_range")).agg(
         F.count("*").alias("messages"),
         F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("shard_offset"))).alias("distinct_messages"),
         F.min("sent_at").alias("first_at"),
         F.max("sent_at").alias("last_at"),
     )
+    return ranges.withColumn("stretch", F.floor(F.col("offset_range") / _RANGES_PER_PARTITION))
 
 
 def _health(ranges: DataFrame) -> DataFrame:
@@ -69,14 +71,14 @@ def _health(ranges: DataFrame) -> DataFrame:
     return scopes.withColumns({name: whole_seconds_between(since, now) for name, since in ages.items()})
 
 
-THROUGHPUT = LiveView(_per_minute)
-LAST_HOUR = LiveView(_per_minute, _recent_minutes)
-HEALTH = LiveView(_per_offset_range, _health)
+THROUGHPUT = LiveView(_per_minute, keys=["minute_start"], partition_by="day")
+LAST_HOUR = LiveView(_per_minute, _recent_minutes, keys=["minute_start"], partition_by="day")
+HEALTH = LiveView(_per_offset_range, _health, keys=["shard", "offset_range"], partition_by="stretch")
 
 
 def stream_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per minute of their sending time."""
-    return THROUGHPUT.drain(stream_table(spark, data_dir, "delay_messages"))
+    return THROUGHPUT.drain(stream_table(spark, data_dir, "delay_messages")).drop("day")
 
 
 def stream_last_hour(spark: SparkSession, data_dir: str) -> DataFrame:
