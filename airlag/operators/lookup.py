@@ -2,21 +2,38 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from airlag.functions.arithmetic import total
+from airlag.functions.arithmetic import row_sum, total
+from airlag.functions.coercion import or_zero
 from airlag.sources.workspace import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.airlag.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+_SLOT_BYTES = 8
+
+
+def _width(value: Column, kind: DataType) -> Column:
+    """About the bytes that a value takes in a row: a fixed slot, and whatever it holds beyond that."""
+    slot = F.lit(_SLOT_BYTES).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        return slot + or_zero(F.octet_length(value))
+    if isinstance(kind, StructType):
+        return row_sum([slot, *(_width(value[field.name], field.dataType) for field in kind)])
+    if isinstance(kind, ArrayType):
+        return F.coalesce(F.aggregate(value, slot, lambda size, item: size + _width(item, kind.elementType)), slot)
+    if isinstance(kind, MapType):
+        keys, values = F.map_keys(value), F.map_values(value)
+        return _width(keys, ArrayType(kind.keyType)) + _width(values, ArrayType(kind.valueType))
+    return slot
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a materialized table, by the size of its rows as JSON, against the broadcast limit."""
+    """Measure a materialized table, by the widths of its values, against the broadcast limit."""
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    row_text = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    return table.agg(total(F.octet_length(row_text))).first()[0] <= limit
+    return table.agg(total(_width(F.struct("*"), table.schema))).first()[0] <= limit
 
 
 def join_lookup(

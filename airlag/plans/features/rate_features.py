@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airlag.functions.calendar import season_flags
 from airlag.plans.features.series import lag, prior_mean, with_lag_features
-from airlag.plans.medallion.silver import read_silver
+from airlag.plans.medallion.silver import monthly_rates, read_silver
 from airlag.schema import ROUTE_MONTH, SEASON_FLAGS
 
 RATE_SERIES_FEATURES = {
@@ -41,6 +41,10 @@ class YearSplit:
     last_train_year: int = 2018
     last_year: int = 2022
 
+    def __post_init__(self) -> None:
+        if not self.first_year <= self.last_train_year < self.last_year:
+            raise ValueError(f"there must be a year to train on and a later one to test on, unlike in {self}")
+
 
 def rate_training_rows(silver: DataFrame, years: YearSplit = YearSplit()) -> DataFrame:
     """The route-months of the split's years with their lags, which are 0 where history is lacking."""
@@ -56,4 +60,4 @@ def rate_training_rows(silver: DataFrame, years: YearSplit = YearSplit()) -> Dat
 
 def regressor_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate forecaster's training set: 2010 to 2018 to learn from, 2019 to 2022 to test on."""
-    return rate_training_rows(read_silver(spark, data_dir))
+    return rate_training_rows(monthly_rates(read_silver(spark, data_dir)))

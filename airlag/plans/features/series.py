@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airlag.functions.calendar import period, period_of
+from airlag.operators.lookup import join_lookup
 from airlag.schema import ROUTE, ROUTE_MONTH, YEAR_MONTH
 
 SeriesFeature = Callable[[WindowSpec], Column]
@@ -49,15 +50,34 @@ def over_series(features: dict[str, SeriesFeature], series: WindowSpec, prefix:
     return {prefix + name: feature(series) for name, feature in features.items()}
 
 
+def _with_airport_lags(rows: DataFrame, features: dict[str, SeriesFeature]) -> DataFrame:
+    """The first route of each airport-month stands for it in the series, and hands its lags to the others."""
+    month = Window.partitionBy("airport", *YEAR_MONTH)
+    as_airport = {
+        "_own_rate": F.col("delay_rate"),
+        "_turn": F.row_number().over(month.orderBy("carrier")),
+        "delay_rate": F.avg("delay_rate").over(month),
+    }
+    lags = over_series(features, in_time_order("airport", "_turn"), "airport_")
+    return (
+        rows.withColumns(as_airport)
+        .withColumns(lags)
+        .withColumns({name: F.max(F.when(F.col("_turn") == 1, F.col(name))).over(month) for name in lags})
+        .withColumn("delay_rate", F.col("_own_rate"))
+        .drop("_own_rate", "_turn")
+    )
+
+
 def with_lag_features(route_months: DataFrame, features: dict[str, SeriesFeature] = STANDARD_LAGS) -> DataFrame:
-    """Add `pair_<name>`, `airport_<name>` and `carrier_<name>` for each feature; null without history."""
-    rows = route_months.withColumns(over_series(features, route_series(), "pair_"))
-    # The carrier side comes last: by then Spark has measured it and can broadcast it if it is small.
-    for level in ("airport", "carrier"):
-        means = route_months.groupBy(level, *YEAR_MONTH).agg(F.avg("delay_rate").alias("delay_rate"))
-        lagged = means.withColumns(over_series(features, in_time_order(level), f"{level}_")).drop("delay_rate")
-        rows = rows.join(lagged, [level, *YEAR_MONTH], "left")
-    return rows
+    """Add `pair_<name>`, `airport_<name>` and `carrier_<name>` for each feature; null without history.
+
+    The rows, which should be stored, are shuffled once: by airport, which has at most one per carrier
+    and month. The carrier series is broadcast if it measures small, and salted otherwise.
+    """
+    means = route_months.groupBy("carrier", *YEAR_MONTH).agg(F.avg("delay_rate").alias("delay_rate"))
+    carriers = means.withColumns(over_series(features, in_time_order("carrier"), "carrier_")).drop("delay_rate")
+    rows = route_months.repartition("airport").withColumns(over_series(features, route_series(), "pair_"))
+    return join_lookup(_with_airport_lags(rows, features), carriers, ["carrier", *YEAR_MONTH], spread_by="airport")
 
 
 def usual_volume() -> Column:

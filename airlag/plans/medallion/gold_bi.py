@@ -1,19 +1,26 @@
 """Gold for reporting: each route-month's rates, cause shares, trends and ranks."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airlag.functions.arithmetic import ratio
+from airlag.functions.arithmetic import ratio, total
 from airlag.functions.calendar import period
+from airlag.operators.lookup import join_lookup
 from airlag.operators.quantiles import value_ranks
-from airlag.plans.medallion.silver import read_silver, yearly_table
+from airlag.plans.medallion.silver import monthly_rates, read_silver, store_silver, yearly_table
 from airlag.schema import CAUSES, ROUTE, ROUTE_MONTH, TEXT_FIELDS, YEAR_MONTH
+from airlag.sources.datasets import read_path
 from airlag.sources.workspace import materialize, scratch_folder
 
+log = logging.getLogger(__name__)
 
-def route_kpis(silver: DataFrame) -> DataFrame:
-    """Volumes and rates, and each cause's share (a fraction) of the late arrivals."""
-    return silver.select(
+_STAMPS = ["created_at", "updated_at"]
+
+
+def _kpis() -> list[str | Column]:
+    return [
         *TEXT_FIELDS,
         *YEAR_MONTH,
         F.col("arr_flights").alias("total_flights"),
@@ -25,7 +32,12 @@ def route_kpis(silver: DataFrame) -> DataFrame:
         F.col("arr_diverted").alias("diverted_flights"),
         ratio("arr_cancelled", "arr_flights").alias("cancel_rate"),
         ratio("arr_diverted", "arr_flights").alias("divert_rate"),
-    )
+    ]
+
+
+def route_kpis(silver: DataFrame) -> DataFrame:
+    """Volumes and rates, and each cause's share (a fraction) of the late arrivals."""
+    return silver.select(*_kpis())
 
 
 def _change_since(measure: str, months: int) -> Column:
@@ -34,10 +46,8 @@ def _change_since(measure: str, months: int) -> Column:
     return F.col(measure) - F.max(measure).over(that_month)
 
 
-def route_trends(silver: DataFrame) -> DataFrame:
-    """Minutes of delay, and the changes against the previous month and the previous year."""
-    return silver.withColumn("period", period()).select(
-        *ROUTE_MONTH,
+def _trends() -> list[Column]:
+    return [
         F.col("arr_delay").alias("total_delay_minutes"),
         ratio("arr_delay", "arr_flights").alias("avg_delay_per_flight"),
         ratio("arr_delay", "arr_del15").alias("avg_delay_per_delayed"),
@@ -45,7 +55,12 @@ def route_trends(silver: DataFrame) -> DataFrame:
         _change_since("arr_flights", 1).alias("flights_mom_change"),
         _change_since("delay_rate", 12).alias("delay_rate_yoy_change"),
         _change_since("arr_flights", 12).alias("flights_yoy_change"),
-    )
+    ]
+
+
+def route_trends(silver: DataFrame) -> DataFrame:
+    """Minutes of delay, and the changes against the previous month and the previous year."""
+    return silver.withColumn("period", period()).select(*ROUTE_MONTH, *_trends())
 
 
 def monthly_ranks(silver: DataFrame) -> DataFrame:
@@ -56,22 +71,55 @@ def monthly_ranks(silver: DataFrame) -> DataFrame:
         .groupBy(*league, "code")
         .agg(ratio(F.sum("arr_del15"), F.sum("arr_flights")).alias("rate"))
     )
-    ranked = rates.join(value_ranks(rates, league, "rate"), [*league, "rate"])
+    ranked = join_lookup(rates, value_ranks(rates, league, "rate"), [*league, "rate"], spread_by="code")
     return ranked.select(*league, "code", "rate", (F.col("rows_before") + 1).cast("int").alias("rank"))
 
 
+def _with_ranks(rows: DataFrame, ranks: DataFrame) -> DataFrame:
+    def of(kind: str) -> DataFrame:
+        own = ranks.where(F.col("kind") == kind).select("code", *YEAR_MONTH, "rate", "rank")
+        return own.toDF(kind, *YEAR_MONTH, f"{kind}_delay_rate", f"{kind}_rank_by_delay")
+
+    # One carrier may serve nearly every airport, whereas an airport has few carriers.
+    rows = join_lookup(rows, of("carrier"), ["carrier", *YEAR_MONTH], spread_by="airport")
+    return rows.join(of("airport"), ["airport", *YEAR_MONTH], "left")
+
+
 def route_ranks(silver: DataFrame) -> DataFrame:
     """Every route-month with the monthly rate and rank of its carrier and of its airport."""
-    rows, ranks = silver.select(*ROUTE_MONTH), monthly_ranks(silver)
-    added = {kind: [f"{kind}_delay_rate", f"{kind}_rank_by_delay"] for kind in ("airport", "carrier")}
-    for kind, names in added.items():
-        own = ranks.where(F.col("kind") == kind).select("code", *YEAR_MONTH, "rate", "rank")
-        rows = rows.join(own.toDF(kind, *YEAR_MONTH, *names), [kind, *YEAR_MONTH], "left")
-    return rows.select(*ROUTE_MONTH, *added["carrier"], *added["airport"])
+    figures = (f"{kind}_{figure}" for kind in ROUTE for figure in ("delay_rate", "rank_by_delay"))
+    return _with_ranks(silver.select(*ROUTE_MONTH), monthly_ranks(silver)).select(*ROUTE_MONTH, *figures)
+
+
+def reporting_rows(silver: DataFrame) -> DataFrame:
+    """The complete reporting table: KPIs, delay minutes, trends and ranks, stamped with the time of writing."""
+    ranked = _with_ranks(silver, monthly_ranks(silver)).withColumn("period", period())
+    stamps = (F.current_timestamp().alias(name) for name in _STAMPS)
+    return ranked.select(*_kpis(), *_trends(), *(f"{kind}_rank_by_delay" for kind in ROUTE), *stamps)
+
+
+def publish_reporting_table(spark: SparkSession, source: str, target: str) -> dict:
+    """Replace the complete gold reporting table from a stored silver table, and profile it."""
+    profile = yearly_table(spark, target).replace(reporting_rows(read_path(spark, source))).agg(
+        F.count("*").alias("rows"),
+        F.avg("delay_rate").alias("avg_delay_rate"),
+        F.max("delay_rate").alias("max_delay_rate"),
+        total("total_flights").alias("total_flights"),
+    )
+    figures = profile.first().asDict()
+    log.info("published %s: %s", target, figures)
+    return figures
+
+
+def gold_bi_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table that BI tools read, as stored but without its time stamps."""
+    target = scratch_folder(spark, "gold-bi")
+    publish_reporting_table(spark, store_silver(spark, data_dir).path, target)
+    return read_path(spark, target).drop(*_STAMPS)
 
 
 def gold_bi_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild and store the gold reporting table."""
+    """Rebuild and store the volumes, rates and cause shares of every route-month."""
     return yearly_table(spark, scratch_folder(spark, "gold-bi")).replace(route_kpis(read_silver(spark, data_dir)))
 
 
@@ -82,4 +130,4 @@ def gold_bi_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_bi_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each route's carrier and airport ranked for punctuality in each month."""
-    return route_ranks(read_silver(spark, data_dir))
+    return route_ranks(monthly_rates(read_silver(spark, data_dir)))

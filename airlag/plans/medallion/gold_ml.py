@@ -7,7 +7,7 @@ from airlag.functions.calendar import calendar_features
 from airlag.functions.model_inputs import code_id, log_volume
 from airlag.functions.risk import DELAY_THRESHOLD, is_delayed
 from airlag.plans.features.series import with_lag_features
-from airlag.plans.medallion.silver import read_silver, yearly_table
+from airlag.plans.medallion.silver import monthly_rates, read_silver, yearly_table
 from airlag.schema import FEATURE_VERSION, LAG_FEATURES, YEAR_MONTH
 from airlag.sources.workspace import scratch_folder
 
@@ -42,7 +42,7 @@ def gold_features(
 
 def read_gold_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold feature table, derived on the fly from a data folder's landed reports."""
-    return gold_features(read_silver(spark, data_dir))
+    return gold_features(monthly_rates(read_silver(spark, data_dir)))
 
 
 def gold_ml_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from airlag.functions.arithmetic import total
 from airlag.functions.risk import is_delayed
 from airlag.plans.medallion.bronze import BronzeSync, bronze_table, sync_bronze
-from airlag.plans.medallion.gold_bi import route_kpis
+from airlag.plans.medallion.gold_bi import reporting_rows
 from airlag.plans.medallion.gold_ml import gold_features
-from airlag.plans.medallion.silver import clean_reports, yearly_table
+from airlag.plans.medallion.silver import clean_reports, silver_table, yearly_table
 from airlag.sources.datasets import read_path, table_path
 from airlag.sources.workspace import scratch_folder
 
@@ -38,14 +38,14 @@ def refresh_layers(spark: SparkSession, source: str, target: str, silver_only: b
     bronze = bronze_table(spark, f"{target}/bronze")
     sync = sync_bronze(landing, bronze, source)
     layers = {"bronze": bronze.read() if bronze.exists() else landing.limit(0)}
-    silver = layers["silver"] = yearly_table(spark, f"{target}/silver").replace(clean_reports(layers["bronze"]))
+    silver = layers["silver"] = silver_table(spark, f"{target}/silver").replace(clean_reports(layers["bronze"]))
 
     rejected = sync.rows_after - silver.count()
     share = rejected / max(sync.rows_after, 1)
     log.info("%d of %d bronze rows (%.1f%%) were rejected or superseded", rejected, sync.rows_after, 100 * share)
 
     if not silver_only:
-        layers["gold_bi"] = yearly_table(spark, f"{target}/gold_bi").replace(route_kpis(silver))
+        layers["gold_bi"] = yearly_table(spark, f"{target}/gold_bi").replace(reporting_rows(silver))
         layers["gold_ml"] = yearly_table(spark, f"{target}/gold_ml").replace(gold_features(silver))
     return Refresh(layers, sync, rejected, share)
 

@@ -89,7 +89,7 @@ def errors_by_year(silver: DataFrame) -> DataFrame:
 
 def baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly errors that a learned forecaster has to beat."""
-    return errors_by_year(read_silver(spark, data_dir))
+    return errors_by_year(monthly_rates(read_silver(spark, data_dir)))
 
 
 def baseline_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:

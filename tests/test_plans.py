@@ -3,11 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from airlag.plans.evaluation.cutoffs import threshold_sweep
 from airlag.plans.ingest.audit import load_audit_totals
 from airlag.plans.medallion.gold_bi import gold_bi_trends
-from airlag.plans.medallion.gold_ml import read_gold_features
+from airlag.plans.medallion.gold_ml import gold_features
+from airlag.plans.medallion.silver import silver_refresh
 from airlag.plans.reports.adjustments import calibrated_counts, cause_minutes_apportion
 from airlag.plans.reports.cost import delay_cost_report
 from airlag.plans.reports.delay_patterns import yearly_delay_trend
@@ -44,9 +46,23 @@ def test_a_forecast_report_reads_only_its_year_and_columns(spark, sample_dir):
     assert columns_read(plan) == {"carrier", "origin_airport", "year", "month", "created_at", "predicted_delay_rate"}
 
 
-@pytest.mark.parametrize(
-    "query", [read_gold_features, gold_bi_trends, delay_cost_report, load_audit_totals, threshold_sweep]
-)
+def test_gold_features_scan_and_shuffle_silver_once(spark, sample_dir):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(gold_features(silver_refresh(spark, sample_dir)))
+    assert re.findall(r"Exchange (\w+\(\w+)", plan) == ["hashpartitioning(airport", "HashedRelationBroadcastMode(List"]
+    assert plan.count("FileScan") == 1
+    assert not re.search("Cartesian|NestedLoop|Python", plan)
+
+
+def test_without_broadcasts_a_hot_carrier_month_is_spread_over_tasks(spark, as_if_large):
+    alike = {"carrier": "Q7X", "year": 2020, "month": 1, "arr_flights": 10, "arr_del15": 1, "delay_rate": 0.1}
+    silver = spark.range(800).select(F.col("id").cast("string").alias("airport"))
+    gold = gold_features(silver.withColumns({name: F.lit(value) for name, value in alike.items()}))
+    sizes = [size for _, size in gold.groupBy(F.spark_partition_id()).agg(F.count("carrier_lag1")).collect()]
+    assert sum(sizes) == 800 and max(sizes) < 400
+
+
+@pytest.mark.parametrize("query", [gold_bi_trends, delay_cost_report, load_audit_totals, threshold_sweep])
 def test_the_input_is_scanned_once_and_stays_in_the_jvm(spark, sample_dir, as_if_large, query):
     plan = final_plan(query(spark, sample_dir))
     assert plan.count("FileScan") == 1
