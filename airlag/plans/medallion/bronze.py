@@ -1,13 +1,19 @@
 """Bronze: an uncleaned copy of the landing table that holds still while later layers are built."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlag.functions.arithmetic import total
+from airlag.operators.lookup import join_lookup
 from airlag.schema import REPORT_FIELDS
+from airlag.sources.datasets import read_path
 from airlag.sources.tables import VersionedTable
+from airlag.sources.workspace import materialize
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -21,10 +27,23 @@ class BronzeSync:
     flights_after: int
 
 
+@dataclass(frozen=True)
+class BronzeIncrement:
+    """What one incremental sync found and did."""
+
+    source_rows: int
+    added_rows: int
+    rows_after: int
+
+
 def bronze_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path)
 
 
+def as_bronze(landed: DataFrame, source_name: str) -> DataFrame:
+    return landed.select("row_id", "id", *REPORT_FIELDS, "ingestion_timestamp", F.lit(source_name).alias("source_file"))
+
+
 def sync_bronze(landing: DataFrame, bronze: VersionedTable, source_name: str) -> BronzeSync:
     """Reload bronze, tagged with `source_name`, if the landing table has more rows than it.
 
@@ -34,7 +53,26 @@ def sync_bronze(landing: DataFrame, bronze: VersionedTable, source_name: str) ->
     rows_before = bronze.read().count() if bronze.exists() else 0
     reloaded = source_rows > rows_before
     if reloaded:
-        tag = F.lit(source_name).alias("source_file")
-        bronze.replace(landing.select("row_id", "id", *REPORT_FIELDS, "ingestion_timestamp", tag))
+        bronze.replace(as_bronze(landing, source_name))
     after = bronze.read().agg(F.count("*"), total("arr_flights")).first() if bronze.exists() else (0, 0)
     return BronzeSync(source_rows, rows_before, reloaded, *after)
+
+
+def add_new_rows(landing: DataFrame, bronze: VersionedTable, source_name: str) -> BronzeIncrement:
+    """Append the landed rows whose `row_id` bronze lacks, however old they are, tagged with `source_name`.
+
+    Only the two tables' ids are compared, and nothing is written if no row is new.
+    """
+    held = (bronze.read() if bronze.exists() else landing.limit(0)).select("row_id")
+    new_ids = materialize(landing.select("row_id").join(held, "row_id", "left_anti"))
+    if added := new_ids.count():
+        new = join_lookup(landing, new_ids, ["row_id"], how="left_semi") if bronze.exists() else landing
+        bronze.append(as_bronze(new, source_name))
+    outcome = BronzeIncrement(landing.count(), added, held.count() + added)
+    log.info("synced %s: %s", source_name, outcome)
+    return outcome
+
+
+def extend_bronze(spark: SparkSession, source: str, target: str) -> BronzeIncrement:
+    """Add the rows of a landing table that a bronze table doesn't hold yet."""
+    return add_new_rows(read_path(spark, source), bronze_table(spark, target), source)

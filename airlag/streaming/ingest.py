@@ -1,6 +1,6 @@
 """Consume the message log: reports go to the landing table, everything else to quarantine."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,18 +33,27 @@ def quarantine_table(spark: SparkSession, path: str) -> AppendTable:
     return AppendTable(spark, path, _QUARANTINE_SCHEMA, partition_by="load")
 
 
+def message_load() -> Column:
+    """The `load` that a message belongs to: that of the day it was sent."""
+    return F.concat(F.lit("messages-"), utc_day("sent_at").cast("string"))
+
+
+def landed_messages(parsed: DataFrame) -> DataFrame:
+    """The accepted messages as landed reports, whose times and row ids follow the order of the log."""
+    row_id = F.shiftleft(F.col("shard").cast("bigint"), _OFFSET_BITS) + F.col("shard_offset")
+    return as_landed(accepted(parsed), row_id, landed_at=F.col("sent_at"))
+
+
 def store_messages(deliveries: DataFrame, landing: AppendTable, quarantine: AppendTable) -> None:
     """Add each message to one of the two tables, unless it is there already.
 
     The tables themselves tell what has been seen, so redeliveries and replayed batches are dropped
     however late they come, without any streaming state.
     """
-    row_id = F.shiftleft(F.col("shard").cast("bigint"), _OFFSET_BITS) + F.col("shard_offset")
-    load = F.concat(F.lit("messages-"), utc_day("sent_at").cast("string"))
     with computed_once(once_per_message(parse_messages(deliveries))) as parsed:
-        reports = as_landed(accepted(parsed), row_id, landed_at=F.col("sent_at"))
-        for table, rows in ((landing, reports), (quarantine, rejected(parsed))):
-            table.append(not_yet_stored(rows.withColumn("load", load), table, MESSAGE_KEY, rising="shard_offset"))
+        for table, rows in ((landing, landed_messages(parsed)), (quarantine, rejected(parsed))):
+            loaded = rows.withColumn("load", message_load())
+            table.append(not_yet_stored(loaded, table, MESSAGE_KEY, rising="shard_offset"))
 
 
 def ingest_messages(

@@ -1,9 +1,9 @@
 from dataclasses import astuple
 
-from airlag.plans.medallion.bronze import bronze_table, sync_bronze
+from airlag.plans.medallion.bronze import add_new_rows, bronze_table, sync_bronze
 from airlag.plans.medallion.gold_bi import route_trends
 from airlag.plans.medallion.refresh import refresh, refresh_layers
-from airlag.plans.medallion.silver import clean_reports, merge_into_silver, yearly_table
+from airlag.plans.medallion.silver import clean_reports, merge_into_silver, silver_table
 from tests.comparison import assert_same_rows
 from tests.made_up import at, flights
 
@@ -21,10 +21,18 @@ def test_bronze_is_written_only_when_its_source_has_grown(spark, tmp_path):
     assert (bronze.version(), bronze.read().first().source_file) == (1, "landing")
 
 
-def test_merging_equals_rebuilding_and_can_be_repeated(spark, tmp_path):
+def test_an_incremental_sync_writes_only_new_rows_however_old(spark, tmp_path):
+    bronze, landed = bronze_table(spark, str(tmp_path)), flights(spark, [{}] * 4)
+    sources = {"first": landed.where("row_id IN (1, 3)"), "second": landed, "third": landed.where("row_id > 0")}
+    syncs = [astuple(add_new_rows(source, bronze, name)) for name, source in sources.items()]
+    assert (syncs, bronze.version()) == ([(2, 2, 2), (4, 2, 4), (3, 0, 4)], 2)
+    assert_same_rows(bronze.read().select("row_id", "source_file"), list(enumerate(["second", "first"] * 2)))
+
+
+def test_merging_equals_rebuilding_and_can_be_repeated(spark, tmp_path, as_if_large):
     stale = {"month": 2, "arr_del15": 99, "ingestion_timestamp": at(-5)}
     landed = flights(spark, [{}, {"month": 2}, {"arr_del15": 30}, stale, {"year": 2021}])
-    silver = yearly_table(spark, str(tmp_path))
+    silver = silver_table(spark, str(tmp_path))
     silver.replace(clean_reports(landed.where("row_id < 2")))
 
     merged = merge_into_silver(landed.where("row_id >= 2"), silver)
@@ -37,7 +45,7 @@ def test_merging_equals_rebuilding_and_can_be_repeated(spark, tmp_path):
 
 
 def test_a_resent_delivery_updates_although_its_rows_have_the_same_ids(spark, tmp_path):
-    silver = yearly_table(spark, str(tmp_path))
+    silver = silver_table(spark, str(tmp_path))
     silver.replace(clean_reports(flights(spark, [{}])))
     assert merge_into_silver(flights(spark, [{"ingestion_timestamp": at(60)}]), silver).first().outcome == "updated"
 

@@ -4,17 +4,20 @@ import pyarrow.parquet as pq
 import pytest
 
 from airlag import portable_sql
+from airlag.plans.medallion.gold_bi import reporting_rows
+from airlag.plans.medallion.refresh import refresh_layers
 from airlag.plans.medallion.silver import clean_reports
 from airlag.schema import ROUTE_MONTH
 from airlag.sources.datasets import BATCH_BYTES_SETTING, read_path
 from airlag.sources.tables import VersionedTable
 from airlag.streaming.alert_state import maintain_alerts
 from airlag.streaming.ingest import ingest_messages
+from airlag.streaming.layers import gold_overview, maintain_layers
 from airlag.streaming.silver import maintain_silver
 from airlag.streaming.views import VIEWS, publish_view
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 from tests.conftest import configured
-from tests.made_up import OddTables, write_tables
+from tests.made_up import MESSAGE_SCHEMA, OddTables, at, frame, write_tables
 from tests.restarts import run_interrupted
 
 VIEW_INPUTS = {
@@ -55,6 +58,18 @@ def test_silver(spark, odd_dir, tmp_path):
     assert_stored_as_stated(spark, target, "stream_silver_upsert", odd_dir)
 
 
+def test_all_layers(spark, odd_dir, tmp_path):
+    source, layers = tmp_path / "log", f"{tmp_path}/layers"
+    landed = refresh_layers(spark, f"{odd_dir}/flights.parquet", layers).sync.rows_after
+    run_interrupted(f"{odd_dir}/delay_messages.parquet", source, lambda: maintain_layers(spark, str(source), layers))
+    assert_matches_sql(gold_overview(spark, layers), portable_sql.load("stream_gold_refresh"), odd_dir)
+    assert_stored_as_stated(spark, f"{layers}/quarantine", "stream_quarantine", odd_dir)
+    _, accepted = run_sql(portable_sql.load("stream_ingest"), odd_dir)
+    assert read_path(spark, f"{layers}/bronze").count() == landed + len(accepted)
+    stored, rebuilt = read_path(spark, f"{layers}/gold_bi"), reporting_rows(read_path(spark, f"{layers}/silver"))
+    assert_same_rows(*(table.drop("created_at", "updated_at") for table in (stored, rebuilt)))
+
+
 def test_alert_state(spark, odd_dir, tmp_path):
     source, alerts, target = tmp_path / "calls", f"{odd_dir}/alerts.parquet", f"{tmp_path}/alerts"
     run_interrupted(f"{odd_dir}/api_calls.parquet", source, lambda: maintain_alerts(spark, str(source), alerts, target))
@@ -68,6 +83,16 @@ def test_live_views(spark, odd_dir, tmp_path, view):
     assert_same_rows(read_path(spark, target), VIEWS[view][0].of_batch(read_path(spark, table)))
 
 
+def test_one_late_message_rewrites_only_its_day_of_a_view(spark, tmp_path):
+    source, target, versions = f"{tmp_path}/log", f"{tmp_path}/view", []
+    for days in (range(20), [3]):
+        frame(spark, [(0, day, at(1440 * day), b"") for day in days], MESSAGE_SCHEMA).write.parquet(source, "append")
+        publish_view(spark, "throughput", source, target).awaitTermination()
+        versions.append(set(read_path(spark, target).inputFiles()))
+    assert_same_rows(spark.read.parquet(*versions[1] - versions[0]), [(at(1440 * 3), 2)])
+    assert read_path(spark, target).count() == 20
+
+
 def test_a_backlog_is_committed_in_steps(spark, odd_dir, tmp_path):
     read_path(spark, f"{odd_dir}/flights.parquet").repartition(3).write.parquet(f"{tmp_path}/rows")
     with configured(spark, {BATCH_BYTES_SETTING: "1"}):
