@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlag.functions.arithmetic import total
@@ -46,13 +46,17 @@ SUMMARY_ROWS = 10
 
 @dataclass(frozen=True)
 class AlertSettings:
-    """What the alert model learns, from which years, and how many bad months it must catch."""
+    """What the alert model learns, from which years (by default up to the latest), and how much it must catch."""
 
     target_threshold: float = DELAY_THRESHOLD
     min_recall: float = MIN_RECALL
     weighting: str = "sqrt_flights"
     first_year: int = FIRST_TRAINING_YEAR
-    last_year: int = 2025
+    last_year: int | None = None
+
+
+# The named queries learn from the years before that of their target month.
+QUERY_SETTINGS = AlertSettings(last_year=TARGET_YEAR - 1)
 
 
 @dataclass(frozen=True)
@@ -72,7 +76,11 @@ class AlertTraining:
         return train_classifier(self.data, runs, policy, trees, backend, run_id, notes, encoding=self.encoding)
 
 
-def read_history(spark: SparkSession, source: str, first_year: int, last_year: int) -> DataFrame:
+def within_years(first_year: int, last_year: int | None) -> Column:
+    return F.col("year") >= first_year if last_year is None else F.col("year").between(first_year, last_year)
+
+
+def read_history(spark: SparkSession, source: str, first_year: int, last_year: int | None) -> DataFrame:
     """One row per route-month from CSV history, or from a `.parquet` table of its text cells.
 
     A file has no times to tell repeats apart by, so the fullest report counts.
@@ -80,7 +88,7 @@ def read_history(spark: SparkSession, source: str, first_year: int, last_year: i
     cells = read_path(spark, source) if source.endswith(".parquet") else read_csv(spark, source, TRAINING_COLUMNS)
     require_columns(cells.columns, TRAINING_COLUMNS, source)
     fullest = newest_per_key(valid_reports(coerce_history(cells)), ROUTE_MONTH, ["arr_flights", "arr_del15"])
-    return monthly_rates(fullest.where(F.col("year").between(first_year, last_year)))
+    return monthly_rates(fullest.where(within_years(first_year, last_year)))
 
 
 def _with_row_features(lagged: DataFrame, encoding: DataFrame) -> DataFrame:
@@ -97,7 +105,7 @@ def prepare_alert_training(history: DataFrame, settings: AlertSettings = AlertSe
     }
     encoding = materialize(fit_encoding(history))
     examples = _with_row_features(with_lag_features(history), encoding).withColumns(targets)
-    return AlertTraining(prepare(examples, ALERT_FEATURES), encoding, settings)
+    return AlertTraining(prepare(materialize(examples), ALERT_FEATURES), encoding, settings)
 
 
 def score_routes(history: DataFrame, run: SavedRun, year: int, month: int, cutoff: float) -> DataFrame:
@@ -151,24 +159,23 @@ def score_month(
 ) -> DataFrame:
     """Score every route of the CSV history for one month with a saved run, and write the alert report."""
     saved = load_run(spark, run)
-    settings = saved.details["settings"]
-    history = read_history(spark, source, settings["first_year"], max(settings["last_year"], year))
+    history = read_history(spark, source, saved.details["settings"]["first_year"], last_year=None)
     return write_month_report(history, saved, target, year, month, cutoff).orderBy("place")
 
 
 def _history_and_runs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
-    source, settings = table_path(data_dir, "history_csv"), AlertSettings()
+    source, settings = table_path(data_dir, "history_csv"), QUERY_SETTINGS
     return read_history(spark, source, settings.first_year, settings.last_year), session_runs(spark, "alert", source)
 
 
 def train_recall_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save an alert model; returns every example with its split and its score."""
     history, runs = _history_and_runs(spark, data_dir)
-    return prepare_alert_training(history).train(runs).scored
+    return prepare_alert_training(history, QUERY_SETTINGS).train(runs).scored
 
 
 def month_alert_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert report for the target month, from this application's saved alert model."""
     history, runs = _history_and_runs(spark, data_dir)
-    run = load_or_train(spark, runs, lambda: prepare_alert_training(history).train(runs).run)
+    run = load_or_train(spark, runs, lambda: prepare_alert_training(history, QUERY_SETTINGS).train(runs).run)
     return write_month_report(history, run, scratch_folder(spark, "alerts"), TARGET_YEAR, TARGET_MONTH, ALERT_CUTOFF)

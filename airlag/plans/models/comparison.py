@@ -8,7 +8,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from airlag.plans.evaluation.curves import HELD_OUT_AREAS
-from airlag.plans.models.alerting import AlertSettings, AlertTraining, prepare_alert_training, read_history
+from airlag.plans.models.alerting import (
+    QUERY_SETTINGS,
+    AlertSettings,
+    AlertTraining,
+    prepare_alert_training,
+    read_history,
+)
 from airlag.plans.models.classifier import split_figure
 from airlag.plans.models.learners import CLASSIFIERS, TreeSettings
 from airlag.sources.csv_files import write_csv
@@ -66,4 +72,4 @@ def backend_comparison(
 ) -> DataFrame:
     """The backends compared. The default list ends with an unsupported name, whose row reports the error."""
     source, folder = table_path(data_dir, "history_csv"), scratch_folder(spark, "backends")
-    return compare_backends(spark, source, f"{folder}/runs", f"{folder}/comparison", backends)
+    return compare_backends(spark, source, f"{folder}/runs", f"{folder}/comparison", backends, QUERY_SETTINGS)

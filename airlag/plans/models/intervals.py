@@ -5,26 +5,25 @@ January. Its errors therefore include the cost of looking up to twelve months ah
 """
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlag.functions.arithmetic import clamp
 from airlag.operators.quantiles import value_at, value_ranks
-from airlag.plans.features.rate_features import RATE_LAGS, YearSplit, rate_training_rows
-from airlag.plans.features.series import usual_volume
+from airlag.plans.features.rate_features import YearSplit
 from airlag.plans.models.rate_forecast import (
     forecast_key,
     forecast_rates,
     history_and_rate_run,
-    through_the_year,
     with_predicted_rate,
+    year_inputs,
 )
 from airlag.plans.models.runs import SavedRun
-from airlag.schema import FORECAST_YEAR, ROUTE, ROUTE_MONTH
+from airlag.schema import FORECAST_YEAR, ROUTE_MONTH
 
 CONFIDENCE_LEVEL = 0.9
-# A volume class with fewer back-test errors than this uses the errors of all routes.
 MIN_CLASS_ERRORS = 200
 _ALL_ROUTES = -1
 
@@ -35,15 +34,14 @@ def _volume_class() -> Column:
 
 
 def backtest(history: DataFrame, run: SavedRun) -> DataFrame:
-    """Year-ahead forecasts for the test years, beside the reported `delay_rate` and the usual volume."""
-    rows = rate_training_rows(history, YearSplit(**run.details["years"]))
-    januaries = rows.where((F.col("split") == "test") & (F.col("month") == 1)).select(*ROUTE_MONTH, *RATE_LAGS)
-    volumes = history.groupBy(*ROUTE).agg(usual_volume().alias("arr_flights"))
-    forecasts = with_predicted_rate(through_the_year(januaries.join(volumes, ROUTE)), run.predictor)
+    """Year-ahead forecasts beside the reported `delay_rate`, for every test month of a route known by then."""
+    years = YearSplit(**run.details["years"])
+    inputs = (year_inputs(history, year) for year in range(years.last_train_year + 1, years.last_year + 1))
+    forecasts = with_predicted_rate(reduce(DataFrame.union, inputs), run.predictor)
     return forecasts.join(history.select(*ROUTE_MONTH, "delay_rate"), ROUTE_MONTH)
 
 
-def conformal_margins(tested: DataFrame, level: float) -> dict[int, float]:
+def conformal_margins(tested: DataFrame, level: float, min_class_errors: int) -> dict[int, float]:
     """Per volume class (at most 32), the absolute error that `level` of new forecasts stay within.
 
     This is split conformal prediction: of n errors, the ceil((n + 1) * level)-th smallest. A class
@@ -54,16 +52,21 @@ def conformal_margins(tested: DataFrame, level: float) -> dict[int, float]:
         F.abs(F.col("predicted_delay_rate") - F.col("delay_rate")).alias("error"),
     )
     ranks = value_ranks(errors, ["volume_class"], "error")
-    reliable = ranks.where((F.col("rows_total") >= MIN_CLASS_ERRORS) | (F.col("volume_class") == _ALL_ROUTES))
+    reliable = ranks.where((F.col("rows_total") >= min_class_errors) | (F.col("volume_class") == _ALL_ROUTES))
     margin = value_at("error", F.ceil((F.col("rows_total") + 1) * level) - 1)
     return dict(reliable.groupBy("volume_class").agg(margin.alias("margin")).dropna().collect())
 
 
-def with_intervals(forecasts: DataFrame, tested: DataFrame, level: float = CONFIDENCE_LEVEL) -> DataFrame:
-    """Add `prediction_lower` and `prediction_upper`. Without enough of a back-test they span 0 to 1."""
+def with_intervals(
+    forecasts: DataFrame, tested: DataFrame, level: float = CONFIDENCE_LEVEL, min_class_errors: int = MIN_CLASS_ERRORS
+) -> DataFrame:
+    """Add `prediction_lower` and `prediction_upper`. Without enough of a back-test they span 0 to 1.
+
+    A volume class with fewer than `min_class_errors` back-test errors uses those of all routes.
+    """
     if not 0 < level < 1:
         raise ValueError(f"the confidence level must lie between 0 and 1, not {level}")
-    margins = conformal_margins(tested, level)
+    margins = conformal_margins(tested, level, min_class_errors)
     overall = F.lit(margins.pop(_ALL_ROUTES, math.inf))
     margin = F.coalesce(*(F.when(_volume_class() == number, value) for number, value in margins.items()), overall)
     rate = F.col("predicted_delay_rate")

@@ -1,7 +1,6 @@
 """Fit Spark ML models on rows that have a `split`, a `label`, a `weight` and feature columns."""
 
 import logging
-import math
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -27,10 +26,7 @@ from airlag.sources.workspace import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
-# Every tree level is a Spark job, so training tasks should be neither tiny nor huge.
-MIN_TASK_ROWS = 10_000
-MAX_TASK_ROWS = 1_000_000
-HELD_BACK_SHARE = 0.1
+HELD_BACK_EVERY = 10
 LOGISTIC_L2 = 0.01
 
 
@@ -38,10 +34,10 @@ LOGISTIC_L2 = 0.01
 class TreeSettings:
     """The size of an ensemble and how it is kept from fitting noise.
 
-    Spark's trees have no penalty on leaf values. Instead a leaf needs `min_leaf_rows`, and a split
-    must gain `split_evidence` times what one picked at random would gain on the training set.
-    With `stop_early`, boosting ends at the first tree that doesn't help on a tenth of the training
-    rows, which it holds back for that.
+    Spark's trees have no penalty on leaf values; instead a leaf needs `min_leaf_rows`. Rows are
+    subsampled within each of `partitions`, so that number is part of the model: raise it to keep a
+    partition below a few million rows. With `stop_early`, boosting ends at the first tree that
+    doesn't help on a tenth of the training rows, which it holds back for that.
     """
 
     trees: int = 600
@@ -50,8 +46,8 @@ class TreeSettings:
     subsample: float = 0.9
     feature_share: float = 0.9
     seed: int = 42
-    min_leaf_rows: int = 20
-    split_evidence: float = 8.0
+    min_leaf_rows: int = 200
+    partitions: int = 4
     stop_early: bool = False
 
     def shared_params(self) -> dict:
@@ -62,45 +58,41 @@ class TreeSettings:
             "seed": self.seed,
         }
 
-    def boosting_params(self, chance_gain: float) -> dict:
+    def boosting_params(self) -> dict:
         return {
             **self.shared_params(),
             "maxIter": self.trees,
             "stepSize": self.learning_rate,
             "featureSubsetStrategy": str(float(self.feature_share)),
-            "minInfoGain": self.split_evidence * chance_gain,
             **({"validationIndicatorCol": "held_back", "validationTol": 1e-5} if self.stop_early else {}),
         }
 
 
 @dataclass(frozen=True)
 class Backend:
-    """A kind of model. `estimator` takes the settings and the label variance that a random split removes."""
+    """A kind of model: how to make its estimator, and the type that loads it."""
 
-    estimator: Callable[[TreeSettings, float], Estimator]
+    estimator: Callable[[TreeSettings], Estimator]
     model_type: type[Model]
 
 
 CLASSIFIERS = {
-    # Spark's log-loss gradient is four times the label's residual, so gains are 16 times as large.
-    "boosted_trees": Backend(
-        lambda trees, gain: GBTClassifier(**trees.boosting_params(16 * gain)), GBTClassificationModel
-    ),
+    "boosted_trees": Backend(lambda trees: GBTClassifier(**trees.boosting_params()), GBTClassificationModel),
     "random_forest": Backend(
-        lambda trees, _: RandomForestClassifier(numTrees=trees.trees, **trees.shared_params()),
+        lambda trees: RandomForestClassifier(numTrees=trees.trees, **trees.shared_params()),
         RandomForestClassificationModel,
     ),
-    "logistic_regression": Backend(lambda *_: LogisticRegression(regParam=LOGISTIC_L2), LogisticRegressionModel),
+    "logistic_regression": Backend(lambda _: LogisticRegression(regParam=LOGISTIC_L2), LogisticRegressionModel),
 }
 BACKENDS = {
     **CLASSIFIERS,
-    "boosted_regression": Backend(lambda trees, gain: GBTRegressor(**trees.boosting_params(gain)), GBTRegressionModel),
+    "boosted_regression": Backend(lambda trees: GBTRegressor(**trees.boosting_params()), GBTRegressionModel),
 }
 
 
 @dataclass(frozen=True)
 class TrainingData:
-    """Materialized examples of all splits, with the train medians of their features in vector order."""
+    """Stored examples of all splits, with the train medians of their features in vector order."""
 
     rows: DataFrame
     medians: Medians
@@ -133,11 +125,16 @@ class Predictor:
         shares = getattr(self.model, "featureImportances", None)
         return {} if shares is None else dict(zip(self.medians, shares.toArray().tolist()))
 
+    def branching_trees(self) -> int | None:
+        """How many trees are more than a single leaf; None for other models."""
+        trees = getattr(self.model, "trees", None)
+        return None if trees is None else sum(tree.depth > 0 for tree in trees)
+
 
 def prepare(examples: DataFrame, features: Sequence[str]) -> TrainingData:
-    """Check the features for leakage, count their nulls and learn their medians from the train split."""
+    """Check the features of stored examples for leakage, count their nulls and learn their train medians."""
     refuse_leakage(features)
-    rows = materialize(examples.select(*dict.fromkeys([*ROUTE_MONTH, "split", "label", "weight", *features])))
+    rows = examples.select(*dict.fromkeys([*ROUTE_MONTH, "split", "label", "weight", *features]))
     data = TrainingData(rows, train_medians(rows, features), null_counts(rows, features))
     log.info("nulls per feature: %s", data.null_counts)
     return data
@@ -155,19 +152,17 @@ def _without_summary(model: Model, spark: SparkSession) -> Model:
 def fit(data: TrainingData, backend: str, settings: TreeSettings) -> Predictor:
     """Fit a model on the train split."""
     train = data.rows.where(F.col("split") == "train")
-    size, variance = train.agg(F.count("*"), F.var_pop("label")).first()
-    if not size:
+    if train.isEmpty():
         raise ValueError("there are no rows to train on")
 
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, math.ceil(size / MIN_TASK_ROWS)), math.ceil(size / MAX_TASK_ROWS))
     # Subsampling goes by position, so a fixed order makes a rerun or a retried task draw the same rows.
-    ordered = train.repartition(tasks, *ROUTE_MONTH).sortWithinPartitions(*ROUTE_MONTH)
+    ordered = train.repartition(settings.partitions, *ROUTE_MONTH).sortWithinPartitions(*ROUTE_MONTH)
     features = array_to_vector(feature_values(data.medians)).alias("features")
-    held_back = (F.rand(settings.seed) < HELD_BACK_SHARE).alias("held_back")
+    held_back = (F.xxhash64(F.lit(settings.seed), *ROUTE_MONTH) % HELD_BACK_EVERY == 0).alias("held_back")
+    # Every tree level is a job, and without this cut each would carry the whole plan to its tasks.
     vectors = materialize(ordered.select("label", "weight", features, held_back))
 
     started = time.monotonic()
-    model = BACKENDS[backend].estimator(settings, variance / size).setWeightCol("weight").fit(vectors)
+    model = BACKENDS[backend].estimator(settings).setWeightCol("weight").fit(vectors)
     seconds = time.monotonic() - started
     return Predictor(backend, _without_summary(model, train.sparkSession), data.medians, seconds)

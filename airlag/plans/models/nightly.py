@@ -7,10 +7,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airlag.functions.calendar import period, period_of
 from airlag.functions.risk import alert_level, percent_risk_score
 from airlag.plans.evaluation.curves import HELD_OUT_AREAS
 from airlag.plans.medallion.silver import clean_reports, monthly_rates
-from airlag.plans.models.alerting import TARGET_MONTH, TARGET_YEAR, AlertSettings, prepare_alert_training, score_routes
+from airlag.plans.models.alerting import (
+    QUERY_SETTINGS,
+    TARGET_MONTH,
+    TARGET_YEAR,
+    AlertSettings,
+    prepare_alert_training,
+    score_routes,
+    within_years,
+)
 from airlag.plans.models.classifier import split_figure
 from airlag.plans.models.learners import TreeSettings
 from airlag.plans.models.runs import SavedRun, load_or_train, new_run_id
@@ -39,10 +48,6 @@ def run_metadata(spark: SparkSession, run: SavedRun) -> DataFrame:
     return spark.createDataFrame([row], _RUN_SCHEMA)
 
 
-def latest_run(metadata: DataFrame) -> DataFrame:
-    return metadata.orderBy(F.desc("trained_at"), F.desc("run_id")).limit(1)
-
-
 def retrain_and_score(
     spark: SparkSession,
     source: str,
@@ -53,7 +58,7 @@ def retrain_and_score(
     settings: AlertSettings = AlertSettings(),
     trees: TreeSettings = TreeSettings(),
 ) -> DataFrame:
-    """Retrain on the landing table, score every route for a month, and store the outcome.
+    """Retrain on the landed reports of all earlier months, score every route for a month, and store the outcome.
 
     `target` holds the `runs` and the tables `run_metadata`, `predictions` and `alerts`, each with
     one partition per run. Repeating a `run_id` reuses its saved model and rewrites its partitions,
@@ -62,8 +67,8 @@ def retrain_and_score(
     run_id = run_id or new_run_id("boosted_trees")
     if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", run_id):
         raise ValueError(f"a run id may only hold letters, digits, '_', '.' and '-', not {run_id!r}")
-    landed = read_path(spark, source).where(F.col("year").between(settings.first_year, settings.last_year))
-    history = monthly_rates(clean_reports(landed))
+    landed = read_path(spark, source).where(within_years(settings.first_year, settings.last_year))
+    history = monthly_rates(clean_reports(landed.where(period() < period_of(year, month))))
     run = load_or_train(
         spark,
         f"{target}/runs/{run_id}",
@@ -92,5 +97,5 @@ def retrain_and_score(
 
 def nightly_retrain_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """One full cycle for the target month; returns the predictions that it stored."""
-    source = table_path(data_dir, "flights")
-    return retrain_and_score(spark, source, scratch_folder(spark, "nightly"), TARGET_YEAR, TARGET_MONTH)
+    source, target = table_path(data_dir, "flights"), scratch_folder(spark, "nightly")
+    return retrain_and_score(spark, source, target, TARGET_YEAR, TARGET_MONTH, settings=QUERY_SETTINGS)

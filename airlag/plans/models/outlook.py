@@ -1,8 +1,11 @@
 """The yearly outlook: forecasts with their bounds and explanations, in the table that reports read."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airlag.functions.coercion import or_zero
 from airlag.plans.features.rate_features import YearSplit
 from airlag.plans.medallion.silver import monthly_rates
 from airlag.plans.models.attributions import with_contributions, with_top_features
@@ -12,21 +15,27 @@ from airlag.plans.models.rate_forecast import (
     RATE_TREES,
     forecast_key,
     forecast_rates,
+    history_and_rate_run,
     store_forecasts,
     train_rate_model,
     with_risk,
 )
 from airlag.plans.models.runs import SavedRun
-from airlag.schema import FORECAST_VALUES
+from airlag.schema import FORECAST_VALUES, FORECAST_YEAR
 from airlag.sources.datasets import read_path
+from airlag.sources.workspace import scratch_folder
+
+log = logging.getLogger(__name__)
 
 
 def complete_forecasts(history: DataFrame, run: SavedRun, year: int, level: float = CONFIDENCE_LEVEL) -> DataFrame:
-    """A year's forecasts with every column of the forecast table."""
+    """A year's forecasts with every column of the forecast table; `confidence` is 0 if it can't be measured."""
+    log.info("forecasting with run %s, bounds at level %s; on test: %s", run.run_id, level, run.details["test"])
     bounded = with_intervals(with_risk(forecast_rates(history, run, year), run), backtest(history, run), level)
     provenance = {
         "model_version": F.lit(run.run_id),
         "model_type": F.lit("regressor"),
+        "confidence": or_zero("confidence"),
         "prediction_date": F.current_timestamp(),
         "created_at": F.current_timestamp(),
     }
@@ -48,3 +57,9 @@ def publish_outlook(
     history = monthly_rates(read_path(spark, source))
     run = train_rate_model(history, runs, settings, years)
     return store_forecasts(complete_forecasts(history, run, year, level), target)
+
+
+def forecast_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete forecast table for the forecast year, as stored but without its time stamps."""
+    forecasts = complete_forecasts(*history_and_rate_run(spark, data_dir), FORECAST_YEAR)
+    return store_forecasts(forecasts, scratch_folder(spark, "forecasts")).drop("prediction_date", "created_at")

@@ -33,8 +33,7 @@ def train_production(spark: SparkSession, source: str, runs: str, settings: Tree
 
 
 def ranked_importances(spark: SparkSession, run: SavedRun) -> DataFrame:
-    ranked = sorted(run.details["importances"].items(), key=lambda item: (-item[1], item[0]))
-    rows = [(feature, importance, place) for place, (feature, importance) in enumerate(ranked, 1)]
+    rows = [(feature, importance, place) for place, (feature, importance) in enumerate(run.ranked_features(), 1)]
     return spark.createDataFrame(rows, "feature string, importance double, place int")
 
 

@@ -18,12 +18,13 @@ from airlag.plans.features.rate_features import (
     rate_training_rows,
 )
 from airlag.plans.features.series import upcoming_month
-from airlag.plans.medallion.silver import monthly_rates, read_silver, yearly_table
+from airlag.plans.medallion.silver import monthly_rates, read_silver
 from airlag.plans.models.learners import Predictor, TreeSettings, fit, prepare
 from airlag.plans.models.runs import SavedRun, load_or_train, new_run_id, save_run, session_runs
+from airlag.plans.reports.forecasts import forecast_table
 from airlag.schema import FORECAST_YEAR, ORIGIN_MONTH, ROUTE, ROUTE_MONTH, YEAR_MONTH
 from airlag.sources.datasets import table_path
-from airlag.sources.workspace import scratch_folder
+from airlag.sources.workspace import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +42,7 @@ def train_rate_model(
 ) -> SavedRun:
     """Fit the forecaster on the training years, measure it on the test years, and save it."""
     examples = rate_training_rows(history, years).withColumns({"label": F.col("delay_rate"), "weight": F.lit(1.0)})
-    data = prepare(examples, RATE_FEATURES)
+    data = prepare(materialize(examples), RATE_FEATURES)
     predictor = fit(data, _BACKEND, settings)
 
     test = data.rows.where(F.col("split") == "test").withColumnRenamed("label", "delay_rate")
@@ -51,20 +52,23 @@ def train_rate_model(
     return save_run(history.sparkSession, runs, new_run_id(_BACKEND), predictor, findings)
 
 
-def through_the_year(january: DataFrame) -> DataFrame:
-    """Twelve rows for each January row. The lags stay as they were known then; the calendar moves on."""
-    return january.fillna(0.0, RATE_LAGS).withColumn("month", every_month()).withColumns(season_flags(F.col("month")))
+def year_inputs(history: DataFrame, year: int) -> DataFrame:
+    """Twelve rows of inputs for each route that reported before `year`, from those reports alone.
+
+    The lags stay as they were known in January; the calendar moves on.
+    """
+    january = upcoming_month(history.where(F.col("year") < year), year, 1, RATE_SERIES_FEATURES)
+    january = january.select(*ROUTE_MONTH, "arr_flights", *RATE_LAGS).fillna(0.0, RATE_LAGS)
+    return january.withColumn("month", every_month()).withColumns(season_flags(F.col("month")))
 
 
 def forecast_rates(history: DataFrame, run: SavedRun, year: int) -> DataFrame:
     """The inputs and `predicted_delay_rate` for each month of `year` and each active route.
 
-    A route is active if it reported in the model's last test year. Its lags come from its latest
-    reports before `year`.
+    A route is active if it reported in the model's last test year.
     """
     active = history.where(F.col("year") == run.details["years"]["last_year"])
-    january = upcoming_month(history, year, 1, RATE_SERIES_FEATURES).join(active, ROUTE, "left_semi")
-    return with_predicted_rate(through_the_year(january.select(*ROUTE_MONTH, "arr_flights", *RATE_LAGS)), run.predictor)
+    return with_predicted_rate(year_inputs(history, year).join(active, ROUTE, "left_semi"), run.predictor)
 
 
 def forecast_key() -> list:
@@ -86,7 +90,7 @@ def with_risk(forecasts: DataFrame, run: SavedRun) -> DataFrame:
 
 def store_forecasts(forecasts: DataFrame, target: str) -> DataFrame:
     """Write forecasts to their table, replacing earlier ones for the same route and month."""
-    table = yearly_table(forecasts.sparkSession, target)
+    table = forecast_table(forecasts.sparkSession, target)
     table.upsert(forecasts, ORIGIN_MONTH)
     return table.read()
 

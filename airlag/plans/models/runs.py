@@ -6,11 +6,9 @@ from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airlag.plans.models.learners import BACKENDS, Predictor
 from airlag.sources import files
-from airlag.sources.datasets import read_path
 from airlag.sources.workspace import shared_folder
 
 METRICS_FILE = "metrics.json"
@@ -32,6 +30,10 @@ class SavedRun:
     def run_id(self) -> str:
         return self.details["run_id"]
 
+    def ranked_features(self) -> list[tuple[str, float]]:
+        """The features with their importances, the most important first."""
+        return sorted(self.details["importances"].items(), key=lambda item: (-item[1], item[0]))
+
     def artifact(self, name: str) -> str:
         """The path of the `model` or of a table that was saved with it."""
         return f"{self.folder}/{self.details['artifacts']}/{name}"
@@ -58,6 +60,7 @@ def save_run(
         "features": list(predictor.medians),
         "medians": predictor.medians,
         "importances": predictor.importances(),
+        "branching_trees": predictor.branching_trees(),
         **findings,
     }
     run = SavedRun(f"{runs}/{run_id}", predictor, details)
@@ -83,10 +86,10 @@ def load_run(spark: SparkSession, path: str) -> SavedRun:
 def session_runs(spark: SparkSession, model: str, source: str) -> str:
     """Where the named queries of this Spark application keep the runs of `model` trained on `source`.
 
-    The folder is named after a checksum of the table, so a model is never used with changed data.
+    The folder is named after the table's files, their sizes and their times of change, so a model
+    is never used with changed data.
     """
-    checksum = read_path(spark, source).agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0]
-    return f"{shared_folder(spark)}/{model}-runs_{checksum}"
+    return f"{shared_folder(spark)}/{model}-runs-{files.short_digest(files.data_files(spark, source))}"
 
 
 def load_or_train(spark: SparkSession, runs: str, train: Callable[[], SavedRun]) -> SavedRun:

@@ -9,9 +9,9 @@ from airlag.functions.risk import LEVELS
 from airlag.operators.ranking import top, top_per_group
 from airlag.operators.running import with_place
 from airlag.plans.features.encoding import sorted_codes
-from airlag.plans.medallion.silver import yearly_table
 from airlag.schema import FORECAST_VALUES, FORECAST_YEAR, ORIGIN_MONTH, TOP_FEATURES, YEAR_MONTH
 from airlag.sources.datasets import read_path, read_table, table_path
+from airlag.sources.tables import VersionedTable
 from airlag.sources.workspace import scratch_folder
 
 SEVERITY_ORDER = LEVELS[::-1]
@@ -19,6 +19,8 @@ SEVERITY_ORDER = LEVELS[::-1]
 CLASSIFICATION_CUTOFF = 0.47
 # The most rows that one search returns.
 SEARCH_LIMIT = 5000
+# What the named search looks for.
+SEARCH_CARRIER, SEARCH_MONTH = "Q7X", 7
 
 
 def current_forecasts(predictions: DataFrame, through: str = FORECAST_VALUES[-1]) -> DataFrame:
@@ -41,9 +43,14 @@ def read_forecasts(spark: SparkSession, data_dir: str, through: str, year: int |
     return current_forecasts(read_table(spark, data_dir, "ml_predictions"), through).where(matching(year=year))
 
 
+def forecast_table(spark: SparkSession, path: str) -> VersionedTable:
+    """Current forecasts, stored by year and route."""
+    return VersionedTable(spark, path, partition_by="year", bucket_by=["carrier", "origin_airport"])
+
+
 def compact_forecasts(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Store the current forecasts without their superseded versions."""
-    return yearly_table(spark, target).replace(current_forecasts(read_path(spark, source)))
+    return forecast_table(spark, target).replace(current_forecasts(read_path(spark, source)))
 
 
 def _count_of(level: str) -> Column:
@@ -157,7 +164,9 @@ def forecast_classification_stats(spark: SparkSession, data_dir: str) -> DataFra
     return risk_by_category(read_forecasts(spark, data_dir, through="risk_category", year=FORECAST_YEAR))
 
 
-def forecast_search(spark: SparkSession, data_dir: str, carrier: str = "Q7X", month: int = 7) -> DataFrame:
+def forecast_search(
+    spark: SparkSession, data_dir: str, carrier: str = SEARCH_CARRIER, month: int = SEARCH_MONTH
+) -> DataFrame:
     """One carrier's forecasts for one month of every year."""
     return search(read_forecasts(spark, data_dir, through="confidence"), carrier=carrier, month=month)
 

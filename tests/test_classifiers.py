@@ -8,28 +8,32 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
+from airlag.plans.evaluation.registry import latest_run
 from airlag.plans.ingest.history import load_history
 from airlag.plans.medallion.gold_ml import gold_features
 from airlag.plans.medallion.silver import clean_reports
 from airlag.plans.models.alerting import prepare_alert_training, read_history, score_month, train_alert_model
 from airlag.plans.models.comparison import compare_backends
 from airlag.plans.models.learners import CLASSIFIERS, TreeSettings
-from airlag.plans.models.nightly import latest_run, retrain_and_score
+from airlag.plans.models.nightly import retrain_and_score
 from airlag.plans.models.production import ranked_importances, train_on_gold
 from airlag.plans.models.runs import NoSavedRun
 from airlag.plans.serving.feature_store import write_store
 from airlag.plans.serving.predict import predict
+from airlag.plans.serving.prediction_log import delete_predictions
+from airlag.plans.serving.year_scoring import score_year
 from airlag.schema import LAG_FEATURES, MODEL_FEATURES, ROUTE, ROUTE_MONTH, SchemaError
-from airlag.sources.datasets import read_path
+from airlag.sources.datasets import read_path, read_table
 from airlag.sources.workspace import materialize
 from airlag.streaming.predictions import serve_requests
 from tests.comparison import assert_same_rows
 from tests.made_up import REQUEST_SCHEMA, at, flights, frame, predictable_reports
 from tests.restarts import run_interrupted
 
-SMALL = TreeSettings(trees=8, depth=3, learning_rate=0.3)
+SMALL = TreeSettings(trees=8, depth=3, learning_rate=0.3, min_leaf_rows=20)
 ODD_REPORTS = [
     {"year": 2002, "month": 5, "carrier": "C0", "airport": "A0", "arr_flights": 10, "arr_del15": 1},
     {"year": 2021, "month": 13, "carrier": "C0", "airport": "A0", "arr_flights": 10, "arr_del15": 1},
@@ -106,7 +110,9 @@ def test_the_production_cutoff_is_the_first_most_accurate(production):
     assert production.run.details["cutoff"]["tp"] == sum(test.predicted & test.label)
 
 
-def test_training_is_repeatable_however_the_input_is_partitioned(production, gold, tmp_path):
+def test_training_is_repeatable_whatever_the_partitions_and_cores(production, gold, tmp_path, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+    assert production.run.details["branching_trees"] == SMALL.trees
     assert_same_rows(train_on_gold(gold.repartition(5), str(tmp_path), SMALL).scored, production.scored)
 
 
@@ -140,6 +146,28 @@ def test_requests_are_answered_by_the_saved_model_and_logged_once(spark, product
     assert_same_rows(failed, [("invalid", ["carrier", "month"])])
 
 
+def test_a_rerun_does_not_restore_a_deleted_entry(spark, production, requests_file, folder, tmp_path):
+    schema = "call_id bigint, call_type string, target_id string, called_at timestamp"
+    frame(spark, [(1, "delete_prediction", "exact", at())], schema).write.parquet(f"{tmp_path}/calls")
+    predict(spark, requests_file, production.run.folder, f"{folder}/store", str(tmp_path))
+    assert delete_predictions(spark, f"{tmp_path}/calls", f"{tmp_path}/log").deleted == 1
+    predict(spark, requests_file, production.run.folder, f"{folder}/store", str(tmp_path))
+    assert_same_rows(read_path(spark, f"{tmp_path}/log").select("request_id"), [("again",), ("future",), ("unknown",)])
+
+
+def test_a_scored_year_holds_the_served_answers_and_leaves_other_years(
+    spark, production, requests_file, folder, sample_dir, tmp_path
+):
+    model = production.run.folder, f"{folder}/store"
+    for year in (2026, 2027, 2026):
+        stored = score_year(spark, *model, f"{tmp_path}/forecasts", year)
+    assert stored.dtypes == read_table(spark, sample_dir, "ml_predictions").dtypes
+    assert_same_rows(stored.dropna().groupBy("year").count(), [(2026, 12 * 37), (2027, 12 * 37)])
+    served = predict(spark, requests_file, *model, str(tmp_path)).where("request_id = 'future'").first()
+    row = stored.where("carrier = 'C3' AND origin_airport = 'A8' AND year = 2026 AND month = 7").first()
+    assert (round(row.predicted_delay_rate, 4), row.risk_category) == (served.prediction, served.risk_category)
+
+
 def test_an_interrupted_stream_gives_the_answers_of_a_bulk_run(spark, production, requests_file, folder, tmp_path):
     source, model = tmp_path / "arriving", (production.run.folder, f"{folder}/store")
     run_interrupted(requests_file, source, lambda: serve_requests(spark, str(source), *model, f"{tmp_path}/stream"))
@@ -211,3 +239,10 @@ def test_repeating_a_nightly_run_doubles_nothing(spark, tmp_path):
     metadata = read_path(spark, f"{tmp_path}/run_metadata")
     assert_same_rows(metadata.select("run_id", "train_rows"), [("007", 42 * 36)])
     assert_same_rows(latest_run(metadata), metadata)
+
+
+def test_a_nightly_run_learns_from_all_months_before_its_target(spark, tmp_path):
+    flights(spark, predictable_reports(range(2026, 2028))).write.parquet(f"{tmp_path}/landing")
+    retrain_and_score(spark, f"{tmp_path}/landing", str(tmp_path), 2027, 3, trees=replace(SMALL, trees=1))
+    run = read_path(spark, f"{tmp_path}/run_metadata").first()
+    assert run.train_rows + run.val_rows + run.test_rows == 14 * 36

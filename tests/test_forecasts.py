@@ -11,7 +11,7 @@ from airlag.plans.features.rate_features import RATE_FEATURES
 from airlag.plans.medallion.silver import clean_reports, monthly_rates
 from airlag.plans.models.attributions import with_contributions, with_top_features
 from airlag.plans.models.intervals import backtest, with_intervals
-from airlag.plans.models.outlook import complete_forecasts
+from airlag.plans.models.outlook import publish_outlook
 from airlag.plans.models.rate_forecast import RATE_TREES, forecast_rates, store_forecasts, train_rate_model
 from airlag.plans.reports.forecasts import current_forecasts, monitoring_summary
 from airlag.schema import ROUTE_MONTH, TOP_FEATURES
@@ -31,7 +31,7 @@ def history(spark):
 
 @pytest.fixture(scope="module")
 def run(history, tmp_path_factory):
-    settings = replace(RATE_TREES, trees=6, learning_rate=0.4, split_evidence=1.0)
+    settings = replace(RATE_TREES, trees=6, learning_rate=0.4, min_leaf_rows=20)
     return train_rate_model(history, str(tmp_path_factory.mktemp("runs")), settings)
 
 
@@ -62,6 +62,12 @@ def test_intervals_cover_the_rates_reported_later_and_widen_for_thin_routes(hist
     assert widths[30] > 1.5 * widths[400]
 
 
+def test_the_backtest_covers_routes_without_a_january_report_and_knows_no_later_volume(spark, run):
+    reports = [{"year": 2019, "month": 5}, {"month": 3, "arr_flights": 900}, {"year": 2021, "month": 7}]
+    tested = backtest(monthly_rates(clean_reports(flights(spark, reports))), run)
+    assert sorted(tested.select("year", "month", "arr_flights").collect()) == [(2020, 3, 100), (2021, 7, 500)]
+
+
 def test_without_a_backtest_an_interval_claims_nothing(history, run, forecasts):
     bounds = with_intervals(forecasts, backtest(history, run).limit(3)).select("prediction_lower", "prediction_upper")
     assert set(bounds.collect()) == {(0.0, 1.0)}
@@ -104,8 +110,12 @@ def test_contributions_are_the_shapley_values(spark, run, forecasts):
         assert [row.contributions[name] for name in RATE_FEATURES] == pytest.approx(expected, abs=1e-12)
 
 
-def test_the_outlook_replaces_earlier_forecasts_and_feeds_the_reports(spark, history, run, sample_dir, tmp_path):
-    first = store_forecasts(complete_forecasts(history, run, 2026), str(tmp_path))
+def test_the_outlook_replaces_earlier_forecasts_and_feeds_the_reports(spark, history, sample_dir, tmp_path):
+    history.write.parquet(f"{tmp_path}/silver")
+    settings = replace(RATE_TREES, trees=3)
+    first = publish_outlook(spark, f"{tmp_path}/silver", f"{tmp_path}/runs", str(tmp_path), 2026, settings=settings)
+    enclosed = F.col("predicted_delay_rate").between(F.col("prediction_lower"), F.col("prediction_upper"))
+    assert first.dropna().where(enclosed).count() == 12 * ACTIVE_ROUTES
     assert first.dtypes == read_table(spark, sample_dir, "ml_predictions").dtypes
     stored = store_forecasts(first.where("month = 3").withColumn("risk_category", F.lit("critical")), str(tmp_path))
     summary = monitoring_summary(current_forecasts(stored)).first()
