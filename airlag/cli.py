@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from airlag.plans.evaluation.curves import compare_runs
+from airlag.plans.evaluation.registry import register_runs, show_latest_run
 from airlag.plans.ingest.airports import load_airports
 from airlag.plans.ingest.daily import export_monthly_totals
 from airlag.plans.ingest.history import load_history
 from airlag.plans.ingest.uploads import load_uploads
 from airlag.plans.medallion.bootstrap import StageFailed, build_platform
+from airlag.plans.medallion.bronze import extend_bronze
+from airlag.plans.medallion.gold_bi import publish_reporting_table
 from airlag.plans.medallion.refresh import refresh
 from airlag.plans.medallion.silver import merge_landed
 from airlag.plans.models.alerting import score_month, train_alert_model
@@ -26,12 +29,17 @@ from airlag.plans.models.outlook import publish_outlook
 from airlag.plans.models.production import train_production
 from airlag.plans.reports.forecast_alerts import write_alert_reports
 from airlag.plans.reports.forecasts import compact_forecasts
+from airlag.plans.reports.operator_alerts import show_alerts
+from airlag.plans.reports.stored import run_report
 from airlag.plans.serving.feature_store import publish_features, reconcile_features
 from airlag.plans.serving.predict import predict
 from airlag.plans.serving.prediction_log import delete_predictions
+from airlag.plans.serving.year_scoring import score_year
 from airlag.session import build_session
+from airlag.sources.tables import list_obsolete
 from airlag.streaming.alert_state import maintain_alerts
 from airlag.streaming.ingest import ingest_messages
+from airlag.streaming.layers import maintain_layers
 from airlag.streaming.predictions import serve_requests
 from airlag.streaming.silver import maintain_silver
 from airlag.streaming.views import publish_view
@@ -43,22 +51,31 @@ COMMANDS: dict[str, Callable] = {
     "load-uploads": load_uploads,
     "roll-up-daily": export_monthly_totals,
     "refresh": refresh,
+    "extend-bronze": extend_bronze,
     "merge-silver": merge_landed,
+    "publish-reporting": publish_reporting_table,
     "publish-features": publish_features,
     "reconcile-features": reconcile_features,
     "train-production": train_production,
     "train-alerts": train_alert_model,
     "compare-backends": compare_backends,
     "compare-runs": compare_runs,
+    "register-runs": register_runs,
+    "latest-run": show_latest_run,
     "score-month": score_month,
+    "score-year": score_year,
     "nightly": retrain_and_score,
     "forecast": publish_outlook,
     "compact-forecasts": compact_forecasts,
     "alert-reports": write_alert_reports,
+    "report": run_report,
+    "list-alerts": show_alerts,
     "predict": predict,
     "delete-predictions": delete_predictions,
+    "list-obsolete": list_obsolete,
     "stream-ingest": ingest_messages,
     "stream-silver": maintain_silver,
+    "stream-layers": maintain_layers,
     "stream-predict": serve_requests,
     "stream-alerts": maintain_alerts,
     "stream-view": publish_view,
