@@ -34,10 +34,11 @@ LOGISTIC_L2 = 0.01
 class TreeSettings:
     """The size of an ensemble and how it is kept from fitting noise.
 
-    Spark's trees have no penalty on leaf values; instead a leaf needs `min_leaf_rows`. Rows are
-    subsampled within each of `partitions`, so that number is part of the model: raise it to keep a
-    partition below a few million rows. With `stop_early`, boosting ends at the first tree that
-    doesn't help on a tenth of the training rows, which it holds back for that.
+    Spark's trees have no penalty on leaf values. Instead a leaf needs `min_leaf_rows` or, in a forest,
+    whose averaging does that job, `forest_leaf_rows`. Rows are subsampled within each of
+    `partitions`, so that number is part of the model: raise it to keep a partition below a few
+    million rows. With `stop_early`, boosting ends at the first tree that doesn't help on a tenth of
+    the training rows, which it holds back for that.
     """
 
     trees: int = 600
@@ -47,21 +48,21 @@ class TreeSettings:
     feature_share: float = 0.9
     seed: int = 42
     min_leaf_rows: int = 200
+    forest_leaf_rows: int = 20
     partitions: int = 4
     stop_early: bool = False
 
     def shared_params(self) -> dict:
-        return {
-            "maxDepth": self.depth,
-            "subsamplingRate": self.subsample,
-            "minInstancesPerNode": self.min_leaf_rows,
-            "seed": self.seed,
-        }
+        return {"maxDepth": self.depth, "subsamplingRate": self.subsample, "seed": self.seed}
+
+    def forest_params(self) -> dict:
+        return {**self.shared_params(), "numTrees": self.trees, "minInstancesPerNode": self.forest_leaf_rows}
 
     def boosting_params(self) -> dict:
         return {
             **self.shared_params(),
             "maxIter": self.trees,
+            "minInstancesPerNode": self.min_leaf_rows,
             "stepSize": self.learning_rate,
             "featureSubsetStrategy": str(float(self.feature_share)),
             **({"validationIndicatorCol": "held_back", "validationTol": 1e-5} if self.stop_early else {}),
@@ -79,8 +80,7 @@ class Backend:
 CLASSIFIERS = {
     "boosted_trees": Backend(lambda trees: GBTClassifier(**trees.boosting_params()), GBTClassificationModel),
     "random_forest": Backend(
-        lambda trees: RandomForestClassifier(numTrees=trees.trees, **trees.shared_params()),
-        RandomForestClassificationModel,
+        lambda trees: RandomForestClassifier(**trees.forest_params()), RandomForestClassificationModel
     ),
     "logistic_regression": Backend(lambda _: LogisticRegression(regParam=LOGISTIC_L2), LogisticRegressionModel),
 }
