@@ -19,10 +19,17 @@ from airlag.sources import files
 from airlag.sources.workspace import scratch_folder
 
 _ARCHIVE = "airlag-modules.zip"
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make airlag importable on executors that don't have it installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make airlag importable on executors that don't have it installed, and keep Arrow batches small.
+
+    Ten thousand documents, Spark's default batch, would be held several times over by each task.
+    A batch size that the session sets itself is left alone.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 << 20)
     if any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
         return
     package, content = Path(__file__).resolve().parents[1], io.BytesIO()
@@ -53,13 +60,16 @@ def map_batches(
     max_bytes: int = 1 << 20,
 ) -> DataFrame:
     """Apply `function`, which returns the columns of `schema` by name, to each batch or to its `slices`."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, slice_by, max_bytes) if slice_by else [batch]:
                 yield pa.RecordBatch.from_pydict(function(part), fields)
+        # Workers outlive tasks, and would otherwise each keep the memory of their largest.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return rows.mapInArrow(apply, schema)
 
@@ -80,7 +90,7 @@ def shard_of(value: str | Column, shards: int) -> Column:
 
 def dealt(rows: DataFrame, column: str, count: int) -> GroupedData:
     """Group by a column of numbers below `count`, and give every task equally many of the groups."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.repartitionById(min(count, shuffle_partitions(rows.sparkSession)), column).groupBy(column)
 
 

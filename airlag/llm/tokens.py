@@ -2,7 +2,7 @@
 
 import json
 import os
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -57,15 +57,20 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
-        self._general = Tokenizer.from_str(definition)
-        self._general.encode_special_tokens = True
-        self._general.no_truncation()
-        self._general.no_padding()
+        self._definition = definition
         ranks = _byte_level_ranks(json.loads(definition))
         self._fast = ranks and tiktoken.Encoding(
             "byte-level", pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={}
         )
 
+    @cached_property
+    def _general(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.encode_special_tokens = True
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
         if not text:

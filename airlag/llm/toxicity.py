@@ -119,7 +119,7 @@ def _select_terms(texts: DataFrame, examples: DataFrame, settings: ToxicitySetti
         return {"term": distinct, "toxic": toxic, "clean": holders - toxic}
 
     chosen = texts.join(F.broadcast(examples), "doc_id")
-    counts = map_batches(chosen, presence, "term long, toxic long, clean long", "text", 4 << 20).groupBy("term")
+    counts = map_batches(chosen, presence, "term long, toxic long, clean long", "text", 2 << 20).groupBy("term")
     counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     toxic, clean = F.col("toxic"), F.col("clean")
     counts = stored(counts.where(toxic >= 2), "term-counts")

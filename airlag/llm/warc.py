@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from airlag.llm import relational
 from airlag.llm.relational import attach_by_id, join_groups, one_row_per_id, stored, text_or_empty
-from airlag.llm.tasks import arrow_schema, map_batches, ship_package
+from airlag.llm.tasks import arrow_schema, map_batches, prepare_workers
 from airlag.llm.warc_format import BLANK_LINE, MalformedRecord, create_file, open_file, read_records
 from airlag.sources import files
 
@@ -182,7 +182,7 @@ def fetch_records(index: DataFrame, folder: str) -> DataFrame:
     a large archive is spread over many tasks.
     """
     spark = index.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     entries = index.select("archive", "offset", "length", F.floor(F.col("offset") / _READ_BYTES).alias("range"))
     entries = entries.repartition(relational.shuffle_partitions(spark), "archive", "range")
     read = partial(_read_ranges, folder=folder, fields=arrow_schema(RECORD_SCHEMA))
