@@ -115,7 +115,8 @@ def _selected_spans(docs: DataFrame, seats: DataFrame, block_words: int, setting
         .withColumn("lap", F.explode(F.sequence(F.lit(0), F.lit(settings.max_epochs))))
         .withColumn("begin", begin)
         .withColumn("seat", F.explode(F.when(low < high, covered)))
-        .join(seats, ["source_rank", "seat"])
+        # Spark estimates the seats by the few sources that they come from, and would broadcast them.
+        .join(seats.hint("merge"), ["source_rank", "seat"])
         .groupBy("doc_id", "lap", "shard")
         .agg(F.min(start - F.col("begin")).alias("first_word"), F.sum(end - start).alias("words"))
     )
