@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlag.llm.arrays import opens_run
+from airlag.llm.draws import draw_of, lowest_draws
 from airlag.llm.relational import one_row_per_id, stored
 from airlag.llm.tasks import as_bytes, decoded, map_batches, map_shards
-from airlag.operators.ranking import top, top_per_group
+from airlag.operators.ranking import top
 
 UNDETERMINED = "und"
 
@@ -129,8 +130,8 @@ class LanguageModel:
 def _draw_examples(docs: DataFrame, settings: LanguageSettings) -> DataFrame:
     """Distinct labelled texts, numbered by `turn` so that the languages alternate."""
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    distinct = labelled.groupBy("lang", F.xxhash64("text").alias("draw")).agg(F.min("doc_id").alias("doc_id"))
-    drawn = top_per_group(distinct, ["lang"], ["draw"], settings.language_examples)
+    distinct = labelled.groupBy("lang", draw_of("text")).agg(F.min("doc_id").alias("doc_id"))
+    drawn = lowest_draws(distinct, "lang", settings.language_examples)
     drawn = top(drawn, ["place", "draw", "lang"], settings.max_examples, "turn").select("doc_id", "turn")
     return stored(as_bytes(docs.join(F.broadcast(drawn), "doc_id"), "lang", "turn"), "language-examples")
 
