@@ -16,9 +16,9 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airlag.llm.draws import draw_of, lowest_draws
 from airlag.llm.relational import stored, text_or_empty
 from airlag.operators.projection import with_columns_once
-from airlag.operators.ranking import top_per_group
 
 ALLOW, BLOCK = "allow", "block"
 NGRAM_LENGTHS = (3, 4, 5)
@@ -89,7 +89,7 @@ def train_url_model(
     known = labelled.where(F.col("verdict").isin(ALLOW, BLOCK))
     blocked = (F.col("verdict") == BLOCK).cast("double").alias("label")
     distinct = known.select(*host_and_path(text_or_empty("url")), blocked).distinct()
-    drawn = top_per_group(distinct, ["label"], [F.xxhash64("host", "path"), "host", "path"], verdict_examples)
+    drawn = lowest_draws(distinct.select("*", draw_of("host", "path")), "label", verdict_examples)
     drawn = drawn.orderBy("place", "label").limit(2 * verdict_examples)
     # The vectorizer wants at least one token, so every row gets an empty one.
     tokens = F.array_append(hashed_ngrams(buckets).cast("array<string>"), "")
