@@ -58,9 +58,12 @@ class Encoder:
 
     def __init__(self, definition: str):
         self._definition = definition
-        ranks = _byte_level_ranks(json.loads(definition))
+        parsed = json.loads(definition)
+        ranks = _byte_level_ranks(parsed)
+        # They are never produced, but with none to look for, tiktoken stops its search at every byte.
+        special = {token["content"]: token["id"] for token in parsed["added_tokens"]}
         self._fast = ranks and tiktoken.Encoding(
-            "byte-level", pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={}
+            "byte-level", pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special
         )
 
     @cached_property
