@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from airlag.functions.arithmetic import row_sum, total
 from airlag.llm.block_max import BlockMaxIndex, SparseVector
-from airlag.llm.relational import one_row_per_id, stored
+from airlag.llm.draws import draw_of, may_be_among_lowest
+from airlag.llm.relational import one_row_per_id, shuffle_partitions, stored
 from airlag.llm.tasks import as_bytes, decoded, map_batches
 from airlag.llm.terms import Vocabulary, family, text_terms
 
@@ -90,11 +91,9 @@ def _draw_examples(texts: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     """`doc_id`, `toxic` and the hash `draw` of at most `most` labelled texts, one per family and label."""
     labels = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id")
     labels = labels.agg(F.max((F.col("toxic").cast("int") > 0).cast("int")).alias("toxic"))
-    labelled = texts.select("doc_id", F.shiftrightunsigned(F.xxhash64("text"), 1).alias("draw")).join(labels, "doc_id")
+    labelled = texts.select("doc_id", draw_of("text")).join(labels, "doc_id")
     distinct = stored(labelled.groupBy("draw", "toxic").agg(F.min("doc_id").alias("doc_id")), "labelled-texts")
-    # Draws are uniform, so the smallest are found without sending every partition's best to one task.
-    likely = F.col("draw") / 2.0**63 <= (2 * most + 100) / max(distinct.count(), 1)
-    drawn = distinct.where(likely).orderBy("draw", "toxic").limit(most)
+    drawn = distinct.where(may_be_among_lowest(most, F.lit(distinct.count()))).orderBy("draw", "toxic").limit(most)
 
     def families(batch: pa.RecordBatch) -> dict:
         carried = {name: batch[name] for name in ("doc_id", "toxic", "draw")}
@@ -149,6 +148,11 @@ def _count_terms(texts: DataFrame, vocabulary: Vocabulary) -> tuple[DataFrame, n
     return counted, 1 + np.log((1 + counted.count()) / (1 + holders))
 
 
+def _spread(vectors: DataFrame) -> DataFrame:
+    """Vectors are small but costly to search for, so they are spread by count rather than by size."""
+    return vectors.repartition(shuffle_partitions(vectors.sparkSession), "doc_id")
+
+
 def _fit(counted: DataFrame, idf: np.ndarray, examples: DataFrame, settings: ToxicitySettings) -> _Model:
     postings = F.sum(F.size("terms")).over(Window.orderBy("draw", "toxic"))
     sizes = counted.join(F.broadcast(examples), "doc_id").orderBy("draw", "toxic").limit(settings.max_examples)
@@ -167,8 +171,7 @@ def _fit(counted: DataFrame, idf: np.ndarray, examples: DataFrame, settings: Tox
             votes.append(fitted.vote(found[others], similarities[others]))
         return {"vote": votes, "toxic": batch["toxic"]}
 
-    spread = indexed.repartition(max(len(rows) // 5000, 1))
-    votes = map_batches(spread, votes_of_others, "vote double, toxic int").toArrow()
+    votes = map_batches(_spread(indexed), votes_of_others, "vote double, toxic int").toArrow()
     votes = votes.sort_by([("vote", "ascending"), ("toxic", "ascending")])
     return replace(model, curve=calibrate(votes["vote"].to_numpy(), votes["toxic"].to_numpy()))
 
@@ -195,4 +198,4 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySetting
             evidence.append(list(zip(model.doc_ids[shown], similarities, model.labels[shown])))
         return {"doc_id": batch["doc_id"], "score": _logistic(np.array(votes), *model.curve), "evidence": evidence}
 
-    return map_batches(counted, score, SCORE_SCHEMA)
+    return map_batches(_spread(counted), score, SCORE_SCHEMA)
