@@ -42,7 +42,7 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 
 def longest_rule(rules: Sequence[Rule]) -> Column:
-    """The `rule` and `verdict` for `host` and `path`, or null. Of equally long rules the longer host wins, then block."""
+    """The `rule` and `verdict` for `host` and `path`, or null. On a tie the longer host wins, then block."""
     host, path = F.col("host"), F.col("path")
     ordered = sorted(rules, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), reverse=True)
     fitting = (

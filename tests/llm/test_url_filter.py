@@ -28,7 +28,12 @@ def test_parsing_and_the_longest_rule(spark):
 
 def test_the_model_generalises_from_hosts_and_paths(spark):
     # Made-up URLs, in which "casino" is bad only in the host and "pills" only in the path.
-    shapes = {"{}-casino.test/{}": BLOCK, "{}.test/pills/{}": BLOCK, "{}.test/casino/{}": ALLOW, "pills{}.test/{}": ALLOW}
+    shapes = {
+        "{}-casino.test/{}": BLOCK,
+        "{}.test/pills/{}": BLOCK,
+        "{}.test/casino/{}": ALLOW,
+        "pills{}.test/{}": ALLOW,
+    }
     urls = [
         (f"http://{shape.format(*prose(4 * i + j, 2).split())}", verdict)
         for i in range(80)
