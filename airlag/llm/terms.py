@@ -55,19 +55,23 @@ def family(text: str) -> int | None:
 
 
 class Vocabulary:
-    """Numbers some terms from 0, and counts them in texts."""
+    """Numbers some terms from 0, and counts them in texts. The last number, `rest`, stands for all other terms."""
 
     def __init__(self, terms: list[int]):
         self._terms = np.sort(np.array(terms, np.int64))
         self._may_hold = np.zeros(1 << _FILTER_BITS, bool)
         self._may_hold[self._terms >> (64 - _FILTER_BITS)] = True
+        self.rest = len(self._terms)
 
     def __len__(self) -> int:
-        return len(self._terms)
+        return self.rest + 1
 
     def count(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """The ascending numbers of the known terms in the text, and how often each occurs."""
+        """The ascending numbers of the text's terms, and how often each occurs; none if it has no known term."""
         terms = text_terms(text)
-        terms = terms[self._may_hold[terms >> (64 - _FILTER_BITS)]]
-        numbers = np.searchsorted(self._terms, terms, "right") - 1
-        return np.unique(numbers[self._terms[numbers] == terms], return_counts=True)
+        likely = terms[self._may_hold[terms >> (64 - _FILTER_BITS)]]
+        places = np.searchsorted(self._terms, likely, "right") - 1
+        numbers, counts = np.unique(places[self._terms[places] == likely], return_counts=True)
+        if len(numbers) and (others := len(terms) - counts.sum()):
+            return np.append(numbers, self.rest), np.append(counts, others)
+        return numbers, counts

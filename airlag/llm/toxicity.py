@@ -3,6 +3,7 @@
 1. Labelled examples are drawn, one per family of copies, so that a much-copied text votes once.
 2. The vocabulary is the terms that a likelihood-ratio test ties to the toxic label. Abuse is a few
    words of a long text; over all words, the nearest examples would just be those on the same topic.
+   A text's other words count as one more term, which tells a stray word in a long text from dense abuse.
 3. Every document becomes a TF-IDF vector, with document frequencies counted over the whole corpus.
 4. A block-max inverted index finds its exact nearest examples by cosine.
 5. They vote, the nearer the more, and a logistic curve fitted to the examples' own leave-one-out
@@ -35,9 +36,9 @@ class ToxicitySettings:
     what is broadcast. A term must be `min_lift` times as common in toxic examples as in the others.
     """
 
-    neighbours: int = 15
+    neighbours: int = 7
     evidence: int = 3
-    min_lift: float = 10.0
+    min_lift: float = 5.0
     max_examples: int = 50_000
     max_terms: int = 20_000
     max_postings: int = 2_000_000

@@ -12,6 +12,17 @@ from tests.llm.corpus import by_id, documents, prose, table
 INSULTS = ["zuzzock", "yarxish", "quarzzy", "wuxtor"]
 
 
+def insult_cosine(texts: list[str | None], left: int, right: int) -> float:
+    """The TF-IDF cosine over the terms of the insults, and one term for everything else in a text that has any."""
+    known = text_terms(" ".join(INSULTS))
+    terms = [text_terms(text or "") for text in texts]
+    counts = np.array([(held[:, None] == known).sum(axis=0) for held in terms])
+    counts = np.column_stack([counts, (list(map(len, terms)) - counts.sum(axis=1)) * counts.any(axis=1)])
+    idf = 1 + np.log((1 + len(texts)) / (1 + (counts > 0).sum(axis=0)))
+    weights = (counts > 0) * (1 + np.log(counts.clip(1))) * idf
+    return weights[left] @ weights[right] / np.linalg.norm(weights[left]) / np.linalg.norm(weights[right])
+
+
 def test_the_block_max_search_equals_a_full_scan():
     draw = np.random.default_rng(0)
     idf = 1 + draw.random(12)
@@ -35,8 +46,15 @@ def test_the_block_max_search_equals_a_full_scan():
 
 def test_terms_ignore_case_and_share_stems():
     vocabulary = Vocabulary(text_terms("Éclairs").tolist())
-    assert sorted(vocabulary.count("ÉCLAIRS, éclairage; éclat! écl")[1]) == [1, 2, 2, 3]
-    assert vocabulary.count("x " * 300_000 + "éclairs")[1].tolist() == [1, 1, 1, 1]
+    *known, others = vocabulary.count("ÉCLAIRS, éclairage; éclat! écl")[1]
+    assert (sorted(known), others) == ([1, 2, 2, 3], 4)
+    assert vocabulary.count("x " * 300_000 + "éclairs")[1].tolist() == [1, 1, 1, 1, 300_000]
+
+
+def test_the_last_number_stands_for_the_other_terms_beside_a_known_one():
+    vocabulary = Vocabulary(text_terms("one two").tolist())
+    texts = ("two one", "two six one", "six ten", "")
+    assert [vocabulary.count(text)[0].tolist() for text in texts] == [[0, 1], [0, 1, 2], [], []]
 
 
 def test_calibration_recovers_the_rates_behind_the_votes():
@@ -56,10 +74,20 @@ def test_unlabelled_texts_are_judged_by_their_nearest_examples(spark):
     assert found[300][1:] == found[301][1:] == (found[1].score, [])
     assert found[303][1:] == found[0][1:]
     nearest = found[205].evidence[0]
-    assert (nearest.toxic, nearest.similarity) == (1, pytest.approx(1))
+    assert (nearest.toxic, nearest.similarity) == (1, pytest.approx(insult_cosine(texts, 205, nearest.doc_id), 1e-12))
+    assert found[303].evidence[0].similarity == pytest.approx(1)
     assert set(texts[nearest.doc_id].split()[-2:]) == set(texts[205].split()[-2:])
 
 
+def test_a_stray_word_in_a_long_text_is_told_from_abuse_with_the_same_word(spark):
+    abuse = [f"{prose(i, 20, 'abcde')} zuzzock zuzzock zuzzock" for i in range(40)]
+    strays = [f"{prose(i, 2000, 'abcde')} zuzzock" for i in range(40, 60)]
+    texts = abuse + strays + [prose(i, 20, "abcde") for i in range(60, 400)]
+    labels = table(spark, [(i, int(i < 40)) for i in range(400) if i % 4], "doc_id long, toxic int")
+    found = by_id(score_toxicity(documents(spark, texts), labels))
+    assert {i for i, row in found.items() if row.score >= 0.3} == set(range(40))
+
+
 def test_without_toxic_examples_nothing_is_toxic(spark):
     scores = score_toxicity(documents(spark, ["a b", "c"]), table(spark, [(0, 0)], "doc_id long, toxic int"))
     assert sorted(scores.collect()) == [(0, 0.0, []), (1, 0.0, [])]
