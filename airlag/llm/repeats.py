@@ -3,6 +3,7 @@
 No task can hold a corpus's suffix array. So the texts are cut into segments such that all copies
 of a passage meet in one shard (see `segments`), and each shard scans an enhanced suffix array of its
 distinct segments for maximal repeats (see `suffix_array`). Hashes only route; bytes decide.
+For a listing, those repeats are then grown across the borders of their segments (see `passages`).
 
 For all functions here, texts are UTF-8 bytes and null is empty. Repeats may overlap and may lie in
 one document, but never cross documents. Rows without an id are left out, rows that share one count
@@ -17,11 +18,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlag.functions.arithmetic import total
 from airlag.llm.arrays import flat_bytes
+from airlag.llm.passages import merged_spans, whole_passages
 from airlag.llm.relational import attach_by_id, join_groups, one_row_per_id, stored
 from airlag.llm.segments import repeat_candidates
 from airlag.llm.suffix_array import maximal_repeats
@@ -68,10 +70,13 @@ def _scan_shard(shard: pa.Table, min_bytes: int, report: _Reporter) -> dict:
     return {"variant": rows["variant"], "group_size": rows["group_size"], "finds": list(finds.values())}
 
 
-def _located_finds(docs: DataFrame, min_bytes: int, key_variants: int, report: _Reporter) -> DataFrame:
+def _texts(docs: DataFrame) -> DataFrame:
+    return as_bytes(one_row_per_id(docs.select("doc_id", "text")))
+
+
+def _located_finds(texts: DataFrame, min_bytes: int, key_variants: int, report: _Reporter) -> DataFrame:
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
-    texts = as_bytes(one_row_per_id(docs.select("doc_id", "text")))
     variants, places = repeat_candidates(texts, min_bytes, key_variants)
     shards = max(math.ceil(variants.agg(total(F.length("content"))).first()[0] / _SHARD_BYTES), 1)
     scan = partial(_scan_shard, min_bytes=min_bytes, report=report)
@@ -82,30 +87,22 @@ def _located_finds(docs: DataFrame, min_bytes: int, key_variants: int, report: _
 
 
 def repeat_groups(docs: DataFrame, min_bytes: int = 400, key_variants: int = 4096) -> DataFrame:
-    """One row per occurrence of each maximal repeat: `repeat_id` (its SHA-256), `length`, `doc_id` and `start`.
+    """One row per occurrence of each maximal repeat: `repeat_id`, `length`, `doc_id` and `start`.
 
-    A group lists all occurrences in the corpus. A repeat is maximal within its segment, so a passage
-    longer than that appears as a chain of overlapping groups, cut at the same places in every copy.
+    A group lists all occurrences in the corpus, and can be extended to neither side, however long it
+    is. A repeat of which every segment also occurs without it shows only in the groups of its parts.
     """
     starts = F.sequence("start", F.col("start") + (F.col("copies") - 1) * F.col("stride"), "stride")
-    finds = _located_finds(docs, min_bytes, key_variants, _each_occurrence)
-    return finds.select("repeat_id", "length", "doc_id", F.explode(starts).alias("start"))
+    texts = _texts(docs)
+    finds = _located_finds(texts, min_bytes, key_variants, _each_occurrence)
+    return whole_passages(finds.select("repeat_id", "length", "doc_id", F.explode(starts).alias("start")), texts)
 
 
 def repeated_spans(docs: DataFrame, min_bytes: int = 400, key_variants: int = 4096) -> DataFrame:
     """The longest runs of bytes that maximal repeats of at least `min_bytes` cover: `doc_id`, `start`, `end`."""
     end = F.col("start") + (F.col("copies") - 1) * F.col("stride") + F.col("length")
-    spans = _located_finds(docs, min_bytes, key_variants, _outermost_occurrences)
-    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
-    after_gap = F.col("start") > F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spans.select("doc_id", "start", end.alias("end"))
-        .withColumn("after_gap", after_gap)
-        .withColumn("run", F.count_if("after_gap").over(in_order))
-        .groupBy("doc_id", "run")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .drop("run")
-    )
+    spans = _located_finds(_texts(docs), min_bytes, key_variants, _outermost_occurrences)
+    return merged_spans(spans.select("doc_id", "start", end.alias("end")), ["doc_id"])
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 400, key_variants: int = 4096) -> DataFrame:
@@ -123,5 +120,5 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, key_variants: int = 40
 
     spans = repeated_spans(docs, min_bytes, key_variants).groupBy("doc_id")
     spans = stored(spans.agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("removed")), "removed-spans")
-    texts = attach_by_id(as_bytes(one_row_per_id(docs.select("doc_id", "text"))), spans)
+    texts = attach_by_id(_texts(docs), spans)
     return map_batches(texts, cut, "doc_id long, removed array<struct<start: long, end: long>>, kept binary", "text")

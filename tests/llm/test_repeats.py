@@ -79,7 +79,23 @@ def test_removal_equals_counting_every_window(spark, window, key_variants):
         assert found[i].kept == np.frombuffer(text, np.uint8)[~mask].tobytes()
 
 
-def test_groups_list_all_occurrences_in_the_corpus(spark):
+def test_a_passage_of_many_segments_is_one_maximal_group(spark):
+    notice, quote, chorus = prose(0, 2000), prose(1, 700), prose(2, 300)
+    opening = notice[:1500]
+    texts = [f"A{notice}B{quote}C", f"DD{notice}E{quote}F", f"G{opening}H", f"I{chorus}J{chorus}K", prose(3, 500), None]
+    groups = defaultdict(list)
+    for row in repeat_groups(documents(spark, texts)).collect():
+        groups[row.repeat_id, row.length].append((row.doc_id, row.start))
+    assert len(groups) == 4
+    assert {length: sorted(places) for (_, length), places in groups.items()} == {
+        len(notice): [(0, 1), (1, 2)],
+        len(opening): [(0, 1), (1, 2), (2, 1)],
+        len(quote): [(0, len(notice) + 2), (1, len(notice) + 3)],
+        len(chorus): [(3, 1), (3, len(chorus) + 2)],
+    }
+
+
+def test_groups_are_maximal_and_list_all_occurrences_in_the_corpus(spark):
     texts, groups = awkward_texts(24), defaultdict(list)
     for row in repeat_groups(documents(spark, texts), 24).collect():
         groups[row.repeat_id, row.length].append((row.doc_id, row.start))
@@ -88,3 +104,16 @@ def test_groups_list_all_occurrences_in_the_corpus(spark):
     for (_, length), places in groups.items():
         doc_id, start = places[0]
         assert len(places) > 1 and sorted(places) == occurrences(encoded, encoded[doc_id][start : start + length])
+        assert len({encoded[i][at - 1 : at] or i for i, at in places}) > 1
+        assert len({encoded[i][at + length :][:1] or i for i, at in places}) > 1
+    assert len({(length, min(places)) for (_, length), places in groups.items()}) == len(groups)
+
+    masks = [np.zeros(len(text), bool) for text in encoded]
+    for (_, length), places in groups.items():
+        for doc_id, start in places:
+            masks[doc_id][start : start + length] = True
+    assert all(map(np.array_equal, masks, covered(encoded, 24)))
+
+
+def test_texts_without_repeats_have_no_groups(spark):
+    assert repeat_groups(documents(spark, [prose(0, 500), None, ""])).collect() == []
