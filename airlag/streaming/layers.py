@@ -25,7 +25,8 @@ def absorb_messages(deliveries: DataFrame, layers: str) -> None:
     """Bring all layers up to date with a batch of messages. Doing it again changes nothing.
 
     A report moves the lags, trends and ranks of other routes and of later months, so gold is
-    rewritten from the batch's earliest year on.
+    rewritten from the batch's earliest year on. Trends and ranks read one more year of silver; only
+    the features' expanding means need all of it.
     """
     spark = deliveries.sparkSession
     bronze, silver = bronze_table(spark, f"{layers}/bronze"), silver_table(spark, f"{layers}/silver")
@@ -43,8 +44,9 @@ def absorb_messages(deliveries: DataFrame, layers: str) -> None:
 
     current, affected = silver.read(), F.col("year") >= first_year
     years = [row.year for row in current.where(affected).select("year").distinct().collect()]
-    for name, build in {"gold_bi": reporting_rows, "gold_ml": gold_features}.items():
-        yearly_table(spark, f"{layers}/{name}").replace_partitions(build(current).where(affected), years)
+    recent = current.where(F.col("year") >= first_year - 1)
+    for name, rows in {"gold_bi": reporting_rows(recent), "gold_ml": gold_features(current)}.items():
+        yearly_table(spark, f"{layers}/{name}").replace_partitions(rows.where(affected), years)
 
 
 def maintain_layers(spark: SparkSession, source: str, layers: str, interval: float | None = None) -> StreamingQuery:
