@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from airlag.functions.filters import all_of
 from airlag.operators.ranking import newest_per_key
-from airlag.sources import files
+from airlag.sources import files, retention
 from airlag.sources.workspace import computed_once
 
 BUCKETS_SETTING = "spark.airlag.tableBuckets"
@@ -221,13 +221,15 @@ class VersionedTable:
 
     def _commit(self, rows: DataFrame, kept: list[str], buckets: int) -> None:
         number, layout = self.version() + 1, self._layout(buckets)
-        added = [f"write=v{number}-{uuid4().hex[:8]}"]
-        _write_parquet(rows.withColumns(layout), f"{self.path}/{added[0]}", list(layout))
+        written = f"write=v{number}-{uuid4().hex[:8]}"
+        _write_parquet(rows.withColumns(layout), f"{self.path}/{written}", list(layout))
+        added = [written]
         for _ in layout:
             added = [f"{top}/{name}" for top in added for name in files.list_names(self.spark, f"{self.path}/{top}")]
         content = {"schema": rows.schema.jsonValue(), "buckets": buckets, "folders": kept + added}
         if number == 1 or content != self._current():
             files.write_json(self.spark, self._version_file(number), content)
+        retention.note_commit(self.path, written, {folder.partition("/")[0] for folder in content["folders"]})
 
 
 def list_obsolete(spark: SparkSession, table: str) -> dict:

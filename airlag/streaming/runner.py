@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from airlag.sources.retention import Retention
 from airlag.sources.tables import VersionedTable
 from airlag.sources.workspace import scratch_folder
 
@@ -16,11 +17,18 @@ def start_stream(
     """Feed `sink` a numbered micro-batch every `interval` seconds; without one, until the source is drained.
 
     Progress is kept in `<target>/_checkpoint`, so it stays with the output it describes. A batch is
-    replayed, under the same number, if the job stops before `sink` returns.
+    replayed, under the same number, if the job stops before `sink` returns. Table versions that
+    `sink` writes and later replaces are removed in time; see `Retention`.
     """
+    retention = Retention(rows.sparkSession)
+
+    def absorb(batch: DataFrame, number: int) -> None:
+        with retention.watching():
+            sink(batch, number)
+
     trigger = {"availableNow": True} if interval is None else {"processingTime": f"{interval} seconds"}
     writer = rows.writeStream.outputMode(mode).option("checkpointLocation", f"{target}/_checkpoint")
-    return writer.foreachBatch(sink).trigger(**trigger).start()
+    return writer.foreachBatch(absorb).trigger(**trigger).start()
 
 
 @dataclass(frozen=True)
