@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from airlag.functions.arithmetic import total
 from airlag.functions.coercion import or_zero
+from airlag.llm.copies import with_first_copy
 from airlag.llm.tasks import map_shards
 from airlag.llm.tokens import ID_BYTES, tokenize
 
@@ -99,12 +100,12 @@ def fill_sequences(examples: list[Piece], limits: Limits) -> Iterator[list[Piece
 
 def _pack_shard(shard: pa.Table, limits: Limits) -> dict:
     # Rows arrive in any order; sorting makes a retried task repeat its result.
-    shard = shard.sort_by([(name, "ascending") for name in ("doc_id", "ids", "prompt_tokens")])
+    shard = shard.sort_by([(name, "ascending") for name in ("doc_id", "first_copy", "ids", "prompt_tokens")])
     doc_ids, ids, prompts = (shard[name].to_pylist() for name in ("doc_id", "ids", "prompt_tokens"))
     seen, copies, examples = Counter(), [], []
-    for example, doc_id in enumerate(doc_ids):
-        copies.append(seen[doc_id])
-        seen[doc_id] += 1
+    for example, (doc_id, first_copy) in enumerate(zip(doc_ids, shard["first_copy"].to_pylist())):
+        copies.append(first_copy + seen[doc_id, first_copy])
+        seen[doc_id, first_copy] += 1
         length = len(ids[example]) // ID_BYTES
         examples.append(Piece(example, 0, length, min(max(prompts[example], 0), length)))
 
@@ -120,19 +121,21 @@ def _pack_shard(shard: pa.Table, limits: Limits) -> dict:
     return {name: [row[place] for row in rows] for place, name in enumerate(names)}
 
 
-def pack_examples(examples: DataFrame, limits: Limits, shards: int) -> DataFrame:
+def pack_examples(examples: DataFrame, limits: Limits, shards: int, first_copy: str | None = None) -> DataFrame:
     """Pack the result of `tokenize`. One row per piece, with the columns of `PIECE_SCHEMA`.
 
     Every id lies in exactly one piece, and a piece's last `loss_tokens` ids bear loss. Repeated
-    rows are all packed: those of one `doc_id` share a shard, where `copy` numbers them. A null
-    `doc_id` is carried along. Null or empty `ids` give no piece, null `prompt_tokens` is 0, and no
-    rows give no rows.
+    rows are all packed, and `copy` numbers those of one `doc_id`; null is an id like any other.
+    They share a shard unless `first_copy` names a column made by `with_first_copy`. Null or empty
+    `ids` give no piece, null `prompt_tokens` is 0, and no rows give no rows.
     """
-    ids = F.coalesce("ids", F.lit(b""))
     rows = examples.select(
-        F.col("doc_id").cast("long"), ids.alias("ids"), or_zero("prompt_tokens").cast("long").alias("prompt_tokens")
+        F.col("doc_id").cast("long"),
+        (F.col(first_copy) if first_copy else F.lit(0)).alias("first_copy"),
+        F.coalesce("ids", F.lit(b"")).alias("ids"),
+        or_zero("prompt_tokens").cast("long").alias("prompt_tokens"),
     )
-    shard_by = F.coalesce("doc_id", F.xxhash64("ids"))
+    shard_by = F.struct("doc_id", "first_copy")
     return map_shards(rows, partial(_pack_shard, limits=limits), PIECE_SCHEMA, shard_by, shards)
 
 
@@ -142,11 +145,13 @@ def pack_texts(
     """Tokenize and pack rows with `doc_id` and `text`, in shards of about `shard_bytes` of text.
 
     For instruction data, `prompt` names the column that precedes the text and bears no loss. A
-    null or empty text is just the end id, and a long one fills many sequences. See `pack_examples`.
+    null or empty text is just the end id, and a long one fills many sequences. The rows of a
+    much-repeated id are spread over all shards. See `pack_examples`.
     """
-    sizes = docs.agg(*(total(F.octet_length(name)) for name in ("text", prompt) if name)).first()
-    shards = max(math.ceil(sum(sizes) / shard_bytes), 1)
-    return pack_examples(tokenize(docs, tokenizer_path, prompt=prompt), limits, shards)
+    docs = docs.select("doc_id", "text", (F.col(prompt) if prompt else F.lit("")).alias("prompt"))
+    sizes = docs.agg(total(F.octet_length("text")), total(F.octet_length("prompt"))).first()
+    examples = tokenize(with_first_copy(docs), tokenizer_path, prompt="prompt", carried=["first_copy"])
+    return pack_examples(examples, limits, max(math.ceil(sum(sizes) / shard_bytes), 1), "first_copy")
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -162,3 +167,11 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
             F.col("pieces.loss_tokens").alias("loss_tokens"),
         )
     )
+
+
+def pad_sequences(sequences: DataFrame, tokens: int, pad_id: int = 0) -> DataFrame:
+    """Fill assembled `ids` up to `tokens`, and add how many are `padding`. A length that is a power of two stays."""
+    length = (F.length("ids") / ID_BYTES).cast("int")
+    padded = F.when(F.bit_count(length) == 1, length).otherwise(F.greatest(length, F.lit(tokens)))
+    ids = F.rpad("ids", padded * ID_BYTES, F.lit(pad_id.to_bytes(ID_BYTES, "little")))
+    return sequences.withColumns({"ids": ids, "padding": padded - length})

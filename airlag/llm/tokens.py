@@ -2,6 +2,7 @@
 
 import json
 import os
+from collections.abc import Sequence
 from functools import cached_property, lru_cache
 from pathlib import Path
 
@@ -90,8 +91,10 @@ def _worker_encoder(definition: Broadcast) -> Encoder:
     return Encoder(definition.value)
 
 
-def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = 0, prompt: str | None = None) -> DataFrame:
-    """One example per row: `doc_id`, its `ids` as bytes, and how many of them are `prompt_tokens`.
+def tokenize(
+    docs: DataFrame, tokenizer_path: str, end_id: int = 0, prompt: str | None = None, carried: Sequence[str] = ()
+) -> DataFrame:
+    """One example per row: `doc_id`, its `ids` as bytes, how many are `prompt_tokens`, and the `carried` columns.
 
     The ids are those of the column `prompt`, if one is named, then of `text`, then `end_id`.
     Nulls are empty. The tokenizer file only has to exist where this function is called.
@@ -103,11 +106,12 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = 0, prompt: str
         encoder = _worker_encoder(definition)
         prompts, texts = (list(map(encoder.encode, decoded(batch[name]))) for name in ("prompt", "text"))
         return {
-            "doc_id": batch["doc_id"],
+            **{name: batch[name] for name in ("doc_id", *carried)},
             "ids": [head + body + end for head, body in zip(prompts, texts)],
             "prompt_tokens": [len(head) // ID_BYTES for head in prompts],
         }
 
     prompts = (text_or_empty(prompt) if prompt else F.lit("")).cast("binary").alias("prompt")
-    rows = as_bytes(docs.select("doc_id", "text", prompts), "prompt")
-    return map_batches(rows, encode, "doc_id long, ids binary, prompt_tokens long", "text")
+    rows = as_bytes(docs.select("doc_id", "text", prompts, *carried), "prompt", *carried)
+    more = "".join(f", `{name}` {kind}" for name, kind in rows.select(*carried).dtypes)
+    return map_batches(rows, encode, f"doc_id long, ids binary, prompt_tokens long{more}", "text")

@@ -4,10 +4,12 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from airlag.llm.packing import Limits, Piece, assemble_sequences, fill_sequences, pack_texts
+from airlag.llm.packing import Limits, Piece, assemble_sequences, fill_sequences, pack_texts, pad_sequences
 from airlag.llm.tokens import Encoder, default_tokenizer
+from airlag.sources.datasets import read_table
 from tests.llm.corpus import prose, table
 
 
@@ -85,3 +87,42 @@ def test_prompts_bear_no_loss(spark):
     (sequence,) = assemble_sequences(pieces).collect()
     assert (sequence.lengths, sequence.loss_tokens) == ([5, 3, 2], [2, 3, 1])
     assert library_tokenizer(default_tokenizer()).decode(as_ids(sequence.ids)) == "one two three four!five six!seven!"
+
+
+def test_a_much_repeated_or_missing_id_is_spread_over_the_shards(spark):
+    rows = [(7, prose(0, 20))] * 200 + [(None, prose(i % 50, 20)) for i in range(100)] + [(7, None)]
+    rows += [(i // 2, prose(i, 20)) for i in range(100, 200)]
+    docs = table(spark, rows, "doc_id long, text string")
+    pieces = pack_texts(docs, default_tokenizer(), Limits(256, 16, 256), shard_bytes=8000).collect()
+    library, copies = library_tokenizer(default_tokenizer()), defaultdict(list)
+    for piece in pieces:
+        copies[piece.doc_id].append(piece.copy)
+    restored = [(piece.doc_id, library.decode(as_ids(piece.ids)[:-1]) or None) for piece in pieces]
+    assert sorted(restored, key=str) == sorted(rows, key=str)
+    assert all(sorted(numbers) == list(range(len(numbers))) for numbers in copies.values())
+    assert np.bincount([piece.sequence_id >> 32 for piece in pieces if piece.doc_id == 7]).max() < 70
+
+    again = pack_texts(docs.repartition(3), default_tokenizer(), Limits(256, 16, 256), shard_bytes=8000)
+    assert set(again.collect()) == set(pieces)
+
+
+def test_each_limit_binds_on_the_exchanges_of_stored_conversations(spark, sample_dir):
+    turns = read_table(spark, sample_dir, "conversations")
+    questions = turns.select("conv_id", (F.col("turn") + 1).alias("turn"), F.col("text").alias("question"))
+    answers = turns.where(F.col("role") == "assistant").join(questions, ["conv_id", "turn"])
+    exchanges = answers.withColumnRenamed("conv_id", "doc_id")
+    pieces = pack_texts(exchanges, default_tokenizer(), Limits(1024, 4, 850, min_cut=8), prompt="question")
+    sequences = assemble_sequences(pieces).collect()
+    demands = np.array([(sum(row.lengths), len(row.lengths), sum(row.loss_tokens)) for row in sequences])
+    assert demands.max(axis=0).tolist() == [1024, 4, 850]
+    assert len(sequences) <= 1.15 * (demands.sum(axis=0) / (1024, 4, 850)).max()
+
+
+def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
+    sequences = table(spark, [(np.arange(length, dtype="<u4").tobytes(),) for length in (3, 4, 6, 7)], "ids binary")
+    assert [(as_ids(row.ids), row.padding) for row in pad_sequences(sequences, 6, pad_id=50256).collect()] == [
+        ([0, 1, 2, 50256, 50256, 50256], 3),
+        ([0, 1, 2, 3], 0),
+        ([0, 1, 2, 3, 4, 5], 0),
+        ([0, 1, 2, 3, 4, 5, 6], 0),
+    ]
