@@ -3,7 +3,8 @@
 No task can hold a corpus's suffix array. So the texts are cut into segments such that all copies
 of a passage meet in one shard (see `segments`), and each shard scans an enhanced suffix array of its
 distinct segments for maximal repeats (see `suffix_array`). Hashes only route; bytes decide.
-For a listing, those repeats are then grown across the borders of their segments (see `passages`).
+For a listing, those repeats are then grown across the borders of their segments (see `passages`),
+and completed by the longer ones that only some of their occurrences share (see `nested_repeats`).
 
 For all functions here, texts are UTF-8 bytes and null is empty. Repeats may overlap and may lie in
 one document, but never cross documents. Rows without an id are left out, rows that share one count
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from airlag.functions.arithmetic import total
 from airlag.llm.arrays import flat_bytes
+from airlag.llm.nested_repeats import repeats_from
 from airlag.llm.passages import merged_spans, whole_passages
 from airlag.llm.relational import attach_by_id, join_groups, one_row_per_id, stored
 from airlag.llm.segments import repeat_candidates
@@ -86,11 +88,11 @@ def _located_finds(texts: DataFrame, min_bytes: int, key_variants: int, report:
     return located.withColumn("start", F.col("start") + F.col("offset"))
 
 
-def repeat_groups(docs: DataFrame, min_bytes: int = 400, key_variants: int = 4096) -> DataFrame:
-    """One row per occurrence of each maximal repeat: `repeat_id`, `length`, `doc_id` and `start`.
+def covering_groups(docs: DataFrame, min_bytes: int = 400, key_variants: int = 4096) -> DataFrame:
+    """Enough of the `repeat_groups` to cover every repeated byte, each with all its occurrences.
 
-    A group lists all occurrences in the corpus, and can be extended to neither side, however long it
-    is. A repeat of which every segment also occurs without it shows only in the groups of its parts.
+    A repeat of which every segment also occurs without it shows only in the groups of its parts.
+    That keeps the listing short for periodic texts and for large families of near copies.
     """
     starts = F.sequence("start", F.col("start") + (F.col("copies") - 1) * F.col("stride"), "stride")
     texts = _texts(docs)
@@ -98,6 +100,16 @@ def repeat_groups(docs: DataFrame, min_bytes: int = 400, key_variants: int = 409
     return whole_passages(finds.select("repeat_id", "length", "doc_id", F.explode(starts).alias("start")), texts)
 
 
+def repeat_groups(docs: DataFrame, min_bytes: int = 400, key_variants: int = 4096) -> DataFrame:
+    """One row per occurrence of every maximal repeat: `repeat_id`, `length`, `doc_id` and `start`.
+
+    A group lists all occurrences in the corpus, and can be extended to neither side, however long it
+    is. Its id is the SHA-256 of its bytes. Repeats nest, so a run of n equal bytes alone gives about
+    n * n / 2 rows; `covering_groups` is the short listing.
+    """
+    return repeats_from(covering_groups(docs, min_bytes, key_variants), _texts(docs), min_bytes)
+
+
 def repeated_spans(docs: DataFrame, min_bytes: int = 400, key_variants: int = 4096) -> DataFrame:
     """The longest runs of bytes that maximal repeats of at least `min_bytes` cover: `doc_id`, `start`, `end`."""
     end = F.col("start") + (F.col("copies") - 1) * F.col("stride") + F.col("length")

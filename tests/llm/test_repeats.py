@@ -1,3 +1,4 @@
+import hashlib
 import random
 from collections import Counter, defaultdict
 from itertools import groupby
@@ -9,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from airlag.llm.arrays import flat_bytes
-from airlag.llm.repeats import remove_repeats, repeat_groups
+from airlag.llm.repeats import covering_groups, remove_repeats, repeat_groups
 from airlag.llm.segments import text_segments
 from airlag.llm.suffix_array import maximal_repeats
 from tests.llm.corpus import by_id, documents, prose
@@ -95,9 +96,10 @@ def test_a_passage_of_many_segments_is_one_maximal_group(spark):
     }
 
 
-def test_groups_are_maximal_and_list_all_occurrences_in_the_corpus(spark):
+@pytest.mark.parametrize("listing", [covering_groups, repeat_groups])
+def test_groups_are_maximal_and_list_all_occurrences_in_the_corpus(spark, listing):
     texts, groups = awkward_texts(24), defaultdict(list)
-    for row in repeat_groups(documents(spark, texts), 24).collect():
+    for row in listing(documents(spark, texts), 24).collect():
         groups[row.repeat_id, row.length].append((row.doc_id, row.start))
     encoded = [(text or "").encode() for text in texts]
     assert max(map(len, groups.values())) >= 30
@@ -115,5 +117,20 @@ def test_groups_are_maximal_and_list_all_occurrences_in_the_corpus(spark):
     assert all(map(np.array_equal, masks, covered(encoded, 24)))
 
 
+def test_every_maximal_repeat_is_listed_even_if_all_its_parts_are_more_common(spark):
+    draw, passage = random.Random(0), prose(0, 16)
+    texts = [passage, f"<{passage}>", passage[:60], passage[20:], "z" * 20, "é" * 9, None, ""]
+    texts += [passage[:at] + "#" + passage[at:] for at in (10, 30, 45, 70)]
+    texts += ["".join(draw.choices("xy", k=50)) for _ in range(4)]
+    encoded, expected = [(text or "").encode() for text in texts], []
+    for part in {text[i:j] for text in encoded for i in range(len(text)) for j in range(i + 8, len(text) + 1)}:
+        places = occurrences(encoded, part)
+        before = {encoded[i][at - 1 : at] or i for i, at in places}
+        after = {encoded[i][at + len(part) :][:1] or i for i, at in places}
+        if len(before) > 1 and len(after) > 1:
+            expected += [(hashlib.sha256(part).hexdigest(), len(part), *place) for place in places]
+    assert sorted(repeat_groups(documents(spark, texts), 8).collect()) == sorted(expected)
+
+
 def test_texts_without_repeats_have_no_groups(spark):
     assert repeat_groups(documents(spark, [prose(0, 500), None, ""])).collect() == []
