@@ -27,6 +27,10 @@ from airlag.llm.terms import Vocabulary, family, text_terms
 
 SCORE_SCHEMA = "doc_id long, score double, evidence array<struct<doc_id: long, similarity: double, toxic: int>>"
 
+_MASS_SCHEMA = "term long, toxic double, clean double, toxic_texts double"
+# Multiples of this add up exactly, in whichever order the tasks finish.
+_MASS_STEP = 1 / 256
+
 
 @dataclass(frozen=True)
 class ToxicitySettings:
@@ -111,26 +115,30 @@ def _log_likelihood(*counts: Column) -> Column:
     return row_sum(F.when(count > 0, count * F.log(count / row_sum(counts))).otherwise(0.0) for count in counts)
 
 
-def _select_terms(texts: DataFrame, examples: DataFrame, settings: ToxicitySettings) -> Vocabulary:
-    def presence(batch: pa.RecordBatch) -> dict:
-        terms = [np.unique(text_terms(text), return_counts=True)[0] for text in decoded(batch["text"])]
-        distinct, place, holders = np.unique(np.concatenate(terms), return_inverse=True, return_counts=True)
-        toxic = np.bincount(place, np.repeat(batch["toxic"].to_numpy(), list(map(len, terms)))).astype(int)
-        return {"term": distinct, "toxic": toxic, "clean": holders - toxic}
+def _term_masses(batch: pa.RecordBatch) -> dict:
+    """Each term's logarithmic frequencies, summed over the `toxic` and the `clean` texts, and its `toxic_texts`."""
+    terms, counts = zip(*(np.unique(text_terms(text), return_counts=True) for text in decoded(batch["text"])))
+    distinct, place = np.unique(np.concatenate(terms), return_inverse=True)
+    masses = np.round((1 + np.log(np.concatenate(counts))) / _MASS_STEP) * _MASS_STEP
+    is_toxic = np.repeat(batch["toxic"].to_numpy(), list(map(len, terms)))
+    parts = {"toxic": masses * is_toxic, "clean": masses * (1 - is_toxic), "toxic_texts": is_toxic}
+    return {"term": distinct} | {name: np.bincount(place, part) for name, part in parts.items()}
 
+
+def _select_terms(texts: DataFrame, examples: DataFrame, settings: ToxicitySettings) -> Vocabulary:
+    """Compare terms' shares of each label's mass, so that one that recurs within a few toxic texts stands out."""
     chosen = texts.join(F.broadcast(examples), "doc_id")
-    counts = map_batches(chosen, presence, "term long, toxic long, clean long", "text", 2 << 20).groupBy("term")
-    counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    toxic, clean = F.col("toxic"), F.col("clean")
-    counts = stored(counts.where(toxic >= 2), "term-counts")
+    masses = map_batches(chosen, _term_masses, _MASS_SCHEMA, "text", 2 << 20).groupBy("term")
+    masses = stored(masses.agg(*(F.sum(name).alias(name) for name in ("toxic", "clean", "toxic_texts"))), "term-masses")
+    toxic, clean, tested = F.col("toxic"), F.col("clean"), F.col("toxic_texts") >= 2
 
-    all_toxic, all_clean = map(F.lit, examples.agg(total("toxic"), total(1 - toxic)).first())
+    all_toxic, all_clean, tests = map(F.lit, masses.agg(total(toxic), total(clean), F.count_if(tested)).first())
     split = _log_likelihood(toxic, clean) + _log_likelihood(all_toxic - toxic, all_clean - clean)
     statistic = 2 * (split - _log_likelihood(all_toxic, all_clean))
     # The largest of n unrelated terms' statistics is about 2 ln n.
-    telling = statistic > 2 * math.log(max(counts.count(), 1))
+    telling = statistic > 2 * F.log(tests)
     strong = toxic * all_clean >= settings.min_lift * clean * all_toxic
-    best = counts.where(telling & strong).orderBy(statistic.desc(), "term").limit(settings.max_terms)
+    best = masses.where(tested & telling & strong).orderBy(statistic.desc(), "term").limit(settings.max_terms)
     return Vocabulary([row.term for row in best.collect()])
 
 

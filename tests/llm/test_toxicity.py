@@ -88,6 +88,15 @@ def test_a_stray_word_in_a_long_text_is_told_from_abuse_with_the_same_word(spark
     assert {i for i, row in found.items() if row.score >= 0.3} == set(range(40))
 
 
+def test_a_word_that_recurs_in_just_two_toxic_examples_is_learned(spark):
+    insults = {**dict.fromkeys(range(20), " zuzzock"), **dict.fromkeys((20, 21, 100), " yarxish" * 12)}
+    # Filler words are common to both labels or hardly ever recur, so that none seems telling by chance.
+    texts = [f"{prose(i % 11, 6, 'abcde')} {prose(i, 54)}" + insults.get(i, "") for i in range(120)]
+    labels = table(spark, [(i, int(i in insults)) for i in range(100)], "doc_id long, toxic int")
+    found = by_id(score_toxicity(documents(spark, texts), labels))
+    assert {i for i, row in found.items() if row.score >= 0.3} == set(insults)
+
+
 def test_without_toxic_examples_nothing_is_toxic(spark):
     scores = score_toxicity(documents(spark, ["a b", "c"]), table(spark, [(0, 0)], "doc_id long, toxic int"))
     assert sorted(scores.collect()) == [(0, 0.0, []), (1, 0.0, [])]
