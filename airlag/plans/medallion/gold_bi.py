@@ -5,10 +5,9 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airlag.functions.arithmetic import ratio, total
+from airlag.functions.arithmetic import clamp, ratio, total
 from airlag.functions.calendar import period
 from airlag.operators.lookup import join_lookup
-from airlag.operators.quantiles import value_ranks
 from airlag.plans.medallion.silver import monthly_rates, read_silver, store_silver, yearly_table
 from airlag.schema import CAUSES, ROUTE, ROUTE_MONTH, TEXT_FIELDS, YEAR_MONTH
 from airlag.sources.datasets import read_path
@@ -17,6 +16,7 @@ from airlag.sources.workspace import materialize, scratch_folder
 log = logging.getLogger(__name__)
 
 _STAMPS = ["created_at", "updated_at"]
+_RATE_BANDS = 256
 
 
 def _kpis() -> list[str | Column]:
@@ -64,15 +64,22 @@ def route_trends(silver: DataFrame) -> DataFrame:
 
 
 def monthly_ranks(silver: DataFrame) -> DataFrame:
-    """Each carrier's and airport's `rate` of late arrivals per month, and its `rank`; 1 is best."""
+    """Each carrier's and airport's `rate` of late arrivals per month, and its `rank`; 1 is best.
+
+    Rates are ranked within narrow bands, after all those of lower bands, so a month spans many tasks.
+    """
     league = ["kind", *YEAR_MONTH]
     rates = materialize(
         silver.unpivot([*YEAR_MONTH, "arr_flights", "arr_del15"], ROUTE, "kind", "code")
         .groupBy(*league, "code")
         .agg(ratio(F.sum("arr_del15"), F.sum("arr_flights")).alias("rate"))
     )
-    ranked = join_lookup(rates, value_ranks(rates, league, "rate"), [*league, "rate"], spread_by="code")
-    return ranked.select(*league, "code", "rate", (F.col("rows_before") + 1).cast("int").alias("rank"))
+    banded, band = rates.withColumn("band", F.floor(clamp(F.col("rate"), 0.0, 1.0) * _RATE_BANDS)), [*league, "band"]
+    ahead = F.sum("count").over(Window.partitionBy(*league).orderBy("band")) - F.col("count")
+    bands = banded.groupBy(*band).count().select(*band, ahead.alias("ahead"))
+    placed = banded.withColumn("place", F.rank().over(Window.partitionBy(*band).orderBy("rate")))
+    ranked = join_lookup(placed, bands, band, spread_by="code")
+    return ranked.select(*league, "code", "rate", (F.col("ahead") + F.col("place")).cast("int").alias("rank"))
 
 
 def _with_ranks(rows: DataFrame, ranks: DataFrame) -> DataFrame:
@@ -82,7 +89,11 @@ def _with_ranks(rows: DataFrame, ranks: DataFrame) -> DataFrame:
 
     # One carrier may serve nearly every airport, whereas an airport has few carriers.
     rows = join_lookup(rows, of("carrier"), ["carrier", *YEAR_MONTH], spread_by="airport")
-    return rows.join(of("airport"), ["airport", *YEAR_MONTH], "left")
+    # Joined on the airport alone, each route stays in one task, and its trends need no shuffle of their own.
+    figures = ["airport_delay_rate", "airport_rank_by_delay"]
+    by_month = (F.map_from_entries(F.collect_list(F.struct(period(), name))).alias(name) for name in figures)
+    airports = of("airport").dropna(subset=YEAR_MONTH).repartition("airport").groupBy("airport").agg(*by_month)
+    return rows.join(airports, "airport", "left").withColumns({name: F.col(name)[period()] for name in figures})
 
 
 def route_ranks(silver: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from airlag.functions.risk import is_delayed
 from airlag.plans.medallion.bronze import BronzeSync, bronze_table, sync_bronze
 from airlag.plans.medallion.gold_bi import reporting_rows
 from airlag.plans.medallion.gold_ml import gold_features
-from airlag.plans.medallion.silver import clean_reports, silver_table, yearly_table
+from airlag.plans.medallion.silver import clean_reports, gold_table, silver_table
 from airlag.sources.datasets import read_path, table_path
 from airlag.sources.workspace import scratch_folder
 
@@ -29,24 +29,28 @@ class Refresh:
     rejected_share: float
 
 
-def refresh_layers(spark: SparkSession, source: str, target: str, silver_only: bool = False) -> Refresh:
+def refresh_layers(
+    spark: SparkSession, source: str, target: str, silver_only: bool = False, origin: str | None = None
+) -> Refresh:
     """Rebuild bronze, silver and both gold tables under `target`, each from the stored layer before it.
 
     Every table switches to its new content in one step, so running again repairs a failed run.
+    An `origin` is stored in silver's column `source`, which a stream would otherwise rewrite silver to add.
     """
     landing = read_path(spark, source)
     bronze = bronze_table(spark, f"{target}/bronze")
     sync = sync_bronze(landing, bronze, source)
     layers = {"bronze": bronze.read() if bronze.exists() else landing.limit(0)}
-    silver = layers["silver"] = silver_table(spark, f"{target}/silver").replace(clean_reports(layers["bronze"]))
+    cleaned = clean_reports(layers["bronze"]).withColumns({"source": F.lit(origin)} if origin else {})
+    silver = layers["silver"] = silver_table(spark, f"{target}/silver").replace(cleaned)
 
     rejected = sync.rows_after - silver.count()
     share = rejected / max(sync.rows_after, 1)
     log.info("%d of %d bronze rows (%.1f%%) were rejected or superseded", rejected, sync.rows_after, 100 * share)
 
     if not silver_only:
-        layers["gold_bi"] = yearly_table(spark, f"{target}/gold_bi").replace(reporting_rows(silver))
-        layers["gold_ml"] = yearly_table(spark, f"{target}/gold_ml").replace(gold_features(silver))
+        layers["gold_bi"] = gold_table(spark, f"{target}/gold_bi").replace(reporting_rows(silver))
+        layers["gold_ml"] = gold_table(spark, f"{target}/gold_ml").replace(gold_features(silver))
     return Refresh(layers, sync, rejected, share)
 
 

@@ -9,7 +9,7 @@ from airlag.plans.medallion.bronze import as_bronze, bronze_table
 from airlag.plans.medallion.gold_bi import reporting_rows
 from airlag.plans.medallion.gold_ml import gold_features
 from airlag.plans.medallion.refresh import refresh_layers
-from airlag.plans.medallion.silver import clean_reports, silver_table, valid_reports, yearly_table
+from airlag.plans.medallion.silver import clean_reports, gold_table, silver_table, valid_reports
 from airlag.schema import LAG_FEATURES, ROUTE_MONTH
 from airlag.sources.datasets import read_path, table_path
 from airlag.sources.message_log import stream_messages
@@ -46,7 +46,7 @@ def absorb_messages(deliveries: DataFrame, layers: str) -> None:
     years = [row.year for row in current.where(affected).select("year").distinct().collect()]
     recent = current.where(F.col("year") >= first_year - 1)
     for name, rows in {"gold_bi": reporting_rows(recent), "gold_ml": gold_features(current)}.items():
-        yearly_table(spark, f"{layers}/{name}").replace_partitions(rows.where(affected), years)
+        gold_table(spark, f"{layers}/{name}").replace_partitions(rows.where(affected), years)
 
 
 def maintain_layers(spark: SparkSession, source: str, layers: str, interval: float | None = None) -> StreamingQuery:
@@ -73,6 +73,6 @@ def gold_overview(spark: SparkSession, layers: str) -> DataFrame:
 def stream_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the layers from the landed reports, stream the whole message log into them, and show gold."""
     layers = scratch_folder(spark, "layers")
-    refresh_layers(spark, table_path(data_dir, "flights"), layers)
+    refresh_layers(spark, table_path(data_dir, "flights"), layers, origin=LANDED)
     maintain_layers(spark, table_path(data_dir, "delay_messages"), layers).awaitTermination()
     return gold_overview(spark, layers)

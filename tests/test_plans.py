@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airlag.plans.evaluation.cutoffs import threshold_sweep
 from airlag.plans.ingest.audit import load_audit_totals
-from airlag.plans.medallion.gold_bi import gold_bi_trends
+from airlag.plans.medallion.gold_bi import gold_bi_trends, reporting_rows
 from airlag.plans.medallion.gold_ml import gold_features
 from airlag.plans.medallion.silver import silver_refresh
 from airlag.plans.reports.adjustments import calibrated_counts, cause_minutes_apportion
@@ -82,3 +82,9 @@ def test_a_few_requests_read_only_their_airports_from_the_store(spark, sample_di
 
 def test_a_payload_is_decoded_once(spark, sample_dir):
     assert final_plan(silver_candidates(read_table(spark, sample_dir, "delay_messages"))).count("decode_payloads") == 1
+
+
+def test_ranks_and_trends_share_one_shuffle_of_the_reports(spark, sample_dir):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(reporting_rows(silver_refresh(spark, sample_dir)))
+    assert not re.search(r"Exchange hashpartitioning\((carrier#|airport#\d+, year)", plan)
