@@ -8,6 +8,7 @@ from pyspark import SparkContext
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from airlag.operators import boosting
 from airlag.plans.models.ensembles import fit_ensemble
 from airlag.plans.models.learners import (
     BOOSTED,
@@ -82,3 +83,25 @@ def test_a_large_fit_draws_its_share_of_all_rows_alike_on_any_cluster(spark, dat
     roots = spark.read.parquet(f"{tmp_path}/model/data").where("nodeData.id = 0").select("nodeData.rawCount")
     drawn = [row.rawCount for row in roots.collect()]
     assert drawn == pytest.approx([SMALL.subsample * ROWS] * SMALL.trees, rel=0.03) and len(set(drawn)) > 1
+
+
+def test_shallow_trees_are_summed_together_and_each_gets_its_own_sums():
+    chance, plan = np.random.default_rng(5), replace(SMALL, depth=5).boosting(classify=False)
+    block = {
+        "bins": chance.integers(boosting.BINS, size=(3, ROWS), dtype=np.uint8),
+        "draw": chance.integers(2**32, size=ROWS, dtype=np.uint32),
+        **{name: chance.integers(1, 9, ROWS).astype(np.float32) for name in ("label", "weight", "margin")},
+    }
+    levels = [{node: (level % 3, 9 + node) for node in range(1 << level)} for level in range(4)]
+    growing = [boosting.Tree(5 - depth, 0.1, levels[:depth]) for depth in (4, 3, 2, 1, 0)]
+    assert [len(team) for team in boosting._teams(growing)] == [1, 1, 3]
+
+    values = np.ones(ROWS), block["weight"], 2 * block["weight"] * (block["label"] - block["margin"])
+    expected = []
+    for tree in growing:
+        drawn = boosting.draws_for(tree, block, plan.seed) < int(plan.subsample * 2**32)
+        for node in range(1 << len(tree.levels)):
+            own = drawn & (tree.nodes_of(block["bins"]) == node)
+            expected.append([[np.bincount(bins, value * own) for bins in block["bins"]] for value in values])
+    (found,) = boosting._bin_sums([block], plan, 3, [], growing)
+    assert np.array_equal(found.swapaxes(0, 1), expected)
