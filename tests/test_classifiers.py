@@ -4,6 +4,7 @@ import csv
 import json
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -21,8 +22,9 @@ from airlag.plans.models.learners import CLASSIFIERS, TreeSettings
 from airlag.plans.models.nightly import retrain_and_score
 from airlag.plans.models.production import ranked_importances, train_on_gold
 from airlag.plans.models.runs import NoSavedRun
+from airlag.plans.serving.feature_lookup import resolve_features
 from airlag.plans.serving.feature_store import write_store
-from airlag.plans.serving.predict import predict
+from airlag.plans.serving.predict import open_service, predict
 from airlag.plans.serving.prediction_log import delete_predictions
 from airlag.plans.serving.year_scoring import score_year
 from airlag.schema import LAG_FEATURES, MODEL_FEATURES, ROUTE, ROUTE_MONTH, SchemaError
@@ -146,6 +148,15 @@ def test_requests_are_answered_by_the_saved_model_and_logged_once(spark, product
     assert_same_rows(failed, [("invalid", ["carrier", "month"])])
 
 
+def test_a_batch_sorts_only_the_documents_that_it_needs(spark, production, requests_file, folder, monkeypatch):
+    resolve = Mock(wraps=resolve_features)
+    monkeypatch.setattr("airlag.plans.serving.predict.resolve_features", resolve)
+    service = open_service(spark, production.run.folder, f"{folder}/store", f"{folder}/unused")
+    service.answer(read_path(spark, requests_file))
+    _, documents = resolve.call_args.args
+    assert_same_rows(documents.select(*ROUTE_MONTH), [("C3", "A8", 2024, 7), ("C3", "A8", 2025, 12)])
+
+
 def test_a_rerun_does_not_restore_a_deleted_entry(spark, production, requests_file, folder, tmp_path):
     schema = "call_id bigint, call_type string, target_id string, called_at timestamp"
     frame(spark, [(1, "delete_prediction", "exact", at())], schema).write.parquet(f"{tmp_path}/calls")
