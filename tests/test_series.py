@@ -6,6 +6,7 @@ from airlag.plans.features import series
 from airlag.plans.features.rate_features import RATE_SERIES_FEATURES, RATE_SERIES_REACH
 from airlag.plans.medallion.silver import clean_reports, monthly_rates
 from airlag.plans.models.rate_forecast import year_inputs
+from airlag.schema import LAG_FEATURES, ROUTE_MONTH
 from tests.comparison import assert_same_rows
 from tests.made_up import flights, predictable_reports
 
@@ -25,3 +26,13 @@ def test_more_rows_get_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
     history = monthly_rates(clean_reports(flights(spark, REPORTS[:500])))
     assert series.with_lag_features(history).rdd.getNumPartitions() == 5
+
+
+def test_a_coming_month_has_the_lags_that_training_gives_it_from_one_sort_of_the_reports(spark, capsys):
+    routes = {(row["carrier"], row["airport"]) for row in REPORTS}
+    coming = [{"carrier": carrier, "airport": airport, "year": 2021, "month": 1} for carrier, airport in routes]
+    history = monthly_rates(clean_reports(flights(spark, REPORTS + coming)))
+    found, expected = series.upcoming_month(history, 2021, 1), series.with_lag_features(history).where("year = 2021")
+    assert_same_rows(found.select(*ROUTE_MONTH, *LAG_FEATURES), expected.select(*ROUTE_MONTH, *LAG_FEATURES))
+    found.explain()
+    assert capsys.readouterr().out.count("Sort [") == 1
