@@ -105,3 +105,31 @@ def test_shallow_trees_are_summed_together_and_each_gets_its_own_sums():
             expected.append([[np.bincount(bins, value * own) for bins in block["bins"]] for value in values])
     (found,) = boosting._bin_sums([block], plan, 3, [], growing)
     assert np.array_equal(found.swapaxes(0, 1), expected)
+
+
+def test_a_large_forest_grows_on_blocks_and_learns_as_much(spark, data, monkeypatch, tmp_path):
+    settings = replace(SMALL, trees=80, depth=5)
+    expected = fit(data, "random_forest", settings)
+    monkeypatch.setattr("pyspark.ml.classification.RandomForestClassifier.fit", None)
+    with configured(spark, AS_IF_LARGE):
+        found = fit(data, "random_forest", settings)
+    assert found.model.getNumTrees == found.branching_trees() == settings.trees
+    assert found.importances() == pytest.approx(expected.importances(), abs=0.05)
+
+    squared_error = F.avg((F.col("probability") - F.col("label")) ** 2)
+    errors = [predictor.score(data.rows).agg(squared_error).first()[0] for predictor in (found, expected)]
+    assert errors[0] <= 1.02 * errors[1]
+
+    found.model.save(f"{tmp_path}/model")
+    roots = spark.read.parquet(f"{tmp_path}/model/data").where("nodeData.id = 0").select("nodeData.rawCount")
+    drawn = [row.rawCount for row in roots.collect()]
+    assert drawn == pytest.approx([settings.subsample * ROWS] * settings.trees, rel=0.08) and len(set(drawn)) > 1
+
+
+@pytest.mark.parametrize("backend", [*BOOSTED, "random_forest"])
+def test_a_large_fit_scores_in_blocks_as_its_model_does_by_row(spark, data, backend, monkeypatch):
+    monkeypatch.setattr(boosting, "_SCORED_AT_ONCE", 700)
+    with configured(spark, {**AS_IF_LARGE, "spark.sql.execution.arrow.maxRecordsPerBatch": "300"}):
+        found = fit(data, backend, SMALL)
+        assert found.ensemble is not None
+        assert scores(found, data) == pytest.approx(scores(replace(found, ensemble=None), data), abs=1e-12)
