@@ -133,3 +133,46 @@ def test_a_large_fit_scores_in_blocks_as_its_model_does_by_row(spark, data, back
         found = fit(data, backend, SMALL)
         assert found.ensemble is not None
         assert scores(found, data) == pytest.approx(scores(replace(found, ensemble=None), data), abs=1e-12)
+
+
+def random_block(rows: int, features: int, heaviest: int = 9) -> boosting.Block:
+    chance = np.random.default_rng(7)
+    return {
+        "bins": chance.integers(boosting.BINS, size=(features, rows), dtype=np.uint8),
+        "draw": chance.integers(2**32, size=rows, dtype=np.uint32),
+        "weight": chance.integers(1, heaviest, rows).astype(np.float32),
+        **{name: chance.integers(2, size=rows).astype(np.float32) for name in ("label", "margin")},
+    }
+
+
+def test_heavy_rows_and_a_crowded_node_are_summed_exactly_with_less_work(monkeypatch):
+    block, plan = random_block(ROWS, 3, heaviest=2**34), replace(SMALL, depth=8, subsample=1.0).boosting(classify=False)
+    lopsided = [{0: (level % 3, 30 - level // 3)} for level in range(7)]
+    growing = [boosting.Tree(1, 0.1, lopsided), boosting.Tree(2, 0.1)]
+    summed, node_sums = [], boosting._node_sums
+    monkeypatch.setattr(boosting, "_node_sums", lambda *given: summed.append(len(given[0])) or node_sums(*given))
+    (found,) = boosting._bin_sums([block], plan, 3, [], growing)
+    assert sum(summed) < 1.3 * ROWS
+
+    values = np.ones(ROWS), block["weight"], 2 * block["weight"] * (block["label"] - block["margin"])
+    nodes = [tree.nodes_of(block["bins"]) == node for tree in growing for node in range(1 << len(tree.levels))]
+    expected = [[[np.bincount(bins, value * own) for bins in block["bins"]] for own in nodes] for value in values]
+    assert np.array_equal(found, expected)
+
+
+def test_features_that_follow_from_another_in_every_row_are_not_summed_and_change_no_tree(data, monkeypatch):
+    a, b = F.col("a"), F.col("b")
+    all_but_one_row = F.when(F.col("airport") == "A5", 1 - b % 2).otherwise(b % 2)
+    features = F.array(a % 3, a, b, -b, all_but_one_row).cast("array<double>")
+    columns = {"features": features, "label": a % 3 + F.col("label"), "draw": F.abs(F.hash("airport"))}
+    examples, plan = materialize(data.rows.repartition(3).withColumns(columns)), SMALL.boosting(classify=False)
+
+    implied, find = {}, boosting._implied_features
+    monkeypatch.setattr(boosting, "_implied_features", lambda *given: implied.update(find(*given)) or implied)
+    found, _ = boosting.boost(examples, plan)
+    assert {feature: source for feature, (source, _) in implied.items()} == {0: 1, 3: 2}
+
+    monkeypatch.setattr(boosting, "_implied_features", lambda *_: {})
+    expected, _ = boosting.boost(examples, plan)
+    assert [tree.levels for tree in found] == [tree.levels for tree in expected]
+    assert np.array_equal([tree.totals for tree in found], [tree.totals for tree in expected])
