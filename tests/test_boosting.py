@@ -176,3 +176,23 @@ def test_features_that_follow_from_another_in_every_row_are_not_summed_and_chang
     expected, _ = boosting.boost(examples, plan)
     assert [tree.levels for tree in found] == [tree.levels for tree in expected]
     assert np.array_equal([tree.totals for tree in found], [tree.totals for tree in expected])
+
+
+def test_trees_that_ask_the_same_of_a_block_compare_its_rows_once():
+    block, read = random_block(1001, 3), []
+
+    class WatchedBins(np.ndarray):
+        def __getitem__(self, feature):
+            read.append(feature)
+            return np.asarray(self)[feature]
+
+    levels = [{0: (0, 15)}, {0: (1, 7), 1: (2, 20)}, {1: (2, 20), 2: (0, 25)}]
+    trees = [boosting.Tree(number, 1.0, levels, np.array([[1] * 8, [1] * 8, range(8)])) for number in range(50)]
+    found = boosting._advanced(block | {"bins": block["bins"].view(WatchedBins)}, trees)["margin"]
+    assert sorted(read) == [0, 0, 1, 2]
+
+    for row, before, after in zip(block["bins"].T.tolist(), block["margin"], found):
+        node = 0
+        for splits in levels:
+            node = 2 * node + (node in splits and row[splits[node][0]] > splits[node][1])
+        assert after == before + len(trees) * node
