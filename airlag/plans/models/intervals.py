@@ -11,17 +11,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlag.functions.arithmetic import clamp
+from airlag.functions.calendar import MONTHS, season_flags
 from airlag.operators.quantiles import value_at, value_ranks
 from airlag.plans.features.rate_features import YearSplit
 from airlag.plans.models.rate_forecast import (
     forecast_key,
     forecast_rates,
     history_and_rate_run,
+    known_in_january,
     with_predicted_rate,
-    year_inputs,
 )
 from airlag.plans.models.runs import SavedRun
-from airlag.schema import FORECAST_YEAR, ROUTE_MONTH
+from airlag.schema import FORECAST_YEAR, ROUTE, ROUTE_MONTH
+from airlag.sources.workspace import materialize
 
 CONFIDENCE_LEVEL = 0.9
 MIN_CLASS_ERRORS = 200
@@ -34,11 +36,16 @@ def _volume_class() -> Column:
 
 
 def backtest(history: DataFrame, run: SavedRun) -> DataFrame:
-    """Year-ahead forecasts beside the reported `delay_rate`, for every test month of a route known by then."""
-    years = YearSplit(**run.details["years"])
-    inputs = (year_inputs(history, year) for year in range(years.last_train_year + 1, years.last_year + 1))
-    forecasts = with_predicted_rate(reduce(DataFrame.union, inputs), run.predictor)
-    return forecasts.join(history.select(*ROUTE_MONTH, "delay_rate"), ROUTE_MONTH)
+    """Year-ahead forecasts beside the reported `delay_rate`, for every test month of a route known by then.
+
+    The join takes one row of lags per route and year, and only months with a report are scored.
+    """
+    split = YearSplit(**run.details["years"])
+    years = range(split.last_train_year + 1, split.last_year + 1)
+    known = reduce(DataFrame.union, (known_in_january(history, year) for year in years)).drop("month")
+    reported = history.where(F.col("year").isin(*years) & F.col("month").isin(*MONTHS))
+    inputs = reported.select(*ROUTE_MONTH, "delay_rate").join(known, [*ROUTE, "year"])
+    return with_predicted_rate(inputs.withColumns(season_flags(F.col("month"))), run.predictor)
 
 
 def conformal_margins(tested: DataFrame, level: float, min_class_errors: int) -> dict[int, float]:
@@ -47,9 +54,10 @@ def conformal_margins(tested: DataFrame, level: float, min_class_errors: int) ->
     This is split conformal prediction: of n errors, the ceil((n + 1) * level)-th smallest. A class
     with too few errors is left out.
     """
-    errors = tested.select(
-        F.explode(F.array(_volume_class(), F.lit(_ALL_ROUTES))).alias("volume_class"),
-        F.abs(F.col("predicted_delay_rate") - F.col("delay_rate")).alias("error"),
+    error = F.abs(F.col("predicted_delay_rate") - F.col("delay_rate"))
+    # Without this cut, each task would count the errors while it still holds the back-test's join.
+    errors = materialize(tested.select("arr_flights", error.alias("error"))).select(
+        F.explode(F.array(_volume_class(), F.lit(_ALL_ROUTES))).alias("volume_class"), "error"
     )
     ranks = value_ranks(errors, ["volume_class"], "error")
     reliable = ranks.where((F.col("rows_total") >= min_class_errors) | (F.col("volume_class") == _ALL_ROUTES))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from airlag.plans.features.rate_features import RATE_FEATURES
 from airlag.plans.medallion.silver import clean_reports, monthly_rates
+from airlag.plans.models import intervals
 from airlag.plans.models.attributions import with_contributions, with_top_features
 from airlag.plans.models.intervals import backtest, with_intervals
 from airlag.plans.models.outlook import publish_outlook
@@ -68,6 +69,14 @@ def test_the_backtest_covers_routes_without_a_january_report_and_knows_no_later_
     assert sorted(tested.select("year", "month", "arr_flights").collect()) == [(2020, 3, 100), (2021, 7, 500)]
 
 
+def test_the_backtest_builds_inputs_only_for_reported_test_months(spark, run, monkeypatch):
+    reports = [{"year": 2017, "month": 5}, {"year": 2021, "month": 7}, {"year": 2024}, {"carrier": "old", "year": 2012}]
+    scored = []
+    monkeypatch.setattr(intervals, "with_predicted_rate", lambda rows, _: scored.extend(rows.collect()) or rows)
+    backtest(monthly_rates(clean_reports(flights(spark, reports))), run)
+    assert [(row.year, row.month, row.is_summer, row.pair_lag1) for row in scored] == [(2021, 7, 1, 0.1)]
+
+
 def test_without_a_backtest_an_interval_claims_nothing(history, run, forecasts):
     bounds = with_intervals(forecasts, backtest(history, run).limit(3)).select("prediction_lower", "prediction_upper")
     assert set(bounds.collect()) == {(0.0, 1.0)}
