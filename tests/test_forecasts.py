@@ -54,6 +54,12 @@ def test_every_active_route_gets_twelve_months_from_earlier_reports_only(history
     assert blind.join(forecasts, [*ROUTE_MONTH, "predicted_delay_rate"], "left_anti").count() == 0
 
 
+def test_active_routes_are_chosen_before_each_gets_its_twelve_months(history, run, capsys):
+    forecast_rates(history, run, 2026).explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Generate explode") < plan.index("LeftSemi")
+
+
 def test_intervals_cover_the_rates_reported_later_and_widen_for_thin_routes(history, run, forecasts):
     bounded = with_intervals(forecasts, backtest(history, run))
     rows = bounded.join(history.select(*ROUTE_MONTH, "delay_rate"), ROUTE_MONTH).toPandas()
